@@ -131,25 +131,29 @@ def resolve_brand(names: DataFrame, brands: DataFrame, house_id: int | None) ->
 
 
 def discover_products(rows: DataFrame, products: DataFrame, brands: DataFrame,
-                      start_id: int | None = None) -> DataFrame:
-    """Products first seen in market report rows.
+                      start_id: int | None = None, seen_upcs: DataFrame | None = None) -> DataFrame:
+    """Products first seen in market report rows, with the UPCs left out.
 
     ``rows`` has ``upc, description, brand, flavor, strength`` plus the order
     columns ``first_time, file_id, row_no`` (arrival time of the file, its id
-    and the row number). One product per new UPC from its first row; rows of
-    the house brand are not added. Ids continue above the dimension's largest
+    and the row number). One row per new UPC from its first row; UPCs in
+    ``seen_upcs`` (decided by an earlier batch) are not new. A UPC whose
+    first row is of the house brand keeps a NULL ``prod_id`` and is not
+    added. Ids continue above ``start_id`` (default: the dimension's largest)
     in order of first arrival, so a stream numbers exactly like a batch.
     """
     known = products.select(strip_ws(F.col("upc")).alias("upc")).where(F.col("upc") != "").distinct()
     cand = rows.withColumn("upc", strip_ws(F.col("upc"))).where(F.col("upc") != "") \
         .join(known, "upc", "left_anti")
+    if seen_upcs is not None:
+        cand = cand.join(seen_upcs.select("upc").distinct(), "upc", "left_anti")
     first = F.min(F.struct("file_id", "row_no", "description", "brand", "flavor", "strength"))
     arrival = F.min(F.struct("first_time", "file_id", "row_no"))
     per_upc = cand.groupBy("upc").agg(first.alias("f"), arrival.alias("a"))
     house = house_brand_id(brands)
     brand_ids = resolve_brand(per_upc.select(F.col("f.brand").alias("brand")), brands, house)
     per_upc = per_upc.join(brand_ids, F.col("f.brand") == F.col("brand"), "left")
-    kept = per_upc.where(~F.coalesce(F.col("is_house"), F.lit(False))).select(
+    shaped = per_upc.select(
         "upc",
         strip_ws(F.col("f.description")).alias("prod_name"),
         "brand_id",
@@ -157,8 +161,11 @@ def discover_products(rows: DataFrame, products: DataFrame, brands: DataFrame,
         F.when(F.col("f.strength").isNotNull(), normalize_strength(F.col("f.strength"))).alias("strength"),
         pack_count(F.col("f.description")).alias("pack_cnt"),
         F.when(F.col("f.description").isNotNull(), pouch_count(F.col("f.description"))).alias("pouch_cnt"),
+        F.coalesce(F.col("is_house"), F.lit(False)).alias("_house"),
         F.col("a.first_time").alias("_t"), F.col("a.file_id").alias("_f"), F.col("a.row_no").alias("_r"))
     start = max_id(products, "prod_id") if start_id is None else start_id
-    numbered = assign_ids(kept, "prod_id", ["_t", "_f", "_r", "upc"], start)
-    return numbered.select("prod_id", "upc", "prod_name", F.col("brand_id").cast("bigint"), "flavour",
-                           "strength", "pack_cnt", "pouch_cnt")
+    numbered = assign_ids(shaped.where(~F.col("_house")), "prod_id", ["_t", "_f", "_r", "upc"], start)
+    dropped = shaped.where(F.col("_house")).withColumn("prod_id", F.lit(None).cast("bigint"))
+    cols = ["prod_id", "upc", "prod_name", F.col("brand_id").cast("bigint").alias("brand_id"), "flavour",
+            "strength", "pack_cnt", "pouch_cnt"]
+    return numbered.select(*cols).unionByName(dropped.select(*cols))

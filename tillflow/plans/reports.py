@@ -3,8 +3,10 @@
 ``ReportBatch`` wires the steps for any set of landed files: expand archives,
 read grids, find headers, clean, conform the three layouts, verdict each
 file, add new products from market reports, match products and stamp weeks.
-Every stage is a DataFrame attribute; the decoded members and grids are
-persisted because many stages branch from them. The batch job and the
+Every stage is a DataFrame attribute. The stages many others branch from
+(decoded members, grid, cleaned body, verdicts) are checkpointed to the
+shared checkpoint folder: each is computed once, a lost executor never
+forces a re-decode, and later plans stay small. The batch job and the
 streaming job both use this class, so they compute the same rows.
 """
 
@@ -12,7 +14,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from tillflow.operators import conform, matching
 from tillflow.operators.dimensions import discover_products
 from tillflow.operators.warehouse import recent_loaded_weeks
 from tillflow.sources.files import expand_archives, report_grid, with_file_id
+from tillflow.session import checkpoint_root
 from tillflow.sources.paths import path_metadata
 
 CANONICAL_SCHEMA = (
@@ -49,7 +51,8 @@ class ReportBatch:
 
     def __init__(self, files: DataFrame, rules: VendorRules, products: DataFrame, brands: DataFrame,
                  locations: DataFrame, facts: DataFrame, extra_products: DataFrame | None = None,
-                 next_product_id: int | None = None, persist: bool = True):
+                 next_product_id: int | None = None, seen_upcs: DataFrame | None = None,
+                 materialize: bool = True):
         self.files = files
         self.rules = rules
         self.products = products
@@ -58,10 +61,14 @@ class ReportBatch:
         self.facts = facts
         self.extra_products = extra_products
         self.next_product_id = next_product_id
-        self._persist = persist
+        self.seen_upcs = seen_upcs
+        self._materialize = materialize
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else df
+        if not self._materialize:
+            return df
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     # --- decoding -------------------------------------------------------------
 
@@ -69,18 +76,20 @@ class ReportBatch:
     def metadata(self) -> DataFrame:
         return path_metadata(self.files.select("path", "modification_time"))
 
-    @cached_property
-    def members(self) -> DataFrame:
-        """Expanded files with ``file_id``, vendor and layout."""
+    def _expanded(self) -> DataFrame:
         expanded = with_file_id(expand_archives(self.files))
         meta = self.metadata.select("path", "vendor", "batch_ts", "file_name", "modification_time")
-        out = expanded.join(meta, "path").withColumn("layout", self.rules.layout_of(F.col("vendor")))
-        return self._keep(out)
+        return expanded.join(meta, "path").withColumn("layout", self.rules.layout_of(F.col("vendor")))
+
+    @cached_property
+    def members(self) -> DataFrame:
+        """Expanded files with ``file_id``, vendor and layout (content dropped)."""
+        return self._keep(self._expanded().drop("content"))
 
     @cached_property
     def grid(self) -> DataFrame:
         """Grid rows of readable members of configured vendors."""
-        configured = self.members.where(F.col("layout").isNotNull())
+        configured = self._expanded().where(F.col("layout").isNotNull())
         return self._keep(report_grid(configured))
 
     @cached_property
@@ -92,7 +101,7 @@ class ReportBatch:
         """Rows below the header, with the file's vendor and layout."""
         rows = conform.promote_header(self.grid, self.headers)
         files = self.members.select("file_id", "vendor", "layout", "modification_time")
-        return rows.join(files, "file_id")
+        return self._keep(rows.join(files, "file_id"))
 
     @cached_property
     def long_rows(self) -> DataFrame:
@@ -189,12 +198,18 @@ class ReportBatch:
         return base
 
     @cached_property
-    def discovered_products(self) -> DataFrame:
-        """Products first seen in this batch's market reports."""
+    def product_candidates(self) -> DataFrame:
+        """Every UPC first seen in this batch's market reports; house-brand
+        ones keep a NULL ``prod_id`` and are not added."""
         found = discover_products(self.market_attribute_rows, self.known_products, self.brands,
-                                  start_id=self.next_product_id)
+                                  start_id=self.next_product_id, seen_upcs=self.seen_upcs)
         return self._keep(found)
 
+    @cached_property
+    def discovered_products(self) -> DataFrame:
+        """Products to add to the dimension from this batch's market reports."""
+        return self.product_candidates.where(F.col("prod_id").isNotNull())
+
     # --- canonical rows -------------------------------------------------------------
 
     def _accepted_only(self, df: DataFrame) -> DataFrame:
@@ -304,7 +319,7 @@ class ReportBatch:
         return self.daily_rows.unionByName(self.wide_rows).unionByName(self.market_rows)
 
     def unpersist(self) -> None:
-        for name in ("members", "grid", "verdicts", "discovered_products"):
+        for name in ("product_candidates",):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
 

@@ -19,8 +19,12 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
+# Driver heap for local-mode sessions, where the driver is also the executor.
+LOCAL_DRIVER_MEMORY = "8g"
+
 
 def build_session(master: str | None = None, app_name: str = "tillflow",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -28,6 +32,8 @@ def build_session(master: str | None = None, app_name: str = "tillflow",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
