@@ -81,17 +81,34 @@ def anchor_index(rules: VendorRules) -> Column:
     return rules.by_vendor(F.col("vendor"), first_present)
 
 
-def drop_summary_rows(body: DataFrame, rules: VendorRules) -> DataFrame:
+def file_positions(files: DataFrame, rules: VendorRules) -> DataFrame:
+    """Per file, where each configured column sits in its header.
+
+    ``files`` has one row per file with ``file_id, vendor, header``. Adds
+    ``anchor_pos`` (first configured column present, NULL if none),
+    ``columns_matched`` and one ``pos_<column>`` per canonical column (0 when
+    absent). Computed once per file, then joined to the file's rows, so the
+    row-level work is a plain array lookup.
+    """
+    out = files.select("file_id", "vendor", "header").withColumn("anchor_pos", anchor_index(rules))
+    for canonical, target in CANONICAL_TO_STAGING.items():
+        pos = rules.by_vendor(F.col("vendor"),
+                              lambda r, c=canonical: header_index(F.col("header"), r.source_of(c)), default=0)
+        out = out.withColumn(f"pos_{target}", pos)
+    return out.withColumn("columns_matched", columns_matched_long(rules)).drop("vendor", "header")
+
+
+def drop_summary_rows(body: DataFrame, positions: DataFrame) -> DataFrame:
     """Drop empty and total lines of long-layout rows by their anchor cell.
 
-    ``body`` carries ``vendor``. The anchor is the first configured source
-    column present in the file's header; files without one keep every row.
+    The anchor is the first configured source column present in the file's
+    header (``positions.anchor_pos``); files without one keep every row.
     """
-    idx = anchor_index(rules)
-    cell = cell_at(F.col("cells"), idx)
+    rows = body.join(positions.select("file_id", "anchor_pos"), "file_id")
+    cell = cell_at(F.col("cells"), F.col("anchor_pos"))
     drop = (cell.isNull() | (strip_ws(cell) == "")
             | F.lower(cell).rlike("total|subtotal|grand"))
-    return body.where(idx.isNull() | ~F.coalesce(drop, F.lit(False)))
+    return rows.where(F.col("anchor_pos").isNull() | ~F.coalesce(drop, F.lit(False))).drop("anchor_pos")
 
 
 def unpivot_weeks(body: DataFrame) -> DataFrame:
@@ -119,18 +136,17 @@ def unpivot_weeks(body: DataFrame) -> DataFrame:
     )
 
 
-def conform_long(body: DataFrame, rules: VendorRules) -> DataFrame:
+def conform_long(rows: DataFrame, positions: DataFrame) -> DataFrame:
     """Canonical text columns of long-layout rows, by the vendor column map.
 
-    Adds one column per canonical name (staging spelling); columns the
-    vendor does not configure, or that the file lacks, are NULL.
+    Adds one ``c_<column>`` per canonical name; columns the vendor does not
+    configure, or that the file lacks, are NULL.
     """
-    out = body
-    for canonical, target in CANONICAL_TO_STAGING.items():
-        idx = rules.by_vendor(F.col("vendor"),
-                              lambda r, c=canonical: header_index(F.col("header"), r.source_of(c)), default=0)
-        out = out.withColumn(f"c_{target}", cell_at(F.col("cells"), idx))
-    return out
+    pos_cols = [f"pos_{t}" for t in CANONICAL_TO_STAGING.values()]
+    out = rows.join(positions.select("file_id", *pos_cols), "file_id")
+    for target in CANONICAL_TO_STAGING.values():
+        out = out.withColumn(f"c_{target}", cell_at(F.col("cells"), F.col(f"pos_{target}")))
+    return out.drop(*pos_cols)
 
 
 def conform_wide(weeks: DataFrame, rules: VendorRules) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.session import checkpoint_root
+from tillflow.session import materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
@@ -31,12 +31,10 @@ def assign_ids(df: DataFrame, id_col: str, order_cols: list[str], start: int,
     ``order_cols`` must identify rows uniquely so that the order is total.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(max(1, n), *order_cols)
-               .sortWithinPartitions(*order_cols)
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    ordered = materialize(df.repartitionByRange(max(1, n), *order_cols)
+                          .sortWithinPartitions(*order_cols)
+                          .withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), _POSITION_BITS)
     counts = {int(r["p"]): int(r["n"]) for r in ordered.groupBy(part.alias("p")).count()
               .withColumnRenamed("count", "n").collect()}

@@ -24,8 +24,8 @@ from tillflow.functions.text import normalize_zip, plain_number, strip_ws
 from tillflow.operators import conform, matching
 from tillflow.operators.dimensions import discover_products
 from tillflow.operators.warehouse import recent_loaded_weeks
-from tillflow.sources.files import expand_archives, report_grid, with_file_id
-from tillflow.session import checkpoint_root
+from tillflow.sources.files import decode_files, grid_of, members_of
+from tillflow.session import materialize
 from tillflow.sources.paths import path_metadata
 
 CANONICAL_SCHEMA = (
@@ -65,10 +65,7 @@ class ReportBatch:
         self._materialize = materialize
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        if not self._materialize:
-            return df
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
+        return materialize(df) if self._materialize else df
 
     # --- decoding -------------------------------------------------------------
 
@@ -76,21 +73,29 @@ class ReportBatch:
     def metadata(self) -> DataFrame:
         return path_metadata(self.files.select("path", "modification_time"))
 
-    def _expanded(self) -> DataFrame:
-        expanded = with_file_id(expand_archives(self.files))
-        meta = self.metadata.select("path", "vendor", "batch_ts", "file_name", "modification_time")
-        return expanded.join(meta, "path").withColumn("layout", self.rules.layout_of(F.col("vendor")))
+    @cached_property
+    def decoded(self) -> DataFrame:
+        """Members and grid rows of the files of configured vendors, decoded once."""
+        vendor = path_metadata(self.files.select("path", "content"))
+        configured = vendor.where(self.rules.layout_of(F.col("vendor")).isNotNull())
+        return self._keep(decode_files(configured))
 
     @cached_property
     def members(self) -> DataFrame:
-        """Expanded files with ``file_id``, vendor and layout (content dropped)."""
-        return self._keep(self._expanded().drop("content"))
+        """Every landed file or archive member with ``file_id``, vendor and layout."""
+        meta = self.metadata.select("path", "vendor", "batch_ts", "file_name", "modification_time")
+        meta = meta.withColumn("layout", self.rules.layout_of(F.col("vendor")))
+        known = members_of(self.decoded)
+        unconfigured = meta.where(F.col("layout").isNull()).select(
+            "path", F.lit(None).cast("string").alias("member"),
+            F.element_at(F.split(F.col("path"), "/"), -1).alias("name"),
+            F.lit(None).cast("string").alias("error"), F.col("path").alias("file_id"))
+        return known.unionByName(unconfigured).join(meta, "path")
 
     @cached_property
     def grid(self) -> DataFrame:
         """Grid rows of readable members of configured vendors."""
-        configured = self._expanded().where(F.col("layout").isNotNull())
-        return self._keep(report_grid(configured))
+        return grid_of(self.decoded)
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -103,10 +108,17 @@ class ReportBatch:
         files = self.members.select("file_id", "vendor", "layout", "modification_time")
         return self._keep(rows.join(files, "file_id"))
 
+    @cached_property
+    def positions(self) -> DataFrame:
+        """Per long-layout file: anchor and configured column positions."""
+        files = (self.body.where(F.col("layout").isin(*LONG_LAYOUTS))
+                 .select("file_id", "vendor", "header").dropDuplicates(["file_id"]))
+        return self._keep(conform.file_positions(files, self.rules))
+
     @cached_property
     def long_rows(self) -> DataFrame:
         """Daily and market data rows after dropping empty and total lines."""
-        return conform.drop_summary_rows(self.body.where(F.col("layout").isin(*LONG_LAYOUTS)), self.rules)
+        return conform.drop_summary_rows(self.body.where(F.col("layout").isin(*LONG_LAYOUTS)), self.positions)
 
     @cached_property
     def weeks(self) -> DataFrame:
@@ -114,7 +126,7 @@ class ReportBatch:
 
     @cached_property
     def long_conformed(self) -> DataFrame:
-        return conform.conform_long(self.long_rows, self.rules)
+        return conform.conform_long(self.long_rows, self.positions)
 
     @cached_property
     def wide_conformed(self) -> DataFrame:
@@ -132,9 +144,7 @@ class ReportBatch:
         cleaned = (self.long_rows.select("file_id").unionByName(self.body.where(F.col("layout") == WIDE)
                                                               .select("file_id"))
                    .groupBy("file_id").agg(F.count(F.lit(1)).alias("clean_rows")))
-        matched_long = (self.body.where(F.col("layout").isin(*LONG_LAYOUTS))
-                        .select("file_id", "vendor", "header").dropDuplicates(["file_id"])
-                        .select("file_id", conform.columns_matched_long(self.rules).alias("matched")))
+        matched_long = self.positions.select("file_id", F.col("columns_matched").alias("matched"))
         matched_wide = (self.body.where(F.col("layout") == WIDE).select("file_id", "vendor")
                         .dropDuplicates(["file_id"])
                         .select("file_id", conform.columns_matched_wide(self.rules).alias("matched")))
@@ -165,26 +175,18 @@ class ReportBatch:
 
     # --- product discovery --------------------------------------------------------
 
-    def _market_source(self, canonical: str) -> F.Column:
-        return self.rules.by_vendor(F.col("vendor"),
-                                    lambda r: conform.header_index(F.col("header"), r.source_of(canonical)),
-                                    default=0)
-
     @cached_property
     def market_attribute_rows(self) -> DataFrame:
         """UPC, description, brand, flavour and strength cells of market rows."""
-        rows = self.long_rows.where(F.col("layout") == MARKET)
-
-        def at(idx):
-            return conform.cell_at(F.col("cells"), idx)
+        rows = self.long_conformed.where(F.col("layout") == MARKET)
 
         def by_name(header_name):
-            return at(conform.header_index(F.col("header"), header_name))
+            return conform.cell_at(F.col("cells"), conform.header_index(F.col("header"), header_name))
 
         return rows.select(
             "file_id", "row_no", F.col("modification_time").alias("first_time"),
-            at(self._market_source("Product UPC")).alias("upc"),
-            at(self._market_source("Product")).alias("description"),
+            F.col("c_product_upc").alias("upc"),
+            F.col("c_product").alias("description"),
             by_name(MARKET_BRAND_HEADER).alias("brand"),
             by_name(MARKET_FLAVOR_HEADER).alias("flavor"),
             by_name(MARKET_STRENGTH_HEADER).alias("strength"),

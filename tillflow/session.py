@@ -108,3 +108,19 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    The data is persisted while the checkpoint is written, so the plan runs
+    once instead of once for the count and again for the checkpoint files.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

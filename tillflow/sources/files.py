@@ -300,3 +300,84 @@ def report_grid(members: DataFrame) -> DataFrame:
         "file_id", F.lit(None).cast("int").alias("row_no"), F.lit(None).cast("array<string>").alias("cells"),
         F.lit("unsupported_type").alias("error"))
     return grids.unionByName(others)
+
+
+# ---------------------------------------------------------------------------
+# One-pass decoding
+
+DECODED_SCHEMA = ("path string, member string, name string, error string, file_id string, "
+                  "row_no int, cells array<string>")
+
+
+def _grid_records(name: str, content: bytes) -> list | None:
+    """Records of a readable member, or None when its type has no reader."""
+    lower = name.lower()
+    if lower.endswith(CSV_EXT):
+        try:
+            return list(csv_records(content))
+        except csv.Error:
+            return []
+    if lower.endswith(XLSX_EXT):
+        try:
+            return workbook_rows(content)
+        except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, OSError, EOFError):
+            return []
+    return None
+
+
+def _decode_batches(batches):
+    for pdf in batches:
+        out = {k: [] for k in ("path", "member", "name", "error", "file_id", "row_no", "cells")}
+
+        def emit(path, member, name, error, file_id, row_no, cells):
+            out["path"].append(path)
+            out["member"].append(member)
+            out["name"].append(name)
+            out["error"].append(error)
+            out["file_id"].append(file_id)
+            out["row_no"].append(row_no)
+            out["cells"].append(cells)
+
+        for path, content in zip(pdf["path"], pdf["content"]):
+            if path.lower().endswith(ZIP_EXT):
+                members = [(m, d, e, posixpath.basename(m) if m else posixpath.basename(path))
+                           for m, d, e in _zip_members(bytes(content), "")]
+            else:
+                members = [(None, bytes(content) if content is not None else None, None, path.rsplit("/", 1)[-1])]
+            for member, data, error, name in members:
+                file_id = path if member is None else f"{path}!{member}"
+                emit(path, member, name, error, file_id, None, None)
+                if data is None or error is not None:
+                    continue
+                records = _grid_records(name, data)
+                for i, rec in enumerate(records or ()):
+                    emit(path, member, name, None, file_id, i, rec)
+        frame = pd.DataFrame(out)
+        frame["row_no"] = frame["row_no"].astype("Int32")
+        yield frame
+
+
+def decode_files(files: DataFrame) -> DataFrame:
+    """Expand archives and read grids in one pass over the file bytes.
+
+    One row per member (``row_no`` NULL) plus one row per grid record of each
+    CSV or XLSX member. ``members_of`` and ``grid_of`` split the result.
+    """
+    ship_package(files.sparkSession)
+    return files.select("path", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
+
+
+def members_of(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("row_no").isNull()).select("path", "member", "name", "error", "file_id")
+
+
+def grid_of(decoded: DataFrame) -> DataFrame:
+    """Grid rows, plus one ``unsupported_type`` row per member without a reader."""
+    rows = decoded.where(F.col("row_no").isNotNull()).select(
+        "file_id", "row_no", "cells", F.lit(None).cast("string").alias("error"))
+    name = F.lower(F.col("name"))
+    others = (decoded.where(F.col("row_no").isNull() & F.col("error").isNull()
+                            & ~name.endswith(CSV_EXT) & ~name.endswith(XLSX_EXT))
+              .select("file_id", F.lit(None).cast("int").alias("row_no"),
+                      F.lit(None).cast("array<string>").alias("cells"), F.lit("unsupported_type").alias("error")))
+    return rows.unionByName(others)
