@@ -36,6 +36,13 @@ def attachment_names() -> Column:
     return F.transform(F.col("attachments"), lambda a: F.lower(a["filename"]))
 
 
+def _contains(keyword: str):
+    """One-argument predicate for ``F.filter`` (a second argument would be the index)."""
+    def test(name: Column) -> Column:
+        return name.contains(F.lit(keyword))
+    return test
+
+
 def vendor_score(rule: VendorRule) -> Column:
     """Substring evidence that a parsed message comes from ``rule``'s vendor.
 
@@ -48,7 +55,7 @@ def vendor_score(rule: VendorRule) -> Column:
     keywords = [t.contains(F.lit(k)) for k in rule.keywords for t in texts]
     subject = _any([F.col("subject").contains(F.lit(f)) for f in rule.subject_filters])
     names = attachment_names()
-    in_names = [F.size(F.filter(names, lambda n, k=k: n.contains(F.lit(k)))) for k in rule.keywords]
+    in_names = [F.size(F.filter(names, _contains(k))) for k in rule.keywords]
     total = reduce(lambda a, b: a + b, senders, F.lit(0)) + _count(keywords) + subject.cast("int")
     total = reduce(lambda a, b: a + b, in_names, total)
     return total.cast("int")

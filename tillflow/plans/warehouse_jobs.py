@@ -220,3 +220,129 @@ def replayed_staged_files_job(spark: SparkSession, folder: str) -> DataFrame:
 def late_staged_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Staged rows loaded more than two weeks after their week, by vendor and week."""
     return audits.late_staged_rows(Tables(spark, folder).staged_sales)
+
+
+# --- reference SQL --------------------------------------------------------------
+# Plain SQL statements of what some of the jobs above return, over views named
+# after the input tables. Tests run them in DuckDB and compare.
+
+EXACT_UPC_MATCHES_SQL = """
+SELECT s.file_key, s.product_upc, d.prod_id
+FROM staged_sales s
+LEFT JOIN (SELECT prod_id, trim(upc) AS u FROM dim_product WHERE trim(upc) <> '') d
+  ON nullif(trim(s.product_upc), '') = d.u
+"""
+
+CASCADE_UPC_MATCHES_SQL = r"""
+WITH d AS (SELECT prod_id, trim(upc) AS u FROM dim_product WHERE trim(upc) <> ''),
+k AS (
+  SELECT prod_id, u,
+         right(left(u, length(u) - 1), 12) AS k2,
+         right(u, 12) AS k3,
+         left(u, length(u) - 1) AS k4,
+         CASE WHEN regexp_matches(u, '^[0-9]*\.?[0-9]*$') AND regexp_matches(u, '[0-9]')
+              THEN coalesce(nullif(ltrim(regexp_extract(u, '^([0-9]*)', 1), '0'), ''), '0')
+              ELSE u END AS k5
+  FROM d),
+t2 AS (SELECT k2 AS k, min(prod_id) AS p FROM k WHERE k2 <> '' GROUP BY k2),
+t3 AS (SELECT k3 AS k, min(prod_id) AS p FROM k WHERE k3 <> '' GROUP BY k3),
+t4 AS (SELECT k4 AS k, min(prod_id) AS p FROM k WHERE k4 <> '' GROUP BY k4),
+t5 AS (SELECT k5 AS k, min(prod_id) AS p FROM k WHERE k5 <> '' GROUP BY k5),
+s AS (SELECT file_key, product_upc, nullif(trim(product_upc), '') AS i FROM staged_sales),
+s2 AS (
+  SELECT *, CASE WHEN regexp_matches(i, '^[0-9]*\.?[0-9]*$') AND regexp_matches(i, '[0-9]')
+                 THEN coalesce(nullif(ltrim(regexp_extract(i, '^([0-9]*)', 1), '0'), ''), '0')
+                 ELSE i END AS ii
+  FROM s)
+SELECT s2.file_key, s2.product_upc,
+       coalesce(k.prod_id, t2.p, t3.p, t4.p, t5.p, 0) AS prod_id,
+       CASE WHEN k.prod_id IS NOT NULL THEN 1 WHEN t2.p IS NOT NULL THEN 2 WHEN t3.p IS NOT NULL THEN 3
+            WHEN t4.p IS NOT NULL THEN 4 WHEN t5.p IS NOT NULL THEN 5 END AS tier
+FROM s2
+LEFT JOIN k ON s2.i = k.u
+LEFT JOIN t2 ON s2.i = t2.k
+LEFT JOIN t3 ON s2.i = t3.k
+LEFT JOIN t4 ON s2.ii = t4.k
+LEFT JOIN t5 ON s2.ii = t5.k
+"""
+
+KNOWN_LOCATIONS_SQL = """
+SELECT l.loc_id, l.loc_type, upper(trim(l.loc_name)) AS loc_name, upper(trim(l.store_code)) AS store_code,
+       upper(trim(l.address)) AS address, upper(trim(c.city_name)) AS city_name,
+       trim(c.postal_code) AS postal_code, upper(trim(s.state_name)) AS state_name,
+       upper(trim(k.county_name)) AS county_name
+FROM dim_location l
+LEFT JOIN dim_city c ON l.city_id = c.city_id
+LEFT JOIN dim_state s ON l.state_id = s.state_id
+LEFT JOIN dim_county k ON l.county_id = k.county_id
+"""
+
+LOCATION_MATCHES_SQL = """
+SELECT s.file_key, s.store_code, s.store, s.store_name, s.address, l.loc_id
+FROM staged_sales s
+LEFT JOIN dim_location l ON (
+  (l.store_code = s.store_code AND upper(trim(l.loc_name)) = upper(trim(s.store))
+   AND (s.address IS NULL OR upper(trim(l.address)) = upper(trim(s.address))) AND l.loc_type = 1)
+  OR (s.store_name IS NOT NULL AND upper(trim(l.loc_name)) = upper(trim(s.store_name))))
+"""
+
+GEOGRAPHY_IDS_SQL = """
+SELECT s.file_key, s.store_code, s.city, s.state, s.county, s.postal_code,
+  CASE WHEN s.postal_code IS NULL
+       THEN (SELECT min(c.city_id) FROM dim_city c WHERE upper(trim(c.city_name)) = upper(trim(s.city)))
+       ELSE (SELECT min(c.city_id) FROM dim_city c WHERE upper(trim(c.city_name)) = upper(trim(s.city))
+             AND trim(c.postal_code) = trim(s.postal_code)) END AS city_id,
+  (SELECT min(st.state_id) FROM dim_state st WHERE upper(trim(st.state_name)) = upper(trim(s.state))) AS state_id,
+  (SELECT min(co.county_id) FROM dim_county co
+    WHERE upper(trim(co.county_name)) = upper(trim(s.county))) AS county_id
+FROM staged_sales s
+"""
+
+REPLAYED_FILES_SQL = """
+WITH t AS (SELECT file_key, loaded_at, count(*) AS n FROM staged_sales GROUP BY file_key, loaded_at),
+g AS (
+  SELECT *, CASE WHEN lag(loaded_at) OVER w IS NULL OR loaded_at - lag(loaded_at) OVER w > INTERVAL 10 MINUTE
+                 THEN 1 ELSE 0 END AS starts
+  FROM t WINDOW w AS (PARTITION BY file_key ORDER BY loaded_at))
+SELECT file_key, sum(starts)::BIGINT AS loads, sum(n)::BIGINT AS rows,
+       min(loaded_at) AS first_load, max(loaded_at) AS last_load
+FROM g GROUP BY file_key HAVING sum(starts) > 1
+"""
+
+LATE_ROWS_SQL = """
+WITH r AS (
+  SELECT split_part(file_key, '/', 2) AS vendor,
+         CASE WHEN regexp_matches(trim(week_ending), '^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$')
+              THEN try_cast(left(trim(week_ending), 10) AS DATE) END AS week,
+         loaded_at
+  FROM staged_sales)
+SELECT vendor, week,
+       count(*) FILTER (WHERE loaded_at > week + INTERVAL 15 DAY) AS late_rows,
+       count(*) AS rows,
+       max(date_diff('day', week::TIMESTAMP, loaded_at))::INTEGER AS max_delay_days
+FROM r WHERE week IS NOT NULL
+GROUP BY vendor, week
+HAVING count(*) FILTER (WHERE loaded_at > week + INTERVAL 15 DAY) > 0
+"""
+
+WEEK_ENDINGS_SQL = """
+SELECT d AS trans_date,
+       d + CAST(CASE dayofweek(d) WHEN 6 THEN 0 WHEN 0 THEN -1 WHEN 1 THEN -2 WHEN 2 THEN -3
+                                  WHEN 3 THEN 3 WHEN 4 THEN 2 ELSE 1 END AS INTEGER) AS week_ending
+FROM (SELECT DISTINCT CAST(trans_date AS DATE) AS d FROM staged_sales WHERE trans_date IS NOT NULL)
+"""
+
+POUCH_COUNTS_SQL = r"""
+SELECT product,
+       CASE WHEN regexp_matches(upper(trim(product)), '([0-9]+)\s*(CT|COUNT)\b')
+            THEN regexp_extract(upper(trim(product)), '([0-9]+)\s*(CT|COUNT)\b', 1) || ' COUNT' END AS pouch_cnt
+FROM (SELECT DISTINCT product FROM staged_sales WHERE product IS NOT NULL)
+"""
+
+PACK_COUNTS_SQL = r"""
+SELECT product,
+       CASE WHEN regexp_matches(upper(trim(product)), '([0-9]+)\s*(PK|PCK|PACK)\b')
+            THEN regexp_extract(upper(trim(product)), '([0-9]+)\s*(PK|PCK|PACK)\b', 1) || ' Pack'
+            ELSE '1 Pack' END AS pack_cnt
+FROM (SELECT DISTINCT product FROM staged_sales WHERE product IS NOT NULL)
+"""
