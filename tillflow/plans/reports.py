@@ -25,7 +25,7 @@ from tillflow.operators import conform, matching
 from tillflow.operators.dimensions import discover_products
 from tillflow.operators.warehouse import recent_loaded_weeks
 from tillflow.sources.files import decode_files, grid_of, members_of
-from tillflow.session import materialize
+from tillflow.session import materialize, spread
 from tillflow.sources.paths import path_metadata
 
 CANONICAL_SCHEMA = (
@@ -75,22 +75,17 @@ class ReportBatch:
 
     @cached_property
     def decoded(self) -> DataFrame:
-        """Members and grid rows of the files of configured vendors, decoded once."""
-        vendor = path_metadata(self.files.select("path", "content"))
-        configured = vendor.where(self.rules.layout_of(F.col("vendor")).isNotNull())
-        return self._keep(decode_files(configured))
+        """Members of every file, and grid rows of configured vendors' files, decoded once."""
+        vendor = path_metadata(spread(self.files.select("path", "content"), "path"))
+        configured = self.rules.layout_of(F.col("vendor")).isNotNull()
+        return self._keep(decode_files(vendor, parse=configured))
 
     @cached_property
     def members(self) -> DataFrame:
         """Every landed file or archive member with ``file_id``, vendor and layout."""
         meta = self.metadata.select("path", "vendor", "batch_ts", "file_name", "modification_time")
         meta = meta.withColumn("layout", self.rules.layout_of(F.col("vendor")))
-        known = members_of(self.decoded)
-        unconfigured = meta.where(F.col("layout").isNull()).select(
-            "path", F.lit(None).cast("string").alias("member"),
-            F.element_at(F.split(F.col("path"), "/"), -1).alias("name"),
-            F.lit(None).cast("string").alias("error"), F.col("path").alias("file_id"))
-        return known.unionByName(unconfigured).join(meta, "path")
+        return members_of(self.decoded).join(meta, "path")
 
     @cached_property
     def grid(self) -> DataFrame:
@@ -126,7 +121,8 @@ class ReportBatch:
 
     @cached_property
     def long_conformed(self) -> DataFrame:
-        return conform.conform_long(self.long_rows, self.positions)
+        matched = self.positions.where(F.col("columns_matched"))
+        return conform.conform_long(self.long_rows, matched)
 
     @cached_property
     def wide_conformed(self) -> DataFrame:
@@ -203,9 +199,8 @@ class ReportBatch:
     def product_candidates(self) -> DataFrame:
         """Every UPC first seen in this batch's market reports; house-brand
         ones keep a NULL ``prod_id`` and are not added."""
-        found = discover_products(self.market_attribute_rows, self.known_products, self.brands,
-                                  start_id=self.next_product_id, seen_upcs=self.seen_upcs)
-        return self._keep(found)
+        return discover_products(self.market_attribute_rows, self.known_products, self.brands,
+                                 start_id=self.next_product_id, seen_upcs=self.seen_upcs)
 
     @cached_property
     def discovered_products(self) -> DataFrame:

@@ -124,3 +124,16 @@ def materialize(df):
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def spread(df, key: str):
+    """Spread rows over the cluster's cores when the input has fewer partitions.
+
+    Used before per-row Python decoding: a small table stored as one file
+    would otherwise be decoded by a single task. A large input already has
+    enough partitions and is left as it is, so its bytes are not shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)

@@ -18,7 +18,7 @@ import zipfile
 import xml.etree.ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.session import ship_package
@@ -338,7 +338,8 @@ def _decode_batches(batches):
             out["row_no"].append(row_no)
             out["cells"].append(cells)
 
-        for path, content in zip(pdf["path"], pdf["content"]):
+        parse_flags = pdf["parse"] if "parse" in pdf else [True] * len(pdf)
+        for path, content, parse in zip(pdf["path"], pdf["content"], parse_flags):
             if path.lower().endswith(ZIP_EXT):
                 members = [(m, d, e, posixpath.basename(m) if m else posixpath.basename(path))
                            for m, d, e in _zip_members(bytes(content), "")]
@@ -347,7 +348,7 @@ def _decode_batches(batches):
             for member, data, error, name in members:
                 file_id = path if member is None else f"{path}!{member}"
                 emit(path, member, name, error, file_id, None, None)
-                if data is None or error is not None:
+                if data is None or error is not None or not parse:
                     continue
                 records = _grid_records(name, data)
                 for i, rec in enumerate(records or ()):
@@ -357,14 +358,16 @@ def _decode_batches(batches):
         yield frame
 
 
-def decode_files(files: DataFrame) -> DataFrame:
+def decode_files(files: DataFrame, parse: Column | None = None) -> DataFrame:
     """Expand archives and read grids in one pass over the file bytes.
 
     One row per member (``row_no`` NULL) plus one row per grid record of each
-    CSV or XLSX member. ``members_of`` and ``grid_of`` split the result.
+    CSV or XLSX member; files where ``parse`` is false are only expanded.
+    ``members_of`` and ``grid_of`` split the result.
     """
     ship_package(files.sparkSession)
-    return files.select("path", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
+    flag = F.lit(True) if parse is None else F.coalesce(parse, F.lit(False))
+    return files.select("path", "content", flag.alias("parse")).mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 
 def members_of(decoded: DataFrame) -> DataFrame:
