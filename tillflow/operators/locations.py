@@ -1,9 +1,9 @@
 """Store, market and geography resolution.
 
 Lookups run on the distinct location keys of the input, which are few even
-when rows are many; the resolved keys join back to the rows once. Both
-branches of the location rule are equi-joins, so no nested-loop join is ever
-planned, and the small key maps let adaptive execution broadcast them.
+when rows are many; the resolved keys join back to the rows once, as a
+broadcast after a size check. Both branches of the location rule are
+equi-joins, so no nested-loop join is ever planned.
 """
 
 from __future__ import annotations
@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 from tillflow.config import MARKET, STORE_KEY_COLUMNS, VendorRules
 from tillflow.functions.text import key_or_empty, norm_key
 from tillflow.operators.matching import vendor_of_key
+from tillflow.session import bounded_broadcast
 
 LOCATION_KEY = ("store_code", "store", "store_name", "address")
 GEO_LOCATION_KEY = ("store_code", "store_name", "city_id", "state_id", "county_id", "address")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, cols, how: str = "left") -> DataFrame:
-    """Join on columns where NULL equals NULL, keeping the left columns."""
+    """Join on columns where NULL equals NULL, keeping the left columns.
+
+    A broadcast mark on ``right`` is kept, so a bounded lookup stays a
+    broadcast hash join.
+    """
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c) for c in right.columns])
     cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cols])
     return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])
@@ -114,7 +119,8 @@ def location_candidates(keys: DataFrame, locations: DataFrame) -> DataFrame:
 def resolve_location(df: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per row and matching location, or one row with NULL ``loc_id``."""
     keys = df.select(*LOCATION_KEY).distinct()
-    return join_null_safe(df.drop("loc_id"), location_candidates(keys, locations), list(LOCATION_KEY))
+    cands = bounded_broadcast(location_candidates(keys, locations))
+    return join_null_safe(df.drop("loc_id"), cands, list(LOCATION_KEY))
 
 
 def resolve_location_by_geography(df: DataFrame, locations: DataFrame) -> DataFrame:
@@ -138,7 +144,7 @@ def resolve_location_by_geography(df: DataFrame, locations: DataFrame) -> DataFr
     by_market = (keys.where(F.col("store_name").isNotNull())
                  .join(locs, norm_key(F.col("store_name")) == F.col("_l_name"), "inner")
                  .select(*GEO_LOCATION_KEY, "loc_id"))
-    cands = by_code.unionByName(by_market).distinct()
+    cands = bounded_broadcast(by_code.unionByName(by_market).distinct())
     return join_null_safe(df.drop("loc_id"), cands, list(GEO_LOCATION_KEY))
 
 

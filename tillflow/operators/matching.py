@@ -3,8 +3,8 @@
 The cascade runs on the *distinct* trimmed UPCs of the input, not on every
 row: five left joins against per-key dimension lookups produce a small
 ``upc -> (prod_id, tier)`` map, and one join attaches it to the rows. The map
-is as large as the number of distinct barcodes, so adaptive execution
-broadcasts it and the big side is never shuffled for matching; a hot UPC that
+is as large as the number of distinct barcodes; it is broadcast after a size
+check, so the big side is never shuffled for matching and a hot UPC that
 holds a tenth of all rows costs nothing extra.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.upc import clean_upc, drop_last, last12, upc_int
+from tillflow.session import bounded_broadcast
 
 
 def upc_keys(products: DataFrame) -> DataFrame:
@@ -93,9 +94,9 @@ def match_upc_cascade(df: DataFrame, products: DataFrame, upc_col: str = "produc
     key = "_upc_key"
     rows = df.drop(prod_col, tier_col).withColumn(key, clean_upc(F.col(upc_col)))
     upcs = rows.select(F.col(key).alias("upc")).where(F.col("upc").isNotNull()).distinct()
-    mapping = (upc_match_map(upcs, products)
-               .select(F.col("upc").alias(key), F.col("prod_id").alias("_m_prod"),
-                       F.col("tier").alias("_m_tier")))
+    mapping = bounded_broadcast(upc_match_map(upcs, products)
+                                .select(F.col("upc").alias(key), F.col("prod_id").alias("_m_prod"),
+                                        F.col("tier").alias("_m_tier")))
     out = rows.join(mapping, key, "left")
     return (out.withColumn(prod_col, F.coalesce(F.col("_m_prod"), F.lit(0)).cast("bigint"))
             .withColumn(tier_col, F.col("_m_tier"))

@@ -137,3 +137,22 @@ def spread(df, key: str):
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, key)
+
+
+# Largest derived lookup (in rows) that is sent whole to every executor. Key
+# maps of distinct barcodes or store keys stay far below it; beyond it the
+# join falls back to a shuffle join, where adaptive execution splits skew.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def bounded_broadcast(df, max_rows: int = BROADCAST_ROW_LIMIT):
+    """Materialise a derived lookup and broadcast it only if its size is bounded.
+
+    The lookup is checkpointed (so it is computed once), counted, and marked
+    for broadcast when it has at most ``max_rows`` rows; otherwise it is
+    returned unmarked and Spark plans a shuffle join.
+    """
+    from pyspark.sql import functions as F
+
+    small = materialize(df)
+    return F.broadcast(small) if small.count() <= max_rows else small
