@@ -90,12 +90,11 @@ def file_positions(files: DataFrame, rules: VendorRules) -> DataFrame:
     absent). Computed once per file, then joined to the file's rows, so the
     row-level work is a plain array lookup.
     """
-    out = files.select("file_id", "vendor", "header").withColumn("anchor_pos", anchor_index(rules))
+    positions = {"anchor_pos": anchor_index(rules), "columns_matched": columns_matched_long(rules)}
     for canonical, target in CANONICAL_TO_STAGING.items():
-        pos = rules.by_vendor(F.col("vendor"),
-                              lambda r, c=canonical: header_index(F.col("header"), r.source_of(c)), default=0)
-        out = out.withColumn(f"pos_{target}", pos)
-    return out.withColumn("columns_matched", columns_matched_long(rules)).drop("vendor", "header")
+        positions[f"pos_{target}"] = rules.by_vendor(
+            F.col("vendor"), lambda r, c=canonical: header_index(F.col("header"), r.source_of(c)), default=0)
+    return files.select("file_id", "vendor", "header").withColumns(positions).drop("vendor", "header")
 
 
 def drop_summary_rows(body: DataFrame, positions: DataFrame) -> DataFrame:
@@ -144,20 +143,19 @@ def conform_long(rows: DataFrame, positions: DataFrame) -> DataFrame:
     """
     pos_cols = [f"pos_{t}" for t in CANONICAL_TO_STAGING.values()]
     out = rows.join(positions.select("file_id", *pos_cols), "file_id")
-    for target in CANONICAL_TO_STAGING.values():
-        out = out.withColumn(f"c_{target}", cell_at(F.col("cells"), F.col(f"pos_{target}")))
-    return out.drop(*pos_cols)
+    cells = {f"c_{t}": cell_at(F.col("cells"), F.col(f"pos_{t}")) for t in CANONICAL_TO_STAGING.values()}
+    return out.withColumns(cells).drop(*pos_cols)
 
 
 def conform_wide(weeks: DataFrame, rules: VendorRules) -> DataFrame:
     """Canonical text columns of unpivoted wide rows, by the vendor column map."""
-    out = weeks
-    for canonical, target in CANONICAL_TO_STAGING.items():
-        def field(rule, c=canonical):
-            source = rule.source_of(c)
-            return F.col(WIDE_FIELDS[source]) if source in WIDE_FIELDS else F.lit(None).cast("string")
-        out = out.withColumn(f"c_{target}", rules.by_vendor(F.col("vendor"), field))
-    return out
+    def field(rule, canonical):
+        source = rule.source_of(canonical)
+        return F.col(WIDE_FIELDS[source]) if source in WIDE_FIELDS else F.lit(None).cast("string")
+
+    cells = {f"c_{target}": rules.by_vendor(F.col("vendor"), lambda r, c=canonical: field(r, c))
+             for canonical, target in CANONICAL_TO_STAGING.items()}
+    return weeks.withColumns(cells)
 
 
 def columns_matched_long(rules: VendorRules) -> Column:

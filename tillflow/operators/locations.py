@@ -73,11 +73,9 @@ def resolve_geography(df: DataFrame, cities: DataFrame, states: DataFrame,
                    .agg(F.min("city_id").alias("_cid_z")))
     state_map = _lowest_id_by_name(states, "state_name", "state_id", "_sid")
     county_map = _lowest_id_by_name(counties, "county_name", "county_id", "_kid")
-    rows = (df.drop("city_id", "state_id", "county_id")
-            .withColumn("_city_k", norm_key(F.col("city")))
-            .withColumn("_zip_k", F.trim(F.col("postal_code")))
-            .withColumn("_state_k", norm_key(F.col("state")))
-            .withColumn("_county_k", norm_key(F.col("county"))))
+    rows = df.drop("city_id", "state_id", "county_id").withColumns({
+        "_city_k": norm_key(F.col("city")), "_zip_k": F.trim(F.col("postal_code")),
+        "_state_k": norm_key(F.col("state")), "_county_k": norm_key(F.col("county"))})
     out = (
         rows.join(city_by_name, F.col("_city_k") == F.col("_cid_n_name"), "left")
         .join(city_by_zip, (F.col("_city_k") == F.col("_cid_z_name")) & (F.col("_zip_k") == F.col("_cid_z_zip")),
@@ -86,9 +84,7 @@ def resolve_geography(df: DataFrame, cities: DataFrame, states: DataFrame,
         .join(county_map, F.col("_county_k") == F.col("_kid_name"), "left")
     )
     city_id = F.when(F.col("postal_code").isNull(), F.col("_cid_n")).otherwise(F.col("_cid_z"))
-    return (out.withColumn("city_id", city_id)
-            .withColumn("state_id", F.col("_sid"))
-            .withColumn("county_id", F.col("_kid"))
+    return (out.withColumns({"city_id": city_id, "state_id": F.col("_sid"), "county_id": F.col("_kid")})
             .drop("_city_k", "_zip_k", "_state_k", "_county_k", "_cid_n_name", "_cid_n",
                   "_cid_z_name", "_cid_z_zip", "_cid_z", "_sid_name", "_sid", "_kid_name", "_kid"))
 
@@ -187,10 +183,11 @@ def _store_vendors(rules: VendorRules) -> list[str]:
 
 def _mask_key(df: DataFrame, rules: VendorRules) -> DataFrame:
     """Normalise the store key columns, blanking those the vendor lacks."""
+    masked = {}
     for col, canonical in STORE_KEY_COLUMNS:
         used = rules.by_vendor(F.col("vendor"), lambda r, c=canonical: r.has(c), default=False)
-        df = df.withColumn(col, F.when(used, key_or_empty(F.col(col))).otherwise(F.lit("")))
-    return df
+        masked[col] = F.when(used, key_or_empty(F.col(col))).otherwise(F.lit(""))
+    return df.withColumns(masked)
 
 
 def staged_store_keys(staged: DataFrame, rules: VendorRules) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from tillflow.operators import conform, matching
 from tillflow.operators.dimensions import discover_products
 from tillflow.operators.warehouse import recent_loaded_weeks
 from tillflow.sources.files import decode_files, grid_of, members_of
-from tillflow.session import materialize, spread
+from tillflow.session import materialize, release_lookups, spread
 from tillflow.sources.paths import path_metadata
 
 CANONICAL_SCHEMA = (
@@ -63,10 +64,20 @@ class ReportBatch:
         self.next_product_id = next_product_id
         self.seen_upcs = seen_upcs
         self._materialize = materialize
+        self._cached: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
+        """Checkpoint a stage that is costly to recompute (decoded bytes)."""
         return materialize(df) if self._materialize else df
 
+    def _cache(self, df: DataFrame) -> DataFrame:
+        """Cache a stage many others read; it is cheap to recompute if lost."""
+        if not self._materialize:
+            return df
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(cached)
+        return cached
+
     # --- decoding -------------------------------------------------------------
 
     @cached_property
@@ -101,14 +112,14 @@ class ReportBatch:
         """Rows below the header, with the file's vendor and layout."""
         rows = conform.promote_header(self.grid, self.headers)
         files = self.members.select("file_id", "vendor", "layout", "modification_time")
-        return self._keep(rows.join(files, "file_id"))
+        return self._cache(rows.join(files, "file_id"))
 
     @cached_property
     def positions(self) -> DataFrame:
         """Per long-layout file: anchor and configured column positions."""
         files = (self.body.where(F.col("layout").isin(*LONG_LAYOUTS))
                  .select("file_id", "vendor", "header").dropDuplicates(["file_id"]))
-        return self._keep(conform.file_positions(files, self.rules))
+        return conform.file_positions(files, self.rules)
 
     @cached_property
     def long_rows(self) -> DataFrame:
@@ -163,7 +174,7 @@ class ReportBatch:
             .when(F.coalesce(F.col("bad_date"), F.lit(False)), "bad_date")
             .otherwise("accepted")
         )
-        return self._keep(j.select("file_id", "vendor", verdict.alias("verdict")))
+        return self._cache(j.select("file_id", "vendor", verdict.alias("verdict")))
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -216,7 +227,7 @@ class ReportBatch:
     def file_weeks(self) -> DataFrame:
         return conform.stamp_file_week(self.long_conformed)
 
-    def _long_rows(self, layout: str, products: DataFrame) -> DataFrame:
+    def _long_rows(self, layout: str, products: DataFrame | None) -> DataFrame:
         rows = self._accepted_only(self.long_conformed.where(F.col("layout") == layout))
         rows = rows.join(self.file_weeks.select("file_id", "week_ending"), "file_id", "left")
         sales = F.when(F.col("_has_sales"), plain_number(F.col("c_sales")))
@@ -243,7 +254,7 @@ class ReportBatch:
             F.when(price.isNotNull(), derived).otherwise(units_given).cast("double").alias("eq_units"),
             date_text(F.col("week_ending")).alias("week_ending"),
         )
-        return matching.match_upc_cascade(out, products)
+        return out if products is None else matching.match_upc_cascade(out, products)
 
     @cached_property
     def daily_rows(self) -> DataFrame:
@@ -289,6 +300,10 @@ class ReportBatch:
     @cached_property
     def wide_rows(self) -> DataFrame:
         """Canonical rows of accepted wide reports: latest week, not yet loaded."""
+        return _canonical(matching.match_upc_cascade(self._wide_unmatched, self.products))
+
+    @cached_property
+    def _wide_unmatched(self) -> DataFrame:
         latest = self._accepted_only(conform.conform_wide(self.latest_weeks, self.rules))
         fresh = latest.join(self.loaded_weeks, ["vendor", "week_ending"], "left_anti")
         has_units = self.rules.by_vendor(F.col("vendor"), lambda r: r.has("EQ_Units"), False)
@@ -308,17 +323,24 @@ class ReportBatch:
             F.when(has_units, plain_number(F.col("c_eq_units"))).cast("double").alias("eq_units"),
             date_text(F.col("week_ending")).alias("week_ending"),
         )
-        return _canonical(matching.match_upc_cascade(out, self.products))
+        return out
 
     @cached_property
     def canonical_rows(self) -> DataFrame:
-        """Canonical rows of every accepted report in the batch."""
-        return self.daily_rows.unionByName(self.wide_rows).unionByName(self.market_rows)
+        """Canonical rows of every accepted report in the batch.
+
+        Daily and wide rows match the product dimension as given in one
+        cascade; market rows also match the products this batch adds.
+        """
+        store_rows = self._long_rows(DAILY, None).unionByName(self._wide_unmatched)
+        matched = _canonical(matching.match_upc_cascade(store_rows, self.products))
+        return matched.unionByName(self.market_rows)
 
     def unpersist(self) -> None:
-        for name in ("product_candidates",):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
+        """Free this batch's cached stages and lookups."""
+        while self._cached:
+            self._cached.pop().unpersist()
+        release_lookups()
 
 
 def _canonical(df: DataFrame) -> DataFrame:

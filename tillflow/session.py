@@ -145,14 +145,26 @@ def spread(df, key: str):
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+_LOOKUPS: list = []
+
+
 def bounded_broadcast(df, max_rows: int = BROADCAST_ROW_LIMIT):
-    """Materialise a derived lookup and broadcast it only if its size is bounded.
+    """Cache a derived lookup and broadcast it only if its size is bounded.
 
-    The lookup is checkpointed (so it is computed once), counted, and marked
-    for broadcast when it has at most ``max_rows`` rows; otherwise it is
-    returned unmarked and Spark plans a shuffle join.
+    The lookup is cached (so it is computed once), counted, and marked for
+    broadcast when it has at most ``max_rows`` rows; otherwise it is returned
+    unmarked and Spark plans a shuffle join. A lost cached block is simply
+    recomputed. ``release_lookups`` frees the cached lookups.
     """
+    from pyspark import StorageLevel
     from pyspark.sql import functions as F
 
-    small = materialize(df)
-    return F.broadcast(small) if small.count() <= max_rows else small
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _LOOKUPS.append(cached)
+    return F.broadcast(cached) if cached.count() <= max_rows else cached
+
+
+def release_lookups() -> None:
+    """Unpersist the lookups cached by ``bounded_broadcast`` so far."""
+    while _LOOKUPS:
+        _LOOKUPS.pop().unpersist()

@@ -22,6 +22,7 @@ from tillflow.operators import routing
 from tillflow.operators.ids import max_id
 from tillflow.operators.warehouse import facts_from_transactions, transactions_load
 from tillflow.plans.reports import ReportBatch
+from tillflow.session import release_lookups
 from tillflow.sources.canonical import listed_root, parse_canonical_files
 from tillflow.sources.mail import parse_mail
 from tillflow.streaming.batches import batch_path, read_batches, run, write_batch
@@ -79,7 +80,10 @@ def fact_stream(spark: SparkSession, staged: str, out: str, checkpoint: str, dim
     def load(batch: DataFrame, batch_id: int) -> None:
         tx = transactions_load(batch, dims["dim_location"], dims["dim_city"], dims["dim_state"],
                                dims["dim_county"])
-        write_batch(tx, f"{out}/transactions", batch_id)
+        try:
+            write_batch(tx, f"{out}/transactions", batch_id)
+        finally:
+            release_lookups()
         written = spark.read.parquet(batch_path(f"{out}/transactions", batch_id))
         write_batch(facts_from_transactions(written), f"{out}/facts", batch_id, ["trans_date"])
 
