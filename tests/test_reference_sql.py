@@ -18,6 +18,18 @@ CASES = [
     (W.nearest_saturday_job, W.WEEK_ENDINGS_SQL),
     (W.pouch_count_job, W.POUCH_COUNTS_SQL),
     (W.pack_count_job, W.PACK_COUNTS_SQL),
+    (W.match_summary_job, W.MATCH_SUMMARY_SQL),
+    (W.unmatched_upc_report_job, W.UNMATCHED_UPCS_SQL),
+    (W.match_rate_by_vendor_week_job, W.MATCH_RATES_SQL),
+    (W.new_products_job, W.NEW_PRODUCTS_SQL),
+    (W.upc_keys_job, W.UPC_KEYS_SQL),
+    (W.transactions_load_job, W.TRANSACTIONS_SQL),
+    (W.fact_load_job, W.FACTS_SQL),
+    (W.weekly_store_product_sales_job, W.WEEKLY_SALES_SQL),
+    (W.match_provenance_job, W.PROVENANCE_SQL),
+    (W.new_stores_job, W.NEW_STORES_SQL),
+    (W.store_summary_job, W.STORE_SUMMARY_SQL),
+    (W.recent_loaded_weeks_job, W.RECENT_WEEKS_SQL),
 ]
 
 

@@ -233,7 +233,9 @@ LEFT JOIN (SELECT prod_id, trim(upc) AS u FROM dim_product WHERE trim(upc) <> ''
   ON nullif(trim(s.product_upc), '') = d.u
 """
 
-CASCADE_UPC_MATCHES_SQL = r"""
+def _cascade_sql(extra: str = "") -> str:
+    """The five-tier UPC cascade over staged rows, keeping ``extra`` staged columns."""
+    return r"""
 WITH d AS (SELECT prod_id, trim(upc) AS u FROM dim_product WHERE trim(upc) <> ''),
 k AS (
   SELECT prod_id, u,
@@ -248,13 +250,13 @@ t2 AS (SELECT k2 AS k, min(prod_id) AS p FROM k WHERE k2 <> '' GROUP BY k2),
 t3 AS (SELECT k3 AS k, min(prod_id) AS p FROM k WHERE k3 <> '' GROUP BY k3),
 t4 AS (SELECT k4 AS k, min(prod_id) AS p FROM k WHERE k4 <> '' GROUP BY k4),
 t5 AS (SELECT k5 AS k, min(prod_id) AS p FROM k WHERE k5 <> '' GROUP BY k5),
-s AS (SELECT file_key, product_upc, nullif(trim(product_upc), '') AS i FROM staged_sales),
+s AS (SELECT file_key, product_upc""" + extra + r""", nullif(trim(product_upc), '') AS i FROM staged_sales),
 s2 AS (
   SELECT *, CASE WHEN regexp_matches(i, '^[0-9]*\.?[0-9]*$') AND regexp_matches(i, '[0-9]')
                  THEN coalesce(nullif(ltrim(regexp_extract(i, '^([0-9]*)', 1), '0'), ''), '0')
                  ELSE i END AS ii
   FROM s)
-SELECT s2.file_key, s2.product_upc,
+SELECT s2.file_key, s2.product_upc""" + extra.replace(", ", ", s2.") + r""",
        coalesce(k.prod_id, t2.p, t3.p, t4.p, t5.p, 0) AS prod_id,
        CASE WHEN k.prod_id IS NOT NULL THEN 1 WHEN t2.p IS NOT NULL THEN 2 WHEN t3.p IS NOT NULL THEN 3
             WHEN t4.p IS NOT NULL THEN 4 WHEN t5.p IS NOT NULL THEN 5 END AS tier
@@ -266,6 +268,52 @@ LEFT JOIN t4 ON s2.ii = t4.k
 LEFT JOIN t5 ON s2.ii = t5.k
 """
 
+
+CASCADE_UPC_MATCHES_SQL = _cascade_sql()
+
+MATCH_SUMMARY_SQL = "WITH m AS (" + _cascade_sql() + """)
+SELECT file_key, count(*) AS total,
+       count(*) FILTER (WHERE tier = 1) AS tier1, count(*) FILTER (WHERE tier = 2) AS tier2,
+       count(*) FILTER (WHERE tier = 3) AS tier3, count(*) FILTER (WHERE tier = 4) AS tier4,
+       count(*) FILTER (WHERE tier = 5) AS tier5, count(tier) AS matched,
+       count(*) FILTER (WHERE tier IS NULL) AS unmatched,
+       coalesce(list_sort(array_agg(DISTINCT trim(product_upc))
+                FILTER (WHERE tier IS NULL AND product_upc IS NOT NULL)), []) AS unmatched_upcs
+FROM m GROUP BY file_key
+"""
+
+UNMATCHED_UPCS_SQL = "WITH m AS (" + _cascade_sql(", product, loaded_at") + """)
+SELECT trim(product_upc) AS upc, count(*) AS rows, count(DISTINCT file_key) AS files,
+       min(loaded_at) AS first_seen, max(loaded_at) AS last_seen, min(product) AS product
+FROM m WHERE tier IS NULL AND trim(product_upc) <> ''
+GROUP BY trim(product_upc)
+"""
+
+MATCH_RATES_SQL = "WITH m AS (" + _cascade_sql(", week_ending") + """)
+SELECT split_part(file_key, '/', 2) AS vendor, week_ending, count(*) AS rows, count(tier) AS matched,
+       count(tier) / count(*) AS rate
+FROM m GROUP BY split_part(file_key, '/', 2), week_ending
+"""
+
+NEW_PRODUCTS_SQL = """
+WITH known AS (SELECT DISTINCT trim(upc) AS upc FROM dim_product WHERE trim(upc) <> ''),
+r AS (SELECT trim(product_upc) AS upc, product, file_key, loaded_at FROM staged_sales
+      WHERE trim(product_upc) <> '' AND trim(product_upc) NOT IN (SELECT upc FROM known)),
+o AS (SELECT *, row_number() OVER (PARTITION BY upc ORDER BY loaded_at NULLS FIRST, file_key NULLS FIRST,
+                                   product NULLS FIRST) AS rn,
+             count(*) OVER (PARTITION BY upc) AS rows
+      FROM r)
+SELECT upc, product, file_key, loaded_at AS first_seen, rows FROM o WHERE rn = 1
+"""
+
+UPC_KEYS_SQL = r"""
+SELECT u AS upc, left(u, length(u) - 1) AS drop_last, right(u, 12) AS last12,
+       right(left(u, length(u) - 1), 12) AS drop_last_last12,
+       CASE WHEN regexp_matches(u, '^[0-9]*\.?[0-9]*$') AND regexp_matches(u, '[0-9]')
+            THEN coalesce(nullif(ltrim(regexp_extract(u, '^([0-9]*)', 1), '0'), ''), '0') ELSE u END AS as_int
+FROM (SELECT DISTINCT trim(upc) AS u FROM dim_product WHERE trim(upc) <> '')
+"""
+
 KNOWN_LOCATIONS_SQL = """
 SELECT l.loc_id, l.loc_type, upper(trim(l.loc_name)) AS loc_name, upper(trim(l.store_code)) AS store_code,
        upper(trim(l.address)) AS address, upper(trim(c.city_name)) AS city_name,
@@ -346,3 +394,133 @@ SELECT product,
             ELSE '1 Pack' END AS pack_cnt
 FROM (SELECT DISTINCT product FROM staged_sales WHERE product IS NOT NULL)
 """
+
+# Geography ids, location matches and tags of every staged row, as the audit
+# transactions are built.
+_TRANSACTION_ROWS_SQL = """
+WITH g AS (
+  SELECT s.*,
+    CASE WHEN s.postal_code IS NULL
+         THEN (SELECT min(c.city_id) FROM dim_city c WHERE upper(trim(c.city_name)) = upper(trim(s.city)))
+         ELSE (SELECT min(c.city_id) FROM dim_city c WHERE upper(trim(c.city_name)) = upper(trim(s.city))
+               AND trim(c.postal_code) = trim(s.postal_code)) END AS city_id,
+    (SELECT min(st.state_id) FROM dim_state st WHERE upper(trim(st.state_name)) = upper(trim(s.state))) AS state_id,
+    (SELECT min(co.county_id) FROM dim_county co
+      WHERE upper(trim(co.county_name)) = upper(trim(s.county))) AS county_id
+  FROM staged_sales s),
+t AS (
+  SELECT l.loc_id, g.prod_id, g.store_code, g.city_id, g.state_id, g.county_id, g.address,
+    concat_ws(' ', CASE WHEN g.store_code IS NOT NULL THEN 'STORE_CODE' END,
+                   CASE WHEN g.city_id IS NOT NULL AND g.postal_code IS NOT NULL THEN 'CITY+POSTAL' END,
+                   CASE WHEN g.city_id IS NOT NULL AND g.postal_code IS NULL THEN 'CITY_ONLY' END,
+                   CASE WHEN g.state_id IS NOT NULL THEN 'STATE' END,
+                   CASE WHEN g.county_id IS NOT NULL THEN 'COUNTY' END,
+                   CASE WHEN g.address IS NOT NULL THEN 'ADDRESS' END,
+                   CASE WHEN g.store_name IS NOT NULL THEN 'STORE_NAME' END) AS keys_used,
+    g.product_upc,
+    CASE WHEN regexp_matches(trim(g.week_ending), '^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$')
+         THEN try_cast(left(trim(g.week_ending), 10) AS DATE) END AS trans_date,
+    CAST(CAST(g.eq_units AS VARCHAR) AS DECIMAL(18,2)) AS trans_qty,
+    CAST(CAST(g.sales AS VARCHAR) AS DECIMAL(18,4)) AS total_sales
+  FROM g LEFT JOIN dim_location l ON (
+    (l.store_code = g.store_code AND upper(trim(l.loc_name)) = upper(trim(g.store))
+     AND (g.address IS NULL OR upper(trim(l.address)) = upper(trim(g.address))) AND l.loc_type = 1)
+    OR (g.store_name IS NOT NULL AND upper(trim(l.loc_name)) = upper(trim(g.store_name)))))
+"""
+
+TRANSACTIONS_SQL = _TRANSACTION_ROWS_SQL + "SELECT * FROM t"
+
+FACTS_SQL = _TRANSACTION_ROWS_SQL + """
+SELECT loc_id, prod_id, trans_date, trans_qty, total_sales FROM t
+WHERE trans_date IS NOT NULL AND (loc_id IS NOT NULL OR prod_id IS NOT NULL)
+"""
+
+WEEKLY_SALES_SQL = _TRANSACTION_ROWS_SQL + """,
+f AS (
+  SELECT loc_id, prod_id, trans_date, trans_qty, total_sales FROM fact_pos
+  UNION ALL
+  SELECT loc_id, prod_id, trans_date, trans_qty, total_sales FROM t
+  WHERE trans_date IS NOT NULL AND (loc_id IS NOT NULL OR prod_id IS NOT NULL))
+SELECT loc_id, prod_id, trans_date, sum(trans_qty) AS units, sum(total_sales) AS sales, count(*) AS lines
+FROM f GROUP BY loc_id, prod_id, trans_date
+"""
+
+PROVENANCE_SQL = """
+WITH g AS (
+  SELECT s.*,
+    CASE WHEN s.postal_code IS NULL
+         THEN (SELECT min(c.city_id) FROM dim_city c WHERE upper(trim(c.city_name)) = upper(trim(s.city)))
+         ELSE (SELECT min(c.city_id) FROM dim_city c WHERE upper(trim(c.city_name)) = upper(trim(s.city))
+               AND trim(c.postal_code) = trim(s.postal_code)) END AS city_id,
+    (SELECT min(st.state_id) FROM dim_state st WHERE upper(trim(st.state_name)) = upper(trim(s.state))) AS state_id,
+    (SELECT min(co.county_id) FROM dim_county co
+      WHERE upper(trim(co.county_name)) = upper(trim(s.county))) AS county_id
+  FROM staged_sales s)
+SELECT file_key, store_code, address, store_name, city_id, state_id, county_id,
+  concat_ws(' ', CASE WHEN store_code IS NOT NULL THEN 'STORE_CODE' END,
+                 CASE WHEN city_id IS NOT NULL AND postal_code IS NOT NULL THEN 'CITY+POSTAL' END,
+                 CASE WHEN city_id IS NOT NULL AND postal_code IS NULL THEN 'CITY_ONLY' END,
+                 CASE WHEN state_id IS NOT NULL THEN 'STATE' END,
+                 CASE WHEN county_id IS NOT NULL THEN 'COUNTY' END,
+                 CASE WHEN address IS NOT NULL THEN 'ADDRESS' END,
+                 CASE WHEN store_name IS NOT NULL THEN 'STORE_NAME' END) AS keys_used
+FROM g
+"""
+
+# Normalised store keys of staged rows and of known locations, per non-market
+# vendor, on the key columns that vendor supplies.
+_STORE_KEYS_SQL = """
+WITH v AS (SELECT vendor, list_transform(columns, lambda c: c.canonical) AS canon
+           FROM vendor_rules WHERE layout <> 'market'),
+staged AS (
+  SELECT v.vendor,
+    CASE WHEN list_contains(canon, 'Store_Code') THEN coalesce(upper(trim(s.store_code)), '') ELSE '' END AS store_code,
+    coalesce(upper(trim(s.store)), '') AS store,
+    CASE WHEN list_contains(canon, 'Address') THEN coalesce(upper(trim(s.address)), '') ELSE '' END AS address,
+    CASE WHEN list_contains(canon, 'City') THEN coalesce(upper(trim(s.city)), '') ELSE '' END AS city,
+    CASE WHEN list_contains(canon, 'County') THEN coalesce(upper(trim(s.county)), '') ELSE '' END AS county,
+    CASE WHEN list_contains(canon, 'State') THEN coalesce(upper(trim(s.state)), '') ELSE '' END AS state,
+    CASE WHEN list_contains(canon, 'Postal_Code') THEN coalesce(upper(trim(s.postal_code)), '') ELSE ''
+         END AS postal_code
+  FROM staged_sales s JOIN v ON split_part(s.file_key, '/', 2) = v.vendor),
+keys AS (SELECT DISTINCT * FROM staged
+         WHERE store_code <> '' OR store <> '' OR address <> '' OR city <> '' OR county <> '' OR state <> ''
+               OR postal_code <> ''),
+loc AS (
+  SELECT upper(trim(l.store_code)) AS store_code, upper(trim(l.loc_name)) AS store,
+         upper(trim(l.address)) AS address, upper(trim(c.city_name)) AS city,
+         upper(trim(k.county_name)) AS county, upper(trim(st.state_name)) AS state,
+         trim(c.postal_code) AS postal_code
+  FROM dim_location l LEFT JOIN dim_city c ON l.city_id = c.city_id
+  LEFT JOIN dim_state st ON l.state_id = st.state_id LEFT JOIN dim_county k ON l.county_id = k.county_id),
+known AS (
+  SELECT DISTINCT v.vendor,
+    CASE WHEN list_contains(canon, 'Store_Code') THEN coalesce(loc.store_code, '') ELSE '' END AS store_code,
+    coalesce(loc.store, '') AS store,
+    CASE WHEN list_contains(canon, 'Address') THEN coalesce(loc.address, '') ELSE '' END AS address,
+    CASE WHEN list_contains(canon, 'City') THEN coalesce(loc.city, '') ELSE '' END AS city,
+    CASE WHEN list_contains(canon, 'County') THEN coalesce(loc.county, '') ELSE '' END AS county,
+    CASE WHEN list_contains(canon, 'State') THEN coalesce(loc.state, '') ELSE '' END AS state,
+    CASE WHEN list_contains(canon, 'Postal_Code') THEN coalesce(loc.postal_code, '') ELSE '' END AS postal_code
+  FROM loc, v),
+fresh AS (SELECT * FROM keys EXCEPT SELECT * FROM known)
+"""
+
+NEW_STORES_SQL = _STORE_KEYS_SQL + "SELECT * FROM fresh"
+
+STORE_SUMMARY_SQL = _STORE_KEYS_SQL + """
+SELECT k.vendor, count(*) AS input_stores, count(*) - count(f.vendor) AS known_stores,
+       count(f.vendor) AS new_stores
+FROM keys k LEFT JOIN fresh f
+  ON k.vendor = f.vendor AND k.store_code = f.store_code AND k.store = f.store AND k.address = f.address
+ AND k.city = f.city AND k.county = f.county AND k.state = f.state AND k.postal_code = f.postal_code
+GROUP BY k.vendor
+"""
+
+RECENT_WEEKS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY trans_date DESC) AS INTEGER) AS rank, trans_date
+FROM (SELECT DISTINCT f.trans_date FROM fact_pos f JOIN dim_location l ON f.loc_id = l.loc_id
+      WHERE upper(l.loc_name) = (SELECT upper(store_constant) FROM vendor_rules WHERE layout = 'wide')
+        AND f.trans_date IS NOT NULL
+      ORDER BY trans_date DESC LIMIT 5)
+"""
