@@ -113,9 +113,10 @@ def store_discovery(stores: DataFrame, locations: DataFrame, cities: DataFrame,
 # Products
 
 
-def house_brand_id(brands: DataFrame) -> int | None:
+def house_brand_id(brands: DataFrame, house_brand: str = HOUSE_BRAND) -> int | None:
     """Id of the house brand, whose products are never added from reports."""
-    value = brands.where(norm_key(F.col("brand_name")) == HOUSE_BRAND.upper()).agg(F.min("brand_id")).first()[0]
+    value = brands.where(norm_key(F.col("brand_name")) == house_brand.strip().upper()) \
+        .agg(F.min("brand_id")).first()[0]
     return int(value) if value is not None else None
 
 
@@ -131,7 +132,8 @@ def resolve_brand(names: DataFrame, brands: DataFrame, house_id: int | None) ->
 
 
 def discover_products(rows: DataFrame, products: DataFrame, brands: DataFrame,
-                      start_id: int | None = None, seen_upcs: DataFrame | None = None) -> DataFrame:
+                      start_id: int | None = None, seen_upcs: DataFrame | None = None,
+                      house_brand: str = HOUSE_BRAND) -> DataFrame:
     """Products first seen in market report rows, with the UPCs left out.
 
     ``rows`` has ``upc, description, brand, flavor, strength`` plus the order
@@ -150,7 +152,7 @@ def discover_products(rows: DataFrame, products: DataFrame, brands: DataFrame,
     first = F.min(F.struct("file_id", "row_no", "description", "brand", "flavor", "strength"))
     arrival = F.min(F.struct("first_time", "file_id", "row_no"))
     per_upc = cand.groupBy("upc").agg(first.alias("f"), arrival.alias("a"))
-    house = house_brand_id(brands)
+    house = house_brand_id(brands, house_brand)
     brand_ids = resolve_brand(per_upc.select(F.col("f.brand").alias("brand")), brands, house)
     per_upc = per_upc.join(brand_ids, F.col("f.brand") == F.col("brand"), "left")
     shaped = per_upc.select(

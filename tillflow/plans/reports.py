@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.config import (DAILY, LONG_LAYOUTS, MARKET, MARKET_BRAND_HEADER, MARKET_FLAVOR_HEADER,
+from tillflow.config import (DAILY, HOUSE_BRAND, LONG_LAYOUTS, MARKET, MARKET_BRAND_HEADER, MARKET_FLAVOR_HEADER,
                              MARKET_STRENGTH_HEADER, WIDE, VendorRules)
 from tillflow.functions.dates import date_text, parse_period
 from tillflow.functions.text import normalize_zip, plain_number, strip_ws
@@ -53,7 +53,7 @@ class ReportBatch:
     def __init__(self, files: DataFrame, rules: VendorRules, products: DataFrame, brands: DataFrame,
                  locations: DataFrame, facts: DataFrame, extra_products: DataFrame | None = None,
                  next_product_id: int | None = None, seen_upcs: DataFrame | None = None,
-                 materialize: bool = True):
+                 house_brand: str = HOUSE_BRAND, materialize: bool = True):
         self.files = files
         self.rules = rules
         self.products = products
@@ -63,6 +63,7 @@ class ReportBatch:
         self.extra_products = extra_products
         self.next_product_id = next_product_id
         self.seen_upcs = seen_upcs
+        self.house_brand = house_brand
         self._materialize = materialize
         self._cached: list[DataFrame] = []
 
@@ -211,7 +212,8 @@ class ReportBatch:
         """Every UPC first seen in this batch's market reports; house-brand
         ones keep a NULL ``prod_id`` and are not added."""
         return discover_products(self.market_attribute_rows, self.known_products, self.brands,
-                                 start_id=self.next_product_id, seen_upcs=self.seen_upcs)
+                                 start_id=self.next_product_id, seen_upcs=self.seen_upcs,
+                                 house_brand=self.house_brand)
 
     @cached_property
     def discovered_products(self) -> DataFrame:
