@@ -108,3 +108,26 @@ def test_transactions_do_not_depend_on_partitioning(spark, sf001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     facts = facts_from_transactions(a)
     assert facts.where("trans_date IS NULL OR (loc_id IS NULL AND prod_id IS NULL)").count() == 0
+
+
+def test_duplicate_lines_count_only_within_a_load(spark):
+    import datetime as dt
+    from tillflow.operators.audits import duplicate_staged_lines
+    t0 = dt.datetime(2026, 3, 9, 8, 0, 0)
+    rows = [("k", "A", t0), ("k", "A", t0 + dt.timedelta(seconds=5)), ("k", "B", t0),
+            ("k", "A", t0 + dt.timedelta(hours=2)), ("k", "B", t0 + dt.timedelta(hours=2))]
+    staged = spark.createDataFrame(rows, "file_key string, product string, loaded_at timestamp")
+    got = [(r["load_no"], r["product"], r["copies"]) for r in duplicate_staged_lines(staged, ["product"]).collect()]
+    assert got == [(1, "A", 2)]
+
+
+def test_missing_store_weeks(spark):
+    import datetime as dt
+    from tillflow.operators.audits import missing_store_weeks
+    d = dt.date(2026, 3, 7)
+    facts = spark.createDataFrame([(1, d), (2, d - dt.timedelta(days=7)), (3, d - dt.timedelta(days=70)),
+                                   (4, d - dt.timedelta(days=7))], "loc_id bigint, trans_date date")
+    locs = spark.createDataFrame([(1, "Banner", "1"), (2, "BANNER", "2"), (3, "banner", "3"), (4, "Other", "4")],
+                                 "loc_id bigint, loc_name string, store_code string")
+    got = [(r["banner"], r["loc_id"], r["last_seen"]) for r in missing_store_weeks(facts, locs).collect()]
+    assert got == [("BANNER", 2, d - dt.timedelta(days=7))]

@@ -30,6 +30,8 @@ CASES = [
     (W.new_stores_job, W.NEW_STORES_SQL),
     (W.store_summary_job, W.STORE_SUMMARY_SQL),
     (W.recent_loaded_weeks_job, W.RECENT_WEEKS_SQL),
+    (W.duplicate_staged_rows_job, W.DUPLICATE_LINES_SQL),
+    (W.missing_store_weeks_job, W.MISSING_STORE_WEEKS_SQL),
 ]
 
 

@@ -63,3 +63,49 @@ def late_staged_rows(staged: DataFrame, grace_days: int = 14) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.max(delay).cast("int").alias("max_delay_days"))
         .where(F.col("late_rows") > 0))
+
+
+def load_numbers(staged: DataFrame, gap_minutes: int = 10) -> DataFrame:
+    """``(file_key, loaded_at, load_no)``: which load of its file each stamp belongs to.
+
+    Loads are runs of ``loaded_at`` values at most ``gap_minutes`` apart,
+    numbered from 1 in time order; the window sorts distinct stamps only.
+    """
+    stamps = staged.select("file_key", "loaded_at").distinct()
+    w = Window.partitionBy("file_key").orderBy("loaded_at")
+    gap = F.timestamp_diff("SECOND", F.lag("loaded_at").over(w), F.col("loaded_at"))
+    starts = F.when(gap.isNull() | (gap > gap_minutes * 60), 1).otherwise(0)
+    running = Window.partitionBy("file_key").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, 0)
+    return stamps.withColumn("_start", starts).withColumn("load_no", F.sum("_start").over(running)).drop("_start")
+
+
+def duplicate_staged_lines(staged: DataFrame, columns: list[str], gap_minutes: int = 10) -> DataFrame:
+    """Lines repeated exactly within one load of one canonical file.
+
+    A re-sent file loads all its lines again in a later load; that is
+    reported by ``replayed_staged_files``. Here only copies inside the same
+    load count: ``copies`` is how often the line appears in that load.
+    """
+    numbered = staged.join(load_numbers(staged, gap_minutes), ["file_key", "loaded_at"])
+    return (numbered.groupBy("file_key", "load_no", *columns).agg(F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") > 1))
+
+
+def missing_store_weeks(facts: DataFrame, locations: DataFrame, lookback_weeks: int = 4) -> DataFrame:
+    """Stores that reported recently but have no facts in their banner's latest week.
+
+    Per banner (upper-cased location name), the latest week is the greatest
+    fact date of its locations. A location is missing when it has facts in
+    the ``lookback_weeks`` weeks before that week but none in it. Facts first
+    collapse to distinct ``(loc_id, trans_date)`` pairs.
+    """
+    weeks = facts.where(F.col("loc_id").isNotNull() & F.col("trans_date").isNotNull()) \
+        .select("loc_id", "trans_date").distinct()
+    locs = locations.select("loc_id", F.upper(F.col("loc_name")).alias("banner"), "store_code")
+    dated = weeks.join(locs, "loc_id")
+    latest = dated.groupBy("banner").agg(F.max("trans_date").alias("latest_week"))
+    recent = (dated.join(latest, "banner")
+              .where(F.col("trans_date") >= F.date_sub(F.col("latest_week"), 7 * lookback_weeks)))
+    per_store = recent.groupBy("banner", "loc_id", "store_code", "latest_week").agg(
+        F.max("trans_date").alias("last_seen"), F.count(F.lit(1)).alias("weeks_reported"))
+    return per_store.where(F.col("last_seen") < F.col("latest_week"))

@@ -524,3 +524,47 @@ FROM (SELECT DISTINCT f.trans_date FROM fact_pos f JOIN dim_location l ON f.loc_
         AND f.trans_date IS NOT NULL
       ORDER BY trans_date DESC LIMIT 5)
 """
+
+
+# --- further audits ---------------------------------------------------------------
+
+STAGED_LINE_COLUMNS = ["trans_date", "store_code", "store", "store_name", "address", "city", "county", "state",
+                       "postal_code", "product", "product_upc", "prod_id", "sales", "eq_units", "week_ending"]
+
+
+def duplicate_staged_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines repeated exactly within one load of a canonical file (they load twice as facts)."""
+    return audits.duplicate_staged_lines(Tables(spark, folder).staged_sales, STAGED_LINE_COLUMNS)
+
+
+def missing_store_weeks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores with facts in the four weeks before their banner's latest week but none in it."""
+    t = Tables(spark, folder)
+    return audits.missing_store_weeks(t.fact_pos, t.dim_location)
+
+DUPLICATE_LINES_SQL = """
+WITH st AS (SELECT DISTINCT file_key, loaded_at FROM staged_sales),
+g AS (
+  SELECT *, CASE WHEN lag(loaded_at) OVER w IS NULL OR loaded_at - lag(loaded_at) OVER w > INTERVAL 10 MINUTE
+                 THEN 1 ELSE 0 END AS starts
+  FROM st WINDOW w AS (PARTITION BY file_key ORDER BY loaded_at)),
+n AS (SELECT file_key, loaded_at,
+             sum(starts) OVER (PARTITION BY file_key ORDER BY loaded_at ROWS UNBOUNDED PRECEDING) AS load_no
+      FROM g)
+SELECT s.file_key, n.load_no, s.trans_date, s.store_code, s.store, s.store_name, s.address, s.city, s.county,
+       s.state, s.postal_code, s.product, s.product_upc, s.prod_id, s.sales, s.eq_units, s.week_ending,
+       count(*) AS copies
+FROM staged_sales s JOIN n ON s.file_key = n.file_key AND s.loaded_at = n.loaded_at
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+MISSING_STORE_WEEKS_SQL = """
+WITH w AS (SELECT DISTINCT loc_id, trans_date FROM fact_pos WHERE loc_id IS NOT NULL AND trans_date IS NOT NULL),
+d AS (SELECT w.loc_id, w.trans_date, upper(l.loc_name) AS banner, l.store_code
+      FROM w JOIN dim_location l ON w.loc_id = l.loc_id),
+lt AS (SELECT banner, max(trans_date) AS latest_week FROM d GROUP BY banner),
+r AS (SELECT d.*, lt.latest_week FROM d JOIN lt ON d.banner = lt.banner
+      WHERE d.trans_date >= CAST(lt.latest_week - INTERVAL 28 DAY AS DATE))
+SELECT banner, loc_id, store_code, latest_week, max(trans_date) AS last_seen, count(*) AS weeks_reported
+FROM r GROUP BY banner, loc_id, store_code, latest_week HAVING max(trans_date) < latest_week
+"""
