@@ -305,12 +305,16 @@ def report_grid(members: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # One-pass decoding
 
+
 DECODED_SCHEMA = ("path string, member string, name string, error string, file_id string, "
                   "row_no int, cells array<string>")
 
 
 def _grid_records(name: str, content: bytes) -> list | None:
-    """Records of a readable member, or None when its type has no reader."""
+    """Records of a readable member, or None when its type has no reader.
+
+    A file that cannot be parsed gives no records at all, never a part.
+    """
     lower = name.lower()
     if lower.endswith(CSV_EXT):
         try:
@@ -325,19 +329,20 @@ def _grid_records(name: str, content: bytes) -> list | None:
     return None
 
 
+OUTPUT_CHUNK_ROWS = 20000
+
+
 def _decode_batches(batches):
-    for pdf in batches:
-        out = {k: [] for k in ("path", "member", "name", "error", "file_id", "row_no", "cells")}
+    """Members and grid rows of each input batch, yielded in bounded chunks."""
+    columns = ("path", "member", "name", "error", "file_id", "row_no", "cells")
 
-        def emit(path, member, name, error, file_id, row_no, cells):
-            out["path"].append(path)
-            out["member"].append(member)
-            out["name"].append(name)
-            out["error"].append(error)
-            out["file_id"].append(file_id)
-            out["row_no"].append(row_no)
-            out["cells"].append(cells)
+    def frame(rows):
+        out = pd.DataFrame(rows, columns=columns)
+        out["row_no"] = out["row_no"].astype("Int32")
+        return out
 
+    for pdf in batches:
+        rows = []
         parse_flags = pdf["parse"] if "parse" in pdf else [True] * len(pdf)
         for path, content, parse in zip(pdf["path"], pdf["content"], parse_flags):
             if path.lower().endswith(ZIP_EXT):
@@ -347,15 +352,16 @@ def _decode_batches(batches):
                 members = [(None, bytes(content) if content is not None else None, None, path.rsplit("/", 1)[-1])]
             for member, data, error, name in members:
                 file_id = path if member is None else f"{path}!{member}"
-                emit(path, member, name, error, file_id, None, None)
+                rows.append((path, member, name, error, file_id, None, None))
                 if data is None or error is not None or not parse:
                     continue
-                records = _grid_records(name, data)
-                for i, rec in enumerate(records or ()):
-                    emit(path, member, name, None, file_id, i, rec)
-        frame = pd.DataFrame(out)
-        frame["row_no"] = frame["row_no"].astype("Int32")
-        yield frame
+                for i, rec in enumerate(_grid_records(name, data) or ()):
+                    rows.append((path, member, name, None, file_id, i, rec))
+                    if len(rows) >= OUTPUT_CHUNK_ROWS:
+                        yield frame(rows)
+                        rows = []
+        if rows:
+            yield frame(rows)
 
 
 def decode_files(files: DataFrame, parse: Column | None = None) -> DataFrame:
