@@ -13,6 +13,7 @@ from tillflow.operators import audits, conform
 from tillflow.operators.dimensions import house_brand_id, resolve_brand
 from tillflow.plans.reports import ReportBatch
 from tillflow.sources import files as landed
+from tillflow.session import spread
 from tillflow.sources.paths import path_metadata
 from tillflow.tables import Tables
 
@@ -43,33 +44,34 @@ def expand_archives_job(spark: SparkSession, folder: str) -> DataFrame:
     return landed.expand_archives(Tables(spark, folder).report_files)
 
 
-def _members(spark: SparkSession, folder: str) -> DataFrame:
-    return landed.with_file_id(landed.expand_archives(Tables(spark, folder).report_files))
+def _decoded(spark: SparkSession, folder: str) -> DataFrame:
+    files = Tables(spark, folder).report_files.select("path", "content")
+    return landed.decode_files(spread(files, "path"))
 
 
 def read_csv_grid_job(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered rows of text cells of every CSV report."""
-    return landed.read_csv_grid(_members(spark, folder))
+    return landed.read_csv_grid(_decoded(spark, folder))
 
 
 def read_workbook_grid_job(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered rows of text cells of the first sheet of every XLSX report."""
-    return landed.read_workbook_grid(_members(spark, folder))
+    return landed.read_workbook_grid(_decoded(spark, folder))
 
 
 def report_grid_job(spark: SparkSession, folder: str) -> DataFrame:
     """All report files as one grid; other file types flagged unsupported."""
-    return landed.report_grid(_members(spark, folder))
+    return landed.report_grid(_decoded(spark, folder))
 
 
 def detect_header_job(spark: SparkSession, folder: str) -> DataFrame:
     """Header row (or the reason none was found) of every report grid."""
-    return conform.detect_header(landed.report_grid(_members(spark, folder)))
+    return conform.detect_header(landed.report_grid(_decoded(spark, folder)))
 
 
 def promote_header_job(spark: SparkSession, folder: str) -> DataFrame:
     """Rows below each report's header row, with the header cells."""
-    grid = landed.report_grid(_members(spark, folder))
+    grid = landed.report_grid(_decoded(spark, folder))
     return conform.promote_header(grid, conform.detect_header(grid))
 
 

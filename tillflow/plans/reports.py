@@ -36,9 +36,6 @@ CANONICAL_SCHEMA = (
     ("prod_id", "bigint"), ("sales", "double"), ("eq_units", "double"), ("week_ending", "string"),
 )
 
-VERDICT_ORDER = ("no_vendor_config", "bad_zip", "empty_zip", "unsupported_type", "header_not_found",
-                 "header_before_start", "empty_after_clean", "no_columns_matched", "bad_date")
-
 
 class ReportBatch:
     """All stages of transforming one batch of landed report files.

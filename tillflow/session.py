@@ -77,9 +77,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path and os.path.isabs(path)
-
 
 _SHIPPED: set[str] = set()
 

@@ -28,7 +28,6 @@ XLSX_EXT = ".xlsx"
 ZIP_EXT = ".zip"
 
 MEMBER_SCHEMA = "path string, member string, name string, content binary, error string"
-GRID_SCHEMA = "file_id string, row_no int, cells array<string>"
 
 
 # ---------------------------------------------------------------------------
@@ -91,13 +90,6 @@ def expand_archives(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInPandas(_expand_batches, MEMBER_SCHEMA)
 
 
-def with_file_id(members: DataFrame) -> DataFrame:
-    """``file_id``: the path, or ``path!member`` for archive members."""
-    return members.withColumn(
-        "file_id", F.when(F.col("member").isNull(), F.col("path"))
-        .otherwise(F.concat(F.col("path"), F.lit("!"), F.col("member"))))
-
-
 # ---------------------------------------------------------------------------
 # CSV
 
@@ -114,21 +106,6 @@ def csv_records(data: bytes):
         yield [field if field != "" else None for field in record]
 
 
-def _csv_grid_batches(batches):
-    for pdf in batches:
-        ids, nos, cells = [], [], []
-        for file_id, content in zip(pdf["file_id"], pdf["content"]):
-            try:
-                records = list(csv_records(bytes(content)))
-            except csv.Error:
-                records = []
-            for i, rec in enumerate(records):
-                ids.append(file_id)
-                nos.append(i)
-                cells.append(rec)
-        yield pd.DataFrame({"file_id": ids, "row_no": pd.Series(nos, dtype="int32"), "cells": cells})
-
-
 # ---------------------------------------------------------------------------
 # XLSX (first sheet, values only)
 
@@ -249,59 +226,6 @@ def workbook_rows(data: bytes) -> list[list[str | None]]:
     return out
 
 
-def _xlsx_grid_batches(batches):
-    for pdf in batches:
-        ids, nos, cells = [], [], []
-        for file_id, content in zip(pdf["file_id"], pdf["content"]):
-            try:
-                records = workbook_rows(bytes(content))
-            except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, OSError, EOFError):
-                records = []
-            for i, rec in enumerate(records):
-                ids.append(file_id)
-                nos.append(i)
-                cells.append(rec)
-        yield pd.DataFrame({"file_id": ids, "row_no": pd.Series(nos, dtype="int32"), "cells": cells})
-
-
-# ---------------------------------------------------------------------------
-# Grids
-
-
-def _readable(members: DataFrame, ext: str) -> DataFrame:
-    ship_package(members.sparkSession)
-    return members.where(F.col("content").isNotNull() & F.lower(F.col("name")).endswith(ext)) \
-        .select("file_id", "content")
-
-
-def read_csv_grid(members: DataFrame) -> DataFrame:
-    """Grid rows of every CSV member (``members`` carries ``file_id``)."""
-    return _readable(members, CSV_EXT).mapInPandas(_csv_grid_batches, GRID_SCHEMA)
-
-
-def read_workbook_grid(members: DataFrame) -> DataFrame:
-    """Grid rows of the first sheet of every XLSX member."""
-    return _readable(members, XLSX_EXT).mapInPandas(_xlsx_grid_batches, GRID_SCHEMA)
-
-
-def unsupported_files(members: DataFrame) -> DataFrame:
-    """Readable members whose extension has no reader."""
-    name = F.lower(F.col("name"))
-    return (members.where(F.col("content").isNotNull() & F.col("error").isNull()
-                          & ~name.endswith(CSV_EXT) & ~name.endswith(XLSX_EXT))
-            .select("file_id"))
-
-
-def report_grid(members: DataFrame) -> DataFrame:
-    """CSV and XLSX grids plus one ``unsupported_type`` row per other file."""
-    grids = read_csv_grid(members).unionByName(read_workbook_grid(members)) \
-        .withColumn("error", F.lit(None).cast("string"))
-    others = unsupported_files(members).select(
-        "file_id", F.lit(None).cast("int").alias("row_no"), F.lit(None).cast("array<string>").alias("cells"),
-        F.lit("unsupported_type").alias("error"))
-    return grids.unionByName(others)
-
-
 # ---------------------------------------------------------------------------
 # One-pass decoding
 
@@ -390,3 +314,23 @@ def grid_of(decoded: DataFrame) -> DataFrame:
               .select("file_id", F.lit(None).cast("int").alias("row_no"),
                       F.lit(None).cast("array<string>").alias("cells"), F.lit("unsupported_type").alias("error")))
     return rows.unionByName(others)
+
+
+def _grid_rows(decoded: DataFrame, ext: str) -> DataFrame:
+    name = F.lower(F.col("name"))
+    return decoded.where(F.col("row_no").isNotNull() & name.endswith(ext)).select("file_id", "row_no", "cells")
+
+
+def read_csv_grid(decoded: DataFrame) -> DataFrame:
+    """Grid rows of every CSV file or archive member of ``decode_files`` output."""
+    return _grid_rows(decoded, CSV_EXT)
+
+
+def read_workbook_grid(decoded: DataFrame) -> DataFrame:
+    """Grid rows of the first sheet of every XLSX file or archive member."""
+    return _grid_rows(decoded, XLSX_EXT)
+
+
+def report_grid(decoded: DataFrame) -> DataFrame:
+    """CSV and XLSX grids plus one ``unsupported_type`` row per other file."""
+    return grid_of(decoded)
