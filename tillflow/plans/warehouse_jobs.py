@@ -15,6 +15,7 @@ from tillflow.functions.dates import nearest_saturday
 from tillflow.functions.text import pack_count as pack_count_of
 from tillflow.functions.text import pouch_count as pouch_count_of
 from tillflow.operators import audits, dimensions, locations, matching, warehouse
+from tillflow.session import materialize
 from tillflow.tables import Tables
 
 
@@ -175,8 +176,8 @@ def upsert_cities_job(spark: SparkSession, folder: str) -> DataFrame:
 def store_discovery_job(spark: SparkSession, folder: str) -> DataFrame:
     """Location rows added for new stores, after their states, counties and cities."""
     t = Tables(spark, folder)
-    added = dimensions.store_discovery(_new_store_keys(t).cache(), t.dim_location, t.dim_city,
-                                       t.dim_state, t.dim_county)
+    keys = materialize(_new_store_keys(t))
+    added = dimensions.store_discovery(keys, t.dim_location, t.dim_city, t.dim_state, t.dim_county)
     return added["locations"]
 
 
