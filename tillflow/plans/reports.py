@@ -131,7 +131,7 @@ class ReportBatch:
     @cached_property
     def long_conformed(self) -> DataFrame:
         matched = self.positions.where(F.col("columns_matched"))
-        return conform.conform_long(self.long_rows, matched)
+        return self._cache(conform.conform_long(self.long_rows, matched))
 
     @cached_property
     def wide_conformed(self) -> DataFrame:
