@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillflow.config import CANONICAL_TO_STAGING, VendorRules
 from tillflow.functions.dates import nearest_saturday, parse_period
 from tillflow.functions.text import split_store_label, strip_ws
+from tillflow.session import bounded_broadcast
 
 HEADER_SEARCH_ROWS = 50
 
@@ -51,12 +52,16 @@ def detect_header(grid: DataFrame, max_rows: int = HEADER_SEARCH_ROWS) -> DataFr
 
 
 def promote_header(grid: DataFrame, headers: DataFrame) -> DataFrame:
-    """Rows below each file's header row, with the trimmed header cells."""
+    """Rows below each file's header row, with the trimmed header cells.
+
+    The header table has one row per file; it is broadcast after a size
+    check, so the grid rows stay where they were decoded.
+    """
     found = headers.where(F.col("header_row").isNotNull()).select("file_id", "header_row")
     header_cells = (grid.join(found, "file_id").where(F.col("row_no") == F.col("header_row"))
                     .select("file_id", "header_row",
                             F.transform("cells", lambda c: strip_ws(c)).alias("header")))
-    return (grid.join(header_cells, "file_id").where(F.col("row_no") > F.col("header_row"))
+    return (grid.join(bounded_broadcast(header_cells), "file_id").where(F.col("row_no") > F.col("header_row"))
             .select("file_id", "row_no", "header", "cells"))
 
 

@@ -26,7 +26,7 @@ from tillflow.operators import conform, matching
 from tillflow.operators.dimensions import discover_products
 from tillflow.operators.warehouse import recent_loaded_weeks
 from tillflow.sources.files import decode_files, grid_of, members_of
-from tillflow.session import materialize, release_lookups, spread
+from tillflow.session import bounded_broadcast, materialize, release_lookups, spread
 from tillflow.sources.paths import path_metadata
 
 CANONICAL_SCHEMA = (
@@ -109,7 +109,7 @@ class ReportBatch:
     def body(self) -> DataFrame:
         """Rows below the header, with the file's vendor and layout."""
         rows = conform.promote_header(self.grid, self.headers)
-        files = self.members.select("file_id", "vendor", "layout", "modification_time")
+        files = bounded_broadcast(self.members.select("file_id", "vendor", "layout", "modification_time"))
         return self._cache(rows.join(files, "file_id"))
 
     @cached_property
