@@ -55,3 +55,38 @@ def test_fact_load_replaced_on_rerun(spark, sf001, tmp_path):
     first = spark.read.parquet(path).count()
     append_facts_once(tx, path, "load-1")
     assert spark.read.parquet(path).count() == first
+
+
+def test_land_files_and_read_objects(spark, tmp_path):
+    from tillflow.plans.loads import land_files
+    from tillflow.sources.objects import read_objects
+    landed = spark.createDataFrame([("m1", "acme", "a.csv", "pos-files/acme/a.csv", b"x,y\n", 4)],
+                                   "object_key string, vendor string, filename string, landed_path string, "
+                                   "content binary, size bigint")
+    out = str(tmp_path / "landed")
+    land_files(landed, out)
+    land_files(landed, out)
+    assert spark.read.parquet(out).count() == 1
+    files_root = tmp_path / "objects" / "landing" / "acme"
+    files_root.mkdir(parents=True)
+    (files_root / "r.csv").write_bytes(b"a\n")
+    objs = read_objects(spark, str(tmp_path / "objects")).collect()
+    assert [(o["path"], o["length"], bytes(o["content"])) for o in objs] == [("landing/acme/r.csv", 2, b"a\n")]
+
+
+def test_empty_product_dimension_is_refused(spark, tmp_path):
+    import pytest
+    from tillflow.tables import read_dimension
+    spark.createDataFrame([], "prod_id bigint, upc string").write.parquet(str(tmp_path / "dim_product.parquet"))
+    with pytest.raises(ValueError):
+        read_dimension(spark, str(tmp_path), "dim_product", require_rows=True)
+
+
+def test_load_report_counts_files_by_verdict(spark, data_root):
+    from tillflow.plans import report_jobs
+    from tillflow.plans.run_report import load_report_job
+    folder = f"{data_root}/sf0.001"
+    report = {(r["category"], r["item"]): r["count"] for r in load_report_job(spark, folder).collect()}
+    verdicts = report_jobs.file_verdicts_job(spark, folder)
+    for r in verdicts.groupBy("verdict").count().collect():
+        assert report[("files", r["verdict"])] == r["count"]

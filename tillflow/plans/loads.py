@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillflow.config import VendorRules
 from tillflow.operators import dimensions, locations, warehouse
 from tillflow.plans.reports import ReportBatch
-from tillflow.tables import Tables
+from tillflow.tables import Tables, read_dimension
 
 
 def write_canonical_csv(rows: DataFrame, members: DataFrame, root: str) -> None:
@@ -44,7 +44,8 @@ def run_file_transform(spark: SparkSession, folder: str, out: str) -> ReportBatc
     (``canonical``).
     """
     t = Tables(spark, folder)
-    batch = ReportBatch(t.report_files, VendorRules.from_df(t.vendor_rules), t.dim_product, t.dim_brand,
+    products = read_dimension(spark, folder, "dim_product", require_rows=True)
+    batch = ReportBatch(t.report_files, VendorRules.from_df(t.vendor_rules), products, t.dim_brand,
                         t.dim_location, t.fact_pos)
     batch.discovered_products.write.mode("overwrite").parquet(f"{out}/products")
     batch.verdicts.write.mode("overwrite").parquet(f"{out}/verdicts")
@@ -94,3 +95,12 @@ def append_facts_once(transactions: DataFrame, facts_path: str, batch: str) -> N
     facts = warehouse.facts_from_transactions(transactions).withColumn("load", F.lit(batch))
     (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load", "trans_date").parquet(facts_path))
+
+
+def land_files(landed: DataFrame, root: str) -> None:
+    """Store accepted attachments by vendor: ``<root>/vendor=<v>/`` Parquet with
+    ``object_key, filename, landed_path, content, size``. Landing the same
+    messages again replaces their vendor folders rather than adding copies."""
+    (landed.select("vendor", "object_key", "filename", "landed_path", "content", "size")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("vendor").parquet(root))

@@ -127,6 +127,8 @@ def report_stream(spark: SparkSession, files: str, out: str, checkpoint: str, ru
     dimension as given.
     """
     source = _file_stream(spark, files, REPORT_FILE_SCHEMA, max_files)
+    if tables["dim_product"].isEmpty():
+        raise ValueError("the product dimension has no rows; every product would stay unmatched")
     base_max = max_id(tables["dim_product"], "prod_id")
 
     def transform(batch: DataFrame, batch_id: int) -> None:

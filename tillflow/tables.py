@@ -30,3 +30,18 @@ class Tables:
         if name in TABLE_NAMES:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
+
+
+def read_dimension(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None,
+                   require_rows: bool = False) -> DataFrame:
+    """A dimension with only the needed columns; optionally fail when it is empty.
+
+    Matching products against an empty product table would mark every row
+    unmatched, so callers ask for ``require_rows`` there.
+    """
+    df = read_table(spark, folder, name)
+    if columns:
+        df = df.select(*columns)
+    if require_rows and df.isEmpty():
+        raise ValueError(f"dimension {name} in {folder} has no rows")
+    return df
