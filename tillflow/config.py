@@ -50,13 +50,6 @@ STORE_KEY_COLUMNS = (
     ("postal_code", "Postal_Code"),
 )
 
-# The canonical row schema written for staging.
-CANONICAL_COLUMNS = (
-    "file_id", "trans_date", "store_code", "store", "store_name", "address",
-    "city", "county", "state", "postal_code", "product", "product_upc",
-    "prod_id", "sales", "eq_units", "week_ending",
-)
-
 # Optional attribute headers of market reports used when adding products.
 MARKET_BRAND_HEADER = "Brand"
 MARKET_FLAVOR_HEADER = "Flavor"

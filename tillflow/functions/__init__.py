@@ -2,14 +2,14 @@
 
 from tillflow.functions.dates import (date_text, nearest_saturday, parse_period,
                                       week_ending_date, year_week_saturday)
-from tillflow.functions.text import (blank_to_null, key_or_empty, norm_key,
+from tillflow.functions.text import (key_or_empty, norm_key,
                                      normalize_flavour, normalize_strength,
                                      normalize_zip, pack_count, plain_number,
                                      pouch_count, split_store_label, strip_ws)
 from tillflow.functions.upc import clean_upc, drop_last, last12, upc_int
 
 __all__ = [
-    "blank_to_null", "clean_upc", "date_text", "drop_last", "key_or_empty",
+    "clean_upc", "date_text", "drop_last", "key_or_empty",
     "last12", "nearest_saturday", "norm_key", "normalize_flavour",
     "normalize_strength", "normalize_zip", "pack_count", "parse_period",
     "plain_number", "pouch_count", "split_store_label", "strip_ws", "upc_int",

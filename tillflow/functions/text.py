@@ -14,11 +14,6 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_WS, "")
 
 
-def blank_to_null(c: Column) -> Column:
-    """NULL when the text is NULL or only whitespace, else the text."""
-    return F.when(strip_ws(c) != "", c)
-
-
 def norm_key(c: Column) -> Column:
     """Comparison form of a name: trimmed and upper-cased (NULL stays NULL)."""
     return F.upper(F.trim(c))

@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from tillflow.functions.dates import week_ending_date
 from tillflow.operators.locations import keys_used, resolve_geography, resolve_location
 
-TRANSACTION_COLUMNS = (
-    "loc_id", "prod_id", "store_code", "city_id", "state_id", "county_id", "address",
-    "keys_used", "product_upc", "trans_date", "trans_qty", "total_sales",
-)
 FACT_COLUMNS = ("loc_id", "prod_id", "trans_date", "trans_qty", "total_sales")
 
 
@@ -76,7 +72,3 @@ def recent_loaded_weeks(facts: DataFrame, locations: DataFrame, banner: str, k:
         F.row_number().over(Window.orderBy(F.col("trans_date").desc())).cast("int").alias("rank"),
         "trans_date")
 
-
-def append_facts(facts: DataFrame, path: str) -> None:
-    """Append fact rows to a fact table partitioned by week."""
-    facts.write.mode("append").partitionBy("trans_date").parquet(path)

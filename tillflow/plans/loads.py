@@ -81,11 +81,6 @@ def grow_location_dimensions(staged: DataFrame, dims: dict[str, DataFrame], rule
     return added
 
 
-def new_store_counts(staged: DataFrame, known: DataFrame, rules: VendorRules) -> DataFrame:
-    """New store keys per vendor, for the load report."""
-    return locations.new_stores(staged, known, rules).groupBy("vendor").count()
-
-
 def append_facts_once(transactions: DataFrame, facts_path: str, batch: str) -> None:
     """Append the facts of one load, replacing that load's earlier attempt.
 
