@@ -32,6 +32,8 @@ CASES = [
     (W.recent_loaded_weeks_job, W.RECENT_WEEKS_SQL),
     (W.duplicate_staged_rows_job, W.DUPLICATE_LINES_SQL),
     (W.missing_store_weeks_job, W.MISSING_STORE_WEEKS_SQL),
+    (W.resolve_location_by_geography_job, W.GEO_LOCATION_MATCHES_SQL),
+    (W.location_match_multiplicity_job, W.LOCATION_MULTIPLICITY_SQL),
 ]
 
 
@@ -44,3 +46,19 @@ def test_job_matches_sql(spark, data_root, dataset, job, sql):
     got = rows_of(df)
     assert sum(got.values()) == sum(expected.values())
     assert got == expected
+
+
+def test_multiplicity_on_built_rows(spark):
+    from pyspark.sql import functions as F
+    from tillflow.operators.locations import location_match_multiplicity
+    # Made-up locations: store 7 of banner A exists twice (two addresses) and a market shares a name.
+    locs = spark.createDataFrame([(1, 1, "A", "7", "1 MAIN ST"), (2, 1, "A", "7", "2 ELM ST"),
+                                  (3, 2, "EAST", None, None), (4, 2, "east ", None, None)],
+                                 "loc_id bigint, loc_type int, loc_name string, store_code string, address string")
+    staged = spark.createDataFrame([("f", "7", "a", None, None), ("f", "7", "a", None, None),
+                                    ("f", "7", "a", None, "1 main st"), ("g", None, None, "East", None)],
+                                   "file_key string, store_code string, store string, store_name string, "
+                                   "address string")
+    got = sorted((r["file_key"], r["rows"], r["locations"], r["loc_ids"])
+                 for r in location_match_multiplicity(staged, locs).collect())
+    assert got == [("f", 2, 2, [1, 2]), ("g", 1, 2, [3, 4])]
