@@ -29,3 +29,43 @@ def test_fact_stream_equals_batch_across_restart(spark, data_root, tmp_path):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     batches = spark.read.parquet(f"{out}/transactions").select("batch_id").distinct().count()
     assert batches == 2
+
+
+def test_mail_stream_equals_batch_across_restart(spark, data_root, tmp_path):
+    from tillflow.config import VendorRules
+    from tillflow.plans import mail_jobs
+    folder = f"{data_root}/sf0.01"
+    objects = spark.read.parquet(f"{folder}/mail_objects.parquet")
+    rules = VendorRules.from_df(spark.read.parquet(f"{folder}/vendor_rules.parquet"))
+    cut = objects.select(F.percentile_approx(F.col("last_modified").cast("timestamp").cast("double"), 0.5)).first()[0]
+    arrivals, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    t = F.col("last_modified").cast("timestamp").cast("double")
+    for part in (objects.where(t <= cut), objects.where(t > cut)):
+        part.coalesce(1).write.mode("append").parquet(arrivals)
+        q = jobs.mail_stream(spark, arrivals, out, ckpt, rules, max_files=1)
+        q.awaitTermination()
+        assert q.exception() is None
+    cols = ["object_key", "vendor", "filename", "landed_path", "size"]
+    streamed = spark.read.parquet(f"{out}/landed").select(*cols)
+    batch = mail_jobs.mail_intake_job(spark, folder).select(*cols)
+    assert streamed.count() == batch.count() > 0
+    assert streamed.exceptAll(batch).count() == 0
+
+
+def test_staging_stream_loads_each_csv_once(spark, tmp_path):
+    landing = tmp_path / "landing" / "canonical" / "acme" / "2026-03-09T08-00-00"
+    landing.mkdir(parents=True)
+    out, ckpt = str(tmp_path / "staging"), str(tmp_path / "ckpt")
+    # Made-up canonical files: different column order and header case.
+    (landing / "a.csv").write_text("PRODUCT_UPC,store,sales\n0123,ACME,1.5\n , ACME ,2\n")
+    (landing / "notes.txt").write_text("not a report\n")
+    q = jobs.staging_stream(spark, str(tmp_path / "landing"), out, ckpt)
+    q.awaitTermination()
+    (landing / "b.csv").write_text("Sales,Product_Upc\n3,999\n")
+    q = jobs.staging_stream(spark, str(tmp_path / "landing"), out, ckpt)
+    q.awaitTermination()
+    rows = [(r["file_key"], r["product_upc"], r["store"], r["sales"]) for r in spark.read.parquet(out).collect()]
+    key = "canonical/acme/2026-03-09T08-00-00/"
+    assert len(rows) == 3
+    assert set(rows) == {(key + "a.csv", None, "ACME", 2.0), (key + "a.csv", "0123", "ACME", 1.5),
+                         (key + "b.csv", "999", None, 3.0)}
