@@ -21,6 +21,7 @@ from tillflow.config import VendorRules
 from tillflow.operators import routing
 from tillflow.operators.ids import max_id
 from tillflow.operators.warehouse import facts_from_transactions, transactions_load
+from tillflow.plans.loads import write_canonical_csv
 from tillflow.plans.reports import ReportBatch
 from tillflow.session import release_lookups
 from tillflow.sources.canonical import listed_root, parse_canonical_files
@@ -123,8 +124,8 @@ def report_stream(spark: SparkSession, files: str, out: str, checkpoint: str, ru
 
     Per batch: new products from market files are written first (so market
     rows of this and later batches match them), then verdicts, quarantined
-    files and canonical rows. Daily and wide rows match the product
-    dimension as given.
+    files, canonical rows and one canonical CSV per accepted file. Daily and
+    wide rows match the product dimension as given.
     """
     source = _file_stream(spark, files, REPORT_FILE_SCHEMA, max_files)
     if tables["dim_product"].isEmpty():
@@ -143,6 +144,8 @@ def report_stream(spark: SparkSession, files: str, out: str, checkpoint: str, ru
             write_batch(work.verdicts, f"{out}/verdicts", batch_id)
             write_batch(work.verdicts.where(F.col("verdict") != "accepted"), f"{out}/quarantine", batch_id)
             write_batch(work.canonical_rows, f"{out}/canonical", batch_id)
+            written = spark.read.parquet(batch_path(f"{out}/canonical", batch_id))
+            write_canonical_csv(written, work.members, batch_path(f"{out}/canonical_csv", batch_id))
         finally:
             work.unpersist()
 
