@@ -6,14 +6,17 @@ import os
 
 from pyspark.sql import functions as F
 
+from conftest import rows_of
 from tillflow.config import VendorRules
+from tillflow.operators.matching import vendor_of_key
 from tillflow.operators.warehouse import transactions_load
 from tillflow.plans.loads import append_facts_once, grow_location_dimensions, run_file_transform
+from tillflow.sources.canonical import load_canonical_csv
 
 
 def test_file_transform_writes_one_csv_per_accepted_file(spark, data_root, tmp_path):
     out = str(tmp_path / "out")
-    batch = run_file_transform(spark, f"{data_root}/sf0.001", out)
+    batch = run_file_transform(spark, f"{data_root}/sf0.001", out, str(tmp_path / "grown"))
     accepted = batch.verdicts.where("verdict = 'accepted'").count()
     rows = spark.read.parquet(f"{out}/canonical_rows")
     files_with_rows = rows.select("file_id").distinct().count()
@@ -21,6 +24,14 @@ def test_file_transform_writes_one_csv_per_accepted_file(spark, data_root, tmp_p
     assert len(csv_dirs) == files_with_rows <= accepted
     loaded = spark.read.option("header", True).csv(f"{out}/canonical")
     assert loaded.count() == rows.count()
+    staged = load_canonical_csv(spark, out)
+    wanted = rows.select(F.col("trans_date").cast("date"), "product_upc", "prod_id")
+    assert rows_of(staged.select(F.col("trans_date").cast("date"), "product_upc", "prod_id")) == rows_of(wanted)
+    vendors = {r[0] for r in staged.select(vendor_of_key(F.col("file_key"))).distinct().collect()}
+    assert vendors <= {r[0] for r in spark.read.parquet(f"{data_root}/sf0.001/vendor_rules.parquet").select("vendor").collect()}
+    added = {n: spark.read.parquet(str(tmp_path / "grown" / n)).count() for n in ("dim_product", "dim_location")}
+    run_file_transform(spark, f"{data_root}/sf0.001", str(tmp_path / "again"), str(tmp_path / "grown"))
+    assert {n: spark.read.parquet(str(tmp_path / "grown" / n)).count() for n in added} == added
     rejected = spark.read.parquet(f"{out}/quarantine")
     assert rejected.where("verdict = 'accepted'").count() == 0
 
@@ -55,6 +66,9 @@ def test_fact_load_replaced_on_rerun(spark, sf001, tmp_path):
     first = spark.read.parquet(path).count()
     append_facts_once(tx, path, "load-1")
     assert spark.read.parquet(path).count() == first
+    weeks = [r[0] for r in spark.read.parquet(path).select("trans_date").distinct().orderBy("trans_date").collect()]
+    append_facts_once(tx.where(F.col("trans_date") != weeks[0]), path, "load-1")
+    assert spark.read.parquet(path).where(F.col("trans_date") == weeks[0]).count() == 0
 
 
 def test_land_files_and_read_objects(spark, tmp_path):
@@ -64,9 +78,11 @@ def test_land_files_and_read_objects(spark, tmp_path):
                                    "object_key string, vendor string, filename string, landed_path string, "
                                    "content binary, size bigint")
     out = str(tmp_path / "landed")
-    land_files(landed, out)
-    land_files(landed, out)
-    assert spark.read.parquet(out).count() == 1
+    land_files(landed, out, "b1")
+    land_files(landed, out, "b1")
+    land_files(landed.withColumn("object_key", F.lit("m2")), out, "b2")
+    assert {r[0] for r in spark.read.parquet(out).select("object_key").collect()} == {"m1", "m2"}
+    assert spark.read.parquet(out).count() == 2
     files_root = tmp_path / "objects" / "landing" / "acme"
     files_root.mkdir(parents=True)
     (files_root / "r.csv").write_bytes(b"a\n")

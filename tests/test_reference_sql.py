@@ -11,7 +11,6 @@ CASES = [
     (W.match_upc_exact_job, W.EXACT_UPC_MATCHES_SQL),
     (W.match_upc_cascade_job, W.CASCADE_UPC_MATCHES_SQL),
     (W.known_locations_job, W.KNOWN_LOCATIONS_SQL),
-    (W.resolve_location_job, W.LOCATION_MATCHES_SQL),
     (W.resolve_geography_job, W.GEOGRAPHY_IDS_SQL),
     (W.replayed_staged_files_job, W.REPLAYED_FILES_SQL),
     (W.late_staged_rows_job, W.LATE_ROWS_SQL),
@@ -23,17 +22,12 @@ CASES = [
     (W.match_rate_by_vendor_week_job, W.MATCH_RATES_SQL),
     (W.new_products_job, W.NEW_PRODUCTS_SQL),
     (W.upc_keys_job, W.UPC_KEYS_SQL),
-    (W.transactions_load_job, W.TRANSACTIONS_SQL),
-    (W.fact_load_job, W.FACTS_SQL),
-    (W.weekly_store_product_sales_job, W.WEEKLY_SALES_SQL),
     (W.match_provenance_job, W.PROVENANCE_SQL),
     (W.new_stores_job, W.NEW_STORES_SQL),
     (W.store_summary_job, W.STORE_SUMMARY_SQL),
     (W.recent_loaded_weeks_job, W.RECENT_WEEKS_SQL),
     (W.duplicate_staged_rows_job, W.DUPLICATE_LINES_SQL),
     (W.missing_store_weeks_job, W.MISSING_STORE_WEEKS_SQL),
-    (W.resolve_location_by_geography_job, W.GEO_LOCATION_MATCHES_SQL),
-    (W.location_match_multiplicity_job, W.LOCATION_MULTIPLICITY_SQL),
 ]
 
 

@@ -38,8 +38,8 @@ def replayed_staged_files(staged: DataFrame, gap_minutes: int = 10) -> DataFrame
     """
     stamps = staged.groupBy("file_key", "loaded_at").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("file_key").orderBy("loaded_at")
-    gap = F.timestamp_diff("SECOND", F.lag("loaded_at").over(w), F.col("loaded_at"))
-    starts = stamps.withColumn("_new", F.when(gap.isNull() | (gap > gap_minutes * 60), 1).otherwise(0))
+    last = F.lag("loaded_at").over(w)
+    starts = stamps.withColumn("_new", F.when(last.isNull() | (F.col("loaded_at") > last + F.make_dt_interval(mins=F.lit(gap_minutes))), 1).otherwise(0))
     return (starts.groupBy("file_key").agg(
         F.sum("_new").cast("bigint").alias("loads"),
         F.sum("n").cast("bigint").alias("rows"),
@@ -53,10 +53,9 @@ def late_staged_rows(staged: DataFrame, grace_days: int = 14) -> DataFrame:
     rows = staged.select(vendor_of_key(F.col("file_key")).alias("vendor"),
                          week_ending_date(F.col("week_ending")).alias("week"), "loaded_at") \
         .where(F.col("week").isNotNull())
-    # Seconds from the end of the week (midnight after week_ending) to the load.
-    since_end = F.timestamp_diff("SECOND", F.date_add(F.col("week"), 1).cast("timestamp_ntz"),
-                                 F.col("loaded_at").cast("timestamp_ntz"))
-    late = since_end > grace_days * 86400
+    # A week ends at midnight after its last day.
+    deadline = F.date_add(F.col("week"), grace_days + 1).cast("timestamp_ntz")
+    late = F.col("loaded_at").cast("timestamp_ntz") > deadline
     delay = F.timestamp_diff("DAY", F.col("week").cast("timestamp_ntz"), F.col("loaded_at").cast("timestamp_ntz"))
     return (rows.groupBy("vendor", "week").agg(
         F.count_if(late).alias("late_rows"),
@@ -73,8 +72,8 @@ def load_numbers(staged: DataFrame, gap_minutes: int = 10) -> DataFrame:
     """
     stamps = staged.select("file_key", "loaded_at").distinct()
     w = Window.partitionBy("file_key").orderBy("loaded_at")
-    gap = F.timestamp_diff("SECOND", F.lag("loaded_at").over(w), F.col("loaded_at"))
-    starts = F.when(gap.isNull() | (gap > gap_minutes * 60), 1).otherwise(0)
+    last = F.lag("loaded_at").over(w)
+    starts = F.when(last.isNull() | (F.col("loaded_at") > last + F.make_dt_interval(mins=F.lit(gap_minutes))), 1).otherwise(0)
     running = Window.partitionBy("file_key").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, 0)
     return stamps.withColumn("_start", starts).withColumn("load_no", F.sum("_start").over(running)).drop("_start")
 

@@ -34,15 +34,14 @@ def detect_header(grid: DataFrame, max_rows: int = HEADER_SEARCH_ROWS) -> DataFr
     repeat gives ``header_not_found``; a repeat of row 0 gives
     ``header_before_start``.
     """
-    rows = grid.where(F.col("row_no").isNotNull())
-    leads = (rows.where(F.col("row_no") < max_rows)
-             .select("file_id", "row_no", F.get(F.filter("cells", lambda c: c.isNotNull()), 0).alias("lead"))
-             .where(F.col("lead").isNotNull()))
-    first = leads.groupBy("file_id", "lead").agg(F.min("row_no").alias("first_no"))
-    repeats = leads.join(first, ["file_id", "lead"]).where(F.col("row_no") > F.col("first_no"))
-    start = repeats.groupBy("file_id").agg(F.min_by("first_no", "row_no").alias("start"))
-    files = rows.select("file_id").distinct()
-    found = files.join(start, "file_id", "left")
+    lead = F.get(F.filter("cells", lambda c: c.isNotNull()), 0)
+    early = (F.col("row_no") < max_rows) & lead.isNotNull()
+    files = (grid.where(F.col("row_no").isNotNull()).groupBy("file_id")
+             .agg(F.array_sort(F.collect_list(F.when(early, F.struct("row_no", lead.alias("lead"))))).alias("leads")))
+    earlier = lambda row: F.exists("leads", lambda other: (other["lead"] == row["lead"]) & (other["row_no"] < row["row_no"]))
+    repeated = F.get(F.filter("leads", earlier), 0)["lead"]
+    found = (files.withColumn("repeated", repeated)
+             .withColumn("start", F.get(F.filter("leads", lambda row: row["lead"] == F.col("repeated")), 0)["row_no"]))
     return found.select(
         "file_id",
         F.when(F.col("start") >= 1, (F.col("start") - 1).cast("int")).alias("header_row"),

@@ -9,12 +9,14 @@ run again without adding rows twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.config import VendorRules
 from tillflow.operators import dimensions, locations, warehouse
 from tillflow.plans.reports import ReportBatch
+from tillflow.sources.canonical import load_canonical_csv
+from tillflow.streaming.batches import read_batches
 from tillflow.tables import Tables, read_dimension
 
 
@@ -23,36 +25,52 @@ def write_canonical_csv(rows: DataFrame, members: DataFrame, root: str) -> None:
 
     Rows are grouped by file so each file's rows are written by one task; the
     layout is ``<root>/vendor=<v>/batch=<ts>/file=<name>.csv/part-*.csv``.
+    Files of one batch that share a name get a number, so none is merged.
     """
     names = members.select("file_id", "vendor",
                            F.coalesce(F.date_format("batch_ts", "yyyy-MM-dd'T'HH-mm-ss"), F.lit("now")).alias("batch"),
                            F.regexp_replace(F.coalesce(F.col("name"), F.col("file_name")), r"\.[^.]*$", "")
                            .alias("base"))
+    number = F.row_number().over(Window.partitionBy("vendor", "batch", "base").orderBy("file_id"))
+    names = names.withColumn("number", number).withColumn(
+        "base", F.when(F.col("number") > 1, F.concat_ws("-", "base", "number")).otherwise(F.col("base"))).drop("number")
     out = (rows.join(names, "file_id")
            .withColumn("file", F.concat(F.col("base"), F.lit(".csv"))).drop("base"))
     (out.repartition("vendor", "batch", "file")
-     .write.mode("overwrite").option("header", True)
+     .write.mode("overwrite").option("header", True).option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
      .partitionBy("vendor", "batch", "file").csv(root))
 
 
-def run_file_transform(spark: SparkSession, folder: str, out: str) -> ReportBatch:
+def grown_dimension(base: DataFrame, grown: str, name: str) -> DataFrame:
+    """A dimension with the rows that earlier runs appended under ``grown``."""
+    added = read_batches(base.sparkSession, f"{grown}/{name}", base.select(*base.columns).schema)
+    return base if added is None else base.unionByName(added.select(*base.columns))
+
+
+def run_file_transform(spark: SparkSession, folder: str, out: str, grown: str) -> ReportBatch:
     """Transform every landed report of ``folder`` and write the results.
 
     Writes, in order: new products (``products``), file verdicts
     (``verdicts``), rejected files with their reason (``quarantine``),
     canonical rows as Parquet (``canonical_rows``) and as one CSV per file
-    (``canonical``).
+    (``canonical``), and new stores with their city, state and county.
+
+    Dimension rows are also appended under ``grown``, which later runs read
+    together with the dimensions of ``folder``: a second run adds nothing again
+    and gives out no id twice.
     """
     t = Tables(spark, folder)
-    products = read_dimension(spark, folder, "dim_product", require_rows=True)
-    batch = ReportBatch(t.report_files, VendorRules.from_df(t.vendor_rules), products, t.dim_brand,
-                        t.dim_location, t.fact_pos)
+    products = grown_dimension(read_dimension(spark, folder, "dim_product", require_rows=True), grown, "dim_product")
+    dims = {name: grown_dimension(getattr(t, name), grown, name) for name in ("dim_location", "dim_city", "dim_state", "dim_county")}
+    rules = VendorRules.from_df(t.vendor_rules)
+    batch = ReportBatch(t.report_files, rules, products, t.dim_brand, dims["dim_location"], t.fact_pos)
     batch.discovered_products.write.mode("overwrite").parquet(f"{out}/products")
     batch.verdicts.write.mode("overwrite").parquet(f"{out}/verdicts")
     batch.verdicts.where(F.col("verdict") != "accepted").write.mode("overwrite").parquet(f"{out}/quarantine")
-    rows = batch.canonical_rows
-    rows.write.mode("overwrite").parquet(f"{out}/canonical_rows")
+    batch.canonical_rows.write.mode("overwrite").parquet(f"{out}/canonical_rows")
     write_canonical_csv(spark.read.parquet(f"{out}/canonical_rows"), batch.members, f"{out}/canonical")
+    spark.read.parquet(f"{out}/products").select(*products.columns).write.mode("append").parquet(f"{grown}/dim_product")
+    grow_location_dimensions(load_canonical_csv(spark, out), dims, rules, grown)
     return batch
 
 
@@ -84,18 +102,19 @@ def grow_location_dimensions(staged: DataFrame, dims: dict[str, DataFrame], rule
 def append_facts_once(transactions: DataFrame, facts_path: str, batch: str) -> None:
     """Append the facts of one load, replacing that load's earlier attempt.
 
-    Facts are partitioned by load and week; re-running a load overwrites
-    its own partition, so each transaction is loaded once.
+    Facts are partitioned by load and week; re-running a load replaces its
+    whole folder, also the weeks that the new attempt no longer has.
     """
-    facts = warehouse.facts_from_transactions(transactions).withColumn("load", F.lit(batch))
-    (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load", "trans_date").parquet(facts_path))
+    facts = warehouse.facts_from_transactions(transactions)
+    facts.write.mode("overwrite").partitionBy("trans_date").parquet(f"{facts_path}/load={batch}")
 
 
-def land_files(landed: DataFrame, root: str) -> None:
-    """Store accepted attachments by vendor: ``<root>/vendor=<v>/`` Parquet with
-    ``object_key, filename, landed_path, content, size``. Landing the same
-    messages again replaces their vendor folders rather than adding copies."""
+def land_files(landed: DataFrame, root: str, batch: str) -> None:
+    """Store the accepted attachments of one batch of mail by vendor.
+
+    They go to ``<root>/batch=<batch>/vendor=<v>/`` as Parquet with
+    ``object_key, filename, landed_path, content, size``. Landing a batch again
+    replaces it; other batches stay.
+    """
     (landed.select("vendor", "object_key", "filename", "landed_path", "content", "size")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("vendor").parquet(root))
+     .write.mode("overwrite").partitionBy("vendor").parquet(f"{root}/batch={batch}"))

@@ -170,7 +170,7 @@ def derive_units_job(spark: SparkSession, folder: str) -> DataFrame:
     sales = plain_number(F.col("c_sales"))
     return (b.long_conformed.where(price.isNotNull())
             .select("file_id", "row_no", sales.alias("sales"),
-                    F.bround(sales / price, 0).cast("bigint").alias("eq_units"), store.alias("store")))
+                    F.bround(sales / price, 0).try_cast("bigint").alias("eq_units"), store.alias("store")))
 
 
 def stamp_file_week_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -326,15 +326,6 @@ LEFT JOIN dim_state s ON l.state_id = s.state_id
 LEFT JOIN dim_county k ON l.county_id = k.county_id
 """
 
-LOCATION_MATCHES_SQL = """
-SELECT s.file_key, s.store_code, s.store, s.store_name, s.address, l.loc_id
-FROM staged_sales s
-LEFT JOIN dim_location l ON (
-  (l.store_code = s.store_code AND upper(trim(l.loc_name)) = upper(trim(s.store))
-   AND (s.address IS NULL OR upper(trim(l.address)) = upper(trim(s.address))) AND l.loc_type = 1)
-  OR (s.store_name IS NOT NULL AND upper(trim(l.loc_name)) = upper(trim(s.store_name))))
-"""
-
 GEOGRAPHY_IDS_SQL = """
 SELECT s.file_key, s.store_code, s.city, s.state, s.county, s.postal_code,
   CASE WHEN s.postal_code IS NULL
@@ -398,54 +389,6 @@ FROM (SELECT DISTINCT product FROM staged_sales WHERE product IS NOT NULL)
 
 # Geography ids, location matches and tags of every staged row, as the audit
 # transactions are built.
-_TRANSACTION_ROWS_SQL = """
-WITH g AS (
-  SELECT s.*,
-    CASE WHEN s.postal_code IS NULL
-         THEN (SELECT min(c.city_id) FROM dim_city c WHERE upper(trim(c.city_name)) = upper(trim(s.city)))
-         ELSE (SELECT min(c.city_id) FROM dim_city c WHERE upper(trim(c.city_name)) = upper(trim(s.city))
-               AND trim(c.postal_code) = trim(s.postal_code)) END AS city_id,
-    (SELECT min(st.state_id) FROM dim_state st WHERE upper(trim(st.state_name)) = upper(trim(s.state))) AS state_id,
-    (SELECT min(co.county_id) FROM dim_county co
-      WHERE upper(trim(co.county_name)) = upper(trim(s.county))) AS county_id
-  FROM staged_sales s),
-t AS (
-  SELECT l.loc_id, g.prod_id, g.store_code, g.city_id, g.state_id, g.county_id, g.address,
-    concat_ws(' ', CASE WHEN g.store_code IS NOT NULL THEN 'STORE_CODE' END,
-                   CASE WHEN g.city_id IS NOT NULL AND g.postal_code IS NOT NULL THEN 'CITY+POSTAL' END,
-                   CASE WHEN g.city_id IS NOT NULL AND g.postal_code IS NULL THEN 'CITY_ONLY' END,
-                   CASE WHEN g.state_id IS NOT NULL THEN 'STATE' END,
-                   CASE WHEN g.county_id IS NOT NULL THEN 'COUNTY' END,
-                   CASE WHEN g.address IS NOT NULL THEN 'ADDRESS' END,
-                   CASE WHEN g.store_name IS NOT NULL THEN 'STORE_NAME' END) AS keys_used,
-    g.product_upc,
-    CASE WHEN regexp_matches(trim(g.week_ending), '^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$')
-         THEN try_cast(left(trim(g.week_ending), 10) AS DATE) END AS trans_date,
-    CAST(CAST(g.eq_units AS VARCHAR) AS DECIMAL(18,2)) AS trans_qty,
-    CAST(CAST(g.sales AS VARCHAR) AS DECIMAL(18,4)) AS total_sales
-  FROM g LEFT JOIN dim_location l ON (
-    (l.store_code = g.store_code AND upper(trim(l.loc_name)) = upper(trim(g.store))
-     AND (g.address IS NULL OR upper(trim(l.address)) = upper(trim(g.address))) AND l.loc_type = 1)
-    OR (g.store_name IS NOT NULL AND upper(trim(l.loc_name)) = upper(trim(g.store_name)))))
-"""
-
-TRANSACTIONS_SQL = _TRANSACTION_ROWS_SQL + "SELECT * FROM t"
-
-FACTS_SQL = _TRANSACTION_ROWS_SQL + """
-SELECT loc_id, prod_id, trans_date, trans_qty, total_sales FROM t
-WHERE trans_date IS NOT NULL AND (loc_id IS NOT NULL OR prod_id IS NOT NULL)
-"""
-
-WEEKLY_SALES_SQL = _TRANSACTION_ROWS_SQL + """,
-f AS (
-  SELECT loc_id, prod_id, trans_date, trans_qty, total_sales FROM fact_pos
-  UNION ALL
-  SELECT loc_id, prod_id, trans_date, trans_qty, total_sales FROM t
-  WHERE trans_date IS NOT NULL AND (loc_id IS NOT NULL OR prod_id IS NOT NULL))
-SELECT loc_id, prod_id, trans_date, sum(trans_qty) AS units, sum(total_sales) AS sales, count(*) AS lines
-FROM f GROUP BY loc_id, prod_id, trans_date
-"""
-
 PROVENANCE_SQL = """
 WITH g AS (
   SELECT s.*,
@@ -569,43 +512,3 @@ r AS (SELECT d.*, lt.latest_week FROM d JOIN lt ON d.banner = lt.banner
 SELECT banner, loc_id, store_code, latest_week, max(trans_date) AS last_seen, count(*) AS weeks_reported
 FROM r GROUP BY banner, loc_id, store_code, latest_week HAVING max(trans_date) < latest_week
 """
-
-GEO_LOCATION_MATCHES_SQL = """
-WITH g AS (
-  SELECT s.*,
-    CASE WHEN s.postal_code IS NULL
-         THEN (SELECT min(c.city_id) FROM dim_city c WHERE upper(trim(c.city_name)) = upper(trim(s.city)))
-         ELSE (SELECT min(c.city_id) FROM dim_city c WHERE upper(trim(c.city_name)) = upper(trim(s.city))
-               AND trim(c.postal_code) = trim(s.postal_code)) END AS city_id,
-    (SELECT min(st.state_id) FROM dim_state st WHERE upper(trim(st.state_name)) = upper(trim(s.state))) AS state_id,
-    (SELECT min(co.county_id) FROM dim_county co
-      WHERE upper(trim(co.county_name)) = upper(trim(s.county))) AS county_id
-  FROM staged_sales s)
-SELECT g.file_key, g.store_code, g.store_name, g.city_id, g.state_id, g.county_id, g.address, l.loc_id
-FROM g LEFT JOIN dim_location l ON (
-  (l.store_code = g.store_code
-   AND (g.city_id IS NULL OR l.city_id = g.city_id)
-   AND (g.state_id IS NULL OR l.state_id = g.state_id)
-   AND (g.county_id IS NULL OR l.county_id = g.county_id)
-   AND (g.address IS NULL OR upper(trim(l.address)) = upper(trim(g.address))))
-  OR (g.store_name IS NOT NULL AND upper(trim(l.loc_name)) = upper(trim(g.store_name))))
-"""
-
-LOCATION_MULTIPLICITY_SQL = """
-WITH keys AS (SELECT DISTINCT store_code, store, store_name, address FROM staged_sales),
-m AS (
-  SELECT DISTINCT k.store_code, k.store, k.store_name, k.address, l.loc_id
-  FROM keys k JOIN dim_location l ON (
-    (l.store_code = k.store_code AND upper(trim(l.loc_name)) = upper(trim(k.store))
-     AND (k.address IS NULL OR upper(trim(l.address)) = upper(trim(k.address))) AND l.loc_type = 1)
-    OR (k.store_name IS NOT NULL AND upper(trim(l.loc_name)) = upper(trim(k.store_name))))),
-multi AS (
-  SELECT store_code, store, store_name, address, count(*) AS locations, list_sort(list(loc_id)) AS loc_ids
-  FROM m GROUP BY store_code, store, store_name, address HAVING count(*) > 1),
-c AS (SELECT file_key, store_code, store, store_name, address, count(*) AS rows
-      FROM staged_sales GROUP BY file_key, store_code, store, store_name, address)
-SELECT c.file_key, c.store_code, c.store, c.store_name, c.address, c.rows, multi.locations, multi.loc_ids
-FROM c JOIN multi
-  ON c.store_code IS NOT DISTINCT FROM multi.store_code AND c.store IS NOT DISTINCT FROM multi.store
- AND c.store_name IS NOT DISTINCT FROM multi.store_name AND c.address IS NOT DISTINCT FROM multi.address
-"""

@@ -9,14 +9,12 @@ surrounding spaces. Parsing yields text; typing happens in Spark.
 
 from __future__ import annotations
 
-import csv
-import io
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.session import ship_package
+from tillflow.sources.files import text_records
 
 STAGING_TYPES = (
     ("trans_date", "timestamp_ntz"), ("store_code", "string"), ("store", "string"),
@@ -37,8 +35,7 @@ def _clean(value: str | None) -> str | None:
 
 def canonical_records(data: bytes) -> list[dict]:
     """Data records of one canonical CSV as staging-column text."""
-    text = data.decode("utf-8-sig", errors="replace")
-    rows = [r for r in csv.reader(io.StringIO(text, newline="")) if r and any(f.strip() for f in r)]
+    rows = list(text_records(data))
     if not rows:
         return []
     wanted = set(STAGING_COLUMNS)
@@ -73,6 +70,10 @@ def typed_staging(text_rows: DataFrame) -> DataFrame:
             cols.append(F.to_timestamp_ntz(F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss"))).alias(name))
         elif kind == "string":
             cols.append(c)
+        elif kind == "bigint":
+            # Ids of a column with gaps are often written as decimals, such as 37.0.
+            whole = F.regexp_replace(F.trim(c), r"\.0+$", "")
+            cols.append(whole.try_cast(kind).alias(name))
         else:
             cols.append(c.try_cast(kind).alias(name))
     return text_rows.select("file_key", *cols)
@@ -81,15 +82,16 @@ def typed_staging(text_rows: DataFrame) -> DataFrame:
 def parse_canonical_files(files: DataFrame, root: str) -> DataFrame:
     """Staging rows of canonical CSV files (``path, content`` rows).
 
-    ``file_key`` is the file path relative to ``root``. Each path is loaded
-    once even when listed twice.
+    ``file_key`` is the file path relative to ``root``. Files written by
+    ``write_canonical_csv`` get the plain ``<vendor>/<batch>/<name>.csv`` key.
     """
     ship_package(files.sparkSession)
     prefix = root.rstrip("/") + "/"
-    text = files.select("path", "content").dropDuplicates(["path"]).mapInPandas(_parse_batches, _TEXT_SCHEMA)
+    text = files.select("path", "content").mapInPandas(_parse_batches, _TEXT_SCHEMA)
     key = F.when(F.col("path").startswith(prefix), F.substring(F.col("path"), len(prefix) + 1, 1 << 30)) \
         .otherwise(F.col("path"))
-    return typed_staging(text.withColumn("file_key", key))
+    plain = F.regexp_replace(F.regexp_replace(key, r"(file=[^/]*)/part-[^/]*$", "$1"), r"(^|/)(vendor|batch|file)=", "$1")
+    return typed_staging(text.withColumn("file_key", plain))
 
 
 def list_canonical_files(spark: SparkSession, root: str) -> DataFrame:

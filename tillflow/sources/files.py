@@ -15,6 +15,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 
 import pandas as pd
@@ -27,6 +28,16 @@ CSV_EXT = ".csv"
 XLSX_EXT = ".xlsx"
 ZIP_EXT = ".zip"
 
+# What the standard library raises for a damaged, encrypted or unsupported archive.
+DAMAGED_ZIP = (zipfile.BadZipFile, zlib.error, ValueError, OSError, EOFError, NotImplementedError, RuntimeError)
+DAMAGED_WORKBOOK = (*DAMAGED_ZIP, KeyError, IndexError, ET.ParseError)
+
+# Longest CSV field; the standard library refuses fields over 128 KB by default.
+MAX_FIELD_CHARS = 2**31 - 1
+
+# Decompressed bytes that one output frame of an expanded archive may hold.
+OUTPUT_CHUNK_BYTES = 64 * 1024 * 1024
+
 MEMBER_SCHEMA = "path string, member string, name string, content binary, error string"
 
 
@@ -39,7 +50,7 @@ def _zip_members(data: bytes, prefix: str):
     try:
         zf = zipfile.ZipFile(io.BytesIO(data))
         infos = [i for i in zf.infolist() if not i.is_dir()]
-    except (zipfile.BadZipFile, ValueError, OSError, EOFError, NotImplementedError):
+    except DAMAGED_ZIP:
         yield prefix or None, None, "bad_zip"
         return
     if not infos:
@@ -49,7 +60,7 @@ def _zip_members(data: bytes, prefix: str):
         member = f"{prefix}/{info.filename}" if prefix else info.filename
         try:
             content = zf.read(info)
-        except (zipfile.BadZipFile, ValueError, OSError, EOFError, NotImplementedError, RuntimeError):
+        except DAMAGED_ZIP:
             yield member, None, "bad_zip"
             continue
         if info.filename.lower().endswith(ZIP_EXT):
@@ -59,23 +70,21 @@ def _zip_members(data: bytes, prefix: str):
 
 
 def _expand_batches(batches):
+    columns = ("path", "member", "name", "content", "error")
     for pdf in batches:
-        out = {"path": [], "member": [], "name": [], "content": [], "error": []}
+        rows, held = [], 0
         for path, content in zip(pdf["path"], pdf["content"]):
             if path.lower().endswith(ZIP_EXT):
-                for member, data, error in _zip_members(bytes(content), ""):
-                    out["path"].append(path)
-                    out["member"].append(member)
-                    out["name"].append(posixpath.basename(member) if member else posixpath.basename(path))
-                    out["content"].append(data)
-                    out["error"].append(error)
+                members = _zip_members(bytes(content), "")
             else:
-                out["path"].append(path)
-                out["member"].append(None)
-                out["name"].append(path.rsplit("/", 1)[-1])
-                out["content"].append(content)
-                out["error"].append(None)
-        yield pd.DataFrame(out)
+                members = [(None, content, None)]
+            for member, data, error in members:
+                rows.append((path, member, posixpath.basename(member or path), data, error))
+                held += len(data or b"")
+                if held > OUTPUT_CHUNK_BYTES:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, held = [], 0
+        yield pd.DataFrame(rows, columns=columns)
 
 
 def expand_archives(files: DataFrame) -> DataFrame:
@@ -94,15 +103,19 @@ def expand_archives(files: DataFrame) -> DataFrame:
 # CSV
 
 
+def text_records(data: bytes):
+    """Records of UTF-8 text as lists of fields of any length, without empty lines."""
+    csv.field_size_limit(MAX_FIELD_CHARS)
+    text = data.decode("utf-8-sig", errors="replace")
+    return (record for record in csv.reader(io.StringIO(text, newline="")) if record)
+
+
 def csv_records(data: bytes):
     """RFC 4180 records of UTF-8 text; empty lines are not records.
 
     A leading byte-order mark is dropped and empty fields become None.
     """
-    text = data.decode("utf-8-sig", errors="replace")
-    for record in csv.reader(io.StringIO(text, newline="")):
-        if not record:
-            continue
+    for record in text_records(data):
         yield [field if field != "" else None for field in record]
 
 
@@ -149,11 +162,16 @@ def _first_sheet_part(zf: zipfile.ZipFile) -> str:
     return default
 
 
+def _own_text(item) -> str:
+    """Text of a string item and its formatted runs, without phonetic hints."""
+    return "".join(t.text or "" for t in (*item.findall("m:t", _NS), *item.findall("m:r/m:t", _NS)))
+
+
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in zf.namelist():
         return []
     root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
+    return [_own_text(si) for si in root.findall("m:si", _NS)]
 
 
 def number_text(raw: str) -> str:
@@ -173,7 +191,7 @@ def _cell_text(c, shared: list[str]) -> str | None:
     kind = c.get("t")
     if kind == "inlineStr":
         is_ = c.find("m:is", _NS)
-        text = "" if is_ is None else "".join(t.text or "" for t in is_.iter(f"{{{_NS['m']}}}t"))
+        text = "" if is_ is None else _own_text(is_)
     else:
         v = c.find("m:v", _NS)
         if v is None or v.text is None:
@@ -248,7 +266,7 @@ def _grid_records(name: str, content: bytes) -> list | None:
     if lower.endswith(XLSX_EXT):
         try:
             return workbook_rows(content)
-        except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, OSError, EOFError):
+        except DAMAGED_WORKBOOK:
             return []
     return None
 
@@ -306,14 +324,11 @@ def members_of(decoded: DataFrame) -> DataFrame:
 
 def grid_of(decoded: DataFrame) -> DataFrame:
     """Grid rows, plus one ``unsupported_type`` row per member without a reader."""
-    rows = decoded.where(F.col("row_no").isNotNull()).select(
-        "file_id", "row_no", "cells", F.lit(None).cast("string").alias("error"))
     name = F.lower(F.col("name"))
-    others = (decoded.where(F.col("row_no").isNull() & F.col("error").isNull()
-                            & ~name.endswith(CSV_EXT) & ~name.endswith(XLSX_EXT))
-              .select("file_id", F.lit(None).cast("int").alias("row_no"),
-                      F.lit(None).cast("array<string>").alias("cells"), F.lit("unsupported_type").alias("error")))
-    return rows.unionByName(others)
+    record = F.col("row_no").isNotNull()
+    unreadable = F.col("error").isNull() & ~name.endswith(CSV_EXT) & ~name.endswith(XLSX_EXT)
+    return decoded.where(record | unreadable).select(
+        "file_id", "row_no", "cells", F.when(~record, F.lit("unsupported_type")).alias("error"))
 
 
 def _grid_rows(decoded: DataFrame, ext: str) -> DataFrame:

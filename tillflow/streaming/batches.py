@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -25,7 +26,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     writer.parquet(batch_path(root, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, schema: str | None = None,
+def read_batches(spark: SparkSession, root: str, schema: str | StructType | None = None,
                  before: int | None = None) -> DataFrame | None:
     """All micro-batch outputs under ``root`` (optionally only those before a batch).
 
@@ -33,7 +34,7 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None,
     """
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(schema + ", batch_id bigint")
+        reader = reader.schema(schema if isinstance(schema, StructType) else schema + ", batch_id bigint")
     try:
         df = reader.parquet(root)
     except Exception as err:
