@@ -1,0 +1,196 @@
+"""Each text operator against a brute-force version, a public library or held-out labels."""
+
+from __future__ import annotations
+
+import hashlib
+import math
+import os
+import re
+from collections import Counter, defaultdict
+
+import numpy as np
+import pytest
+import xxhash
+from pyspark.sql import functions as F
+
+from tillflow.llm import attention_quality, decontaminate, language, line_dedup, mixing, quality_rules, repeats, simhash, token_counts, toxicity
+from tillflow.llm.components import connected_components
+
+WORDS = re.compile(r"[^\x20\x09-\x0D]+")
+
+
+def texts_of(spark, folder, count=None):
+    rows = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source").orderBy("doc_id").collect()
+    return [(r[0], r[1] or "", r[2]) for r in rows][:count]
+
+
+def test_token_counts_equal_the_library(spark, folder):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    texts = [t for _, t, _ in texts_of(spark, folder, 300)]
+    texts += ["", " ", "a" * 3000, "<|endoftext|>", "x <|endoftext|><|endoftext|> y", "it's we'll  \n\n end ", "日本語 ñandú 🙂🙂 ½ ٣"]
+    merger = token_counts.PairMerger(open(path, encoding="utf-8").read())
+    assert merger.count(texts) == [len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
+def plain_fingerprint(text):
+    words = WORDS.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
+    if not words:
+        return 0
+    shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))]
+    hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_simhash_components_equal_brute_force(spark, folder):
+    rows = texts_of(spark, folder, 400)
+    prints = {i: plain_fingerprint(t) for i, t, _ in rows}
+    least = {i: i for i in prints}
+
+    def root(i):
+        while least[i] != i:
+            i = least[i]
+        return i
+
+    for a in prints:
+        for b in prints:
+            if a < b and (prints[a] ^ prints[b]).bit_count() <= 4:
+                x, y = sorted((root(a), root(b)))
+                least[y] = x
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    got = {r["doc_id"]: (r["bits"] % (1 << 64), r["component_id"]) for r in simhash.simhash_groups(docs).collect()}
+    assert got == {i: (prints[i], root(i)) for i in prints}
+
+
+def test_signatures_find_every_close_pair(spark):
+    rng = np.random.default_rng(3)
+    values = [int(v) for v in rng.integers(-(1 << 63), 1 << 63, 40)]
+    for _ in range(160):
+        flips = sum(1 << int(b) for b in rng.choice(64, rng.integers(1, 7), replace=False))
+        near = (values[rng.integers(40)] % (1 << 64)) ^ flips
+        values.append(near - (1 << 64) if near >> 63 else near)
+    pairs = simhash.close_pairs(spark.createDataFrame([(v,) for v in values], "bits long"))
+    groups = connected_components(pairs)
+    got = {r["node"]: r["component"] for r in groups.collect()}
+    for a in values:
+        for b in values:
+            if a != b and ((a ^ b) % (1 << 64)).bit_count() <= 4:
+                assert got[a] == got[b]
+
+
+def test_benchmark_words_equal_brute_force(spark):
+    base = [f"w{i}" for i in range(40)]
+    items = [("b1", " ".join(base[:20])), ("b2", "Short, item!"), ("b3", None), ("b1", " ".join(base[5:18])), ("b4", "...")]
+    texts = ["start " + " ".join(base[2:16]) + " middle short ITEM end", " ".join(base[:12]), "w1 " * 5, "xshort item", None, " ".join(base[:20] * 2)]
+    pattern = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    windows = defaultdict(set)
+    for item, text in items:
+        words = pattern.findall((text or "").lower())
+        for at in range(max(1, len(words) - 12) if words else 0):
+            windows[tuple(words[at:at + 13])].add(item)
+    expected = []
+    for text in texts:
+        words, hit, found = pattern.findall((text or "").lower()), set(), set()
+        for window, ids in windows.items():
+            for at in range(len(words) - len(window) + 1):
+                if tuple(words[at:at + len(window)]) == window:
+                    hit |= set(range(at, at + len(window)))
+                    found |= ids
+        expected.append((len(words), len(hit), ",".join(sorted(found)), len(hit) > 0 and 20 * len(hit) >= len(words)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id string, text string")
+    for block_bytes in (1 << 20, 30):
+        rows = decontaminate.judged(decontaminate.find_benchmark_text(docs, bench, block_bytes=block_bytes)).orderBy("doc_id").collect()
+        assert [(r["n_words"], r["n_hit"], r["items"], r["contaminated"]) for r in rows] == expected
+    first = rows[0]
+    assert texts[0][first["char_starts"][0]:first["char_ends"][0]] == " ".join(base[2:16])
+
+
+def test_removed_repeats_equal_brute_force(spark, folder):
+    rows = [(i, t) for i, t, _ in texts_of(spark, folder, 150)] + [(9001, "ab" * 200), (9002, "x" + "ab" * 90), (9003, "é" * 60), (9004, "é" * 30), (9005, "short")]
+    first = {}
+    for doc, text in rows:
+        data = text.encode()
+        for at in range(len(data) - 49):
+            first[data[at:at + 50]] = min(first.get(data[at:at + 50], doc), doc)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r for r in repeats.remove_repeats(docs).collect()}
+    for doc, text in rows:
+        data, gone = text.encode(), np.zeros(len(text.encode()), bool)
+        for at in range(len(data) - 49):
+            if first[data[at:at + 50]] < doc:
+                gone[at:at + 50] = True
+        kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
+        spans = int((np.diff(np.concatenate([[0], gone.astype(int)])) > 0).sum())
+        assert (got[doc]["n_removed"], got[doc]["n_spans"], got[doc]["kept_sha256"]) == (int(gone.sum()), spans, hashlib.sha256(kept).hexdigest())
+
+
+def test_maximal_repeats_name_all_occurrences():
+    texts = [b"__banana_split__", b"..banana_split..", b"xxbananaxx"]
+    owner, offset, common, before = repeats.suffix_array(texts, 6)
+    groups = {texts[owner[a]][offset[a]:offset[a] + size]: sorted(owner[a:b + 1].tolist()) for size, a, b in repeats.maximal_repeats(common, before, 6)}
+    assert groups == {b"banana_split": [0, 1], b"banana": [0, 1, 2]}
+
+
+def test_quality_counts_equal_brute_force(spark, folder):
+    for _, text, _ in texts_of(spark, folder, 300):
+        words = WORDS.findall(text)
+        windows = Counter(tuple(words[i:i + 8]) for i in range(len(words) - 7))
+        covered = {j for i in range(len(words) - 7) if windows[tuple(words[i:i + 8])] > 1 for j in range(i, i + 8)}
+        lines, seen = 0, set()
+        for line in text.split("\n"):
+            if WORDS.search(line):
+                lines += line in seen
+                seen.add(line)
+        assert quality_rules.text_counts(text)[:5] == (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), lines, len(covered))
+
+
+def test_cutoffs_hold_their_promise():
+    exact = sum(math.comb(400, i) * 0.03 ** i * 0.97 ** (400 - i) for i in range(5))
+    assert quality_rules.tail(4, 400, 0.03) == pytest.approx(exact)
+    good = {0: 5000, 10: 5, 50: 400}
+    cutoff = quality_rules.certified_cutoff(good, 0.01, 0.01)
+    assert cutoff == 51 and quality_rules.certified_cutoff({0: 50}, 0.01, 0.01) is None
+
+
+def test_boilerplate_goes_and_copies_stay(spark):
+    shared, rare = "All rights reserved by the made-up press.", "This line stands on only a few of the sites."
+    page = "\n".join(f"A copied page with line number {i} of its text." for i in range(5))
+    rows = [(i, f"Own text number {i} about something else entirely, of some length indeed.\n{shared}\n" + (rare if i < 9 else "Own end."), f"s{i}") for i in range(12)]
+    rows += [(100 + i, page, f"s{i}") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_shared_lines(docs).collect()}
+    assert got == {i: text.replace(shared + "\n", "") for i, text, _ in rows}
+
+
+def test_mix_meets_its_targets(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    rows = mixing.mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
+    sizes, taken, target = Counter(), Counter(), {}
+    for r in rows:
+        assert r["taken"] <= 2 * r["size"]
+        sizes[r["source"]] += r["size"]
+        taken[r["source"]] += r["taken"]
+        target[r["source"]] = r["target"]
+    names = sorted(sizes)
+    weight = {s: (3, 1, 2)[i % 3] for i, s in enumerate(names)}
+    goal, free = dict.fromkeys(names, 0.0), set(names)
+    while free:  # hand out what is left by weight until no source is above its limit
+        left = 1.5 * sum(sizes.values()) - sum(goal[s] for s in names if s not in free)
+        share = {s: left * weight[s] / sum(weight[x] for x in free) for s in free}
+        over = {s for s in free if share[s] > 2 * sizes[s]}
+        goal.update({s: 2 * sizes[s] for s in over} if over else share)
+        free = free - over if over else set()
+    for s in names:
+        assert target[s] == pytest.approx(goal[s]) and abs(taken[s] - goal[s]) <= 0.01 * goal[s] + 10
+    assert Counter((r["doc_id"], r["taken"]) for r in rows) == Counter((r[0], r[1]) for r in mixing.mix_sources(docs).select("doc_id", "taken").collect())
+
+
+def test_held_out_accuracy(spark, folder):
+    docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
+    found = language.document_languages_job(spark, folder).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")
+    assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
+    for job, label in ((attention_quality.quality_scores_job, "quality"), (toxicity.toxicity_scores_job, "toxic")):
+        judged = job(spark, folder).where("held_out").join(labels, "doc_id")
+        assert judged.agg(F.avg((F.col(label) == F.col("predicted")).cast("int"))).first()[0] > 0.9

@@ -48,9 +48,12 @@ def item_windows(items, window: int = WINDOW_WORDS) -> dict[bytes, list[str]]:
 
 
 def build_automaton(windows: dict[bytes, list[str]]):
-    """An automaton over the windows, each between spaces so that only whole words match."""
+    """An automaton over the windows, each between spaces so that only whole words match; None without windows."""
     import ahocorasick
 
+    if not windows:
+        return None
+
     automaton = ahocorasick.Automaton()
     for text, ids in windows.items():
         automaton.add_word(f" {text.decode('latin-1')} ", (len(text) + 2, ids))
@@ -62,7 +65,7 @@ def scan(automaton, text: str | None) -> tuple[int, list[int], list[int], set[st
     """Number of words, starts and ends (in words) of the hit runs, and the items found."""
     words = normal_words(text)
     line = b" " + b" ".join(words) + b" "
-    hits = list(automaton.iter(line.decode("latin-1")))
+    hits = list(automaton.iter(line.decode("latin-1"))) if automaton else []
     if not hits:
         return len(words), [], [], set()
     # Word i begins after the i-th space.

@@ -35,7 +35,10 @@ GOLDEN = 0.6180339887498949
 CELLS = 4096
 SEED = 11
 
-ALL = Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+def whole(value):
+    """An aggregate over all rows of a small table, such as one row per source."""
+    return value.over(Window.partitionBy(F.lit(0)))
 
 
 def word_sizes(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -63,8 +66,8 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, volume: float = VOLUME, re
     filled = F.coalesce(F.sum("cap").over(by_fill.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     open_weight = F.sum("weight").over(by_fill.rowsBetween(0, Window.unboundedFollowing))
     levels = (totals.withColumn("place", place).withColumn("weight", weight).withColumn("cap", F.col("source_size") * float(repeats))
-              .withColumn("level", (F.sum("source_size").over(ALL) * float(volume) - filled) / open_weight))
-    level = F.max(F.when(F.col("level") * F.col("weight") <= F.col("cap"), F.col("level"))).over(ALL)
+              .withColumn("level", (whole(F.sum("source_size")) * float(volume) - filled) / open_weight))
+    level = whole(F.max(F.when(F.col("level") * F.col("weight") <= F.col("cap"), F.col("level"))))
     return levels.select("source", "place", "source_size", F.coalesce(F.least(F.col("cap"), level * F.col("weight")), F.col("cap")).alias("target"))
 
 
@@ -78,8 +81,8 @@ def slot_schedule(targets: DataFrame, slots: int = SLOTS, repeats: int = REPEATS
     order = Window.orderBy("place")
     cells = 1024
     cell = lambda c: F.least(F.floor(c * cells), F.lit(cells - 1))
-    upto = F.when(F.col("place") == F.max("place").over(ALL), F.lit(1.0)).otherwise(F.sum("target").over(order) / F.sum("target").over(ALL))
-    shares = (targets.where("target > 0").withColumn("used", F.ceil(F.sum("target").over(ALL) / F.col("block_size"))).withColumn("upto", upto)
+    upto = F.when(F.col("place") == whole(F.max("place")), F.lit(1.0)).otherwise(F.sum("target").over(order) / whole(F.sum("target")))
+    shares = (targets.where("target > 0").withColumn("used", F.ceil(whole(F.sum("target")) / F.col("block_size"))).withColumn("upto", upto)
               .withColumn("start", F.coalesce(F.lag("upto").over(order), F.lit(0.0)))
               .withColumn("cell", F.explode(F.sequence(cell(F.col("start")), cell(F.col("upto"))))))
     turn = (F.col("id") + 1) * F.lit(GOLDEN)
@@ -105,7 +108,7 @@ def mix_sources(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
                 volume: float = VOLUME, repeats: int = REPEATS, slots: int = SLOTS, seed: int = SEED) -> DataFrame:
     """Per document its id, ``size``, ``source_size``, ``target`` and ``taken``, the words the mix takes from it."""
     sizes = keep_stage(word_sizes(docs, id_col=id_col, text_col=text_col, source_col=source_col).withColumnRenamed(id_col, "doc"))
-    block_size = F.greatest(F.lit(1), F.ceil(F.sum("target").over(ALL) / slots)).cast("long")
+    block_size = F.greatest(F.lit(1), F.ceil(whole(F.sum("target")) / slots)).cast("long")
     targets = keep_stage(source_targets(sizes, weights, volume, repeats).withColumn("block_size", block_size))
     sized = sizes.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
     block = lambda c: F.floor(c / F.col("block_size"))

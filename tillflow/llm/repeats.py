@@ -162,6 +162,8 @@ def marks_of_documents(batches):
                 marks.append(own)
                 rows.append(np.full(len(own), row))
             marks, rows = np.concatenate(marks), np.concatenate(rows)
+            if not len(marks):
+                continue
             ids = part.column(1).to_numpy(zero_copy_only=False)[rows]
             order = np.lexsort((ids, marks))
             marks, ids = marks[order], ids[order]

@@ -7,7 +7,9 @@ survive are its tokens. Counts of pre-tokens seen before are reused.
 
 Odd input: a NULL or empty text has no bytes and no tokens; added tokens of the
 vocabulary (such as an end-of-text mark) count as one token wherever their text
-stands, as the tokenizer's library does by default.
+stands, as the tokenizer's library does by default. Letters are those of the
+``regex`` package's Unicode version; a letter that Unicode added after the
+library's version may be cut differently.
 """
 
 from __future__ import annotations
