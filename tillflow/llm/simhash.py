@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.batches import keep_stage, map_texts, quoted, read_table
@@ -81,6 +81,21 @@ def variants(max_bits: int):
     return F.array(*out)
 
 
+def first_signature(differing, bit, max_bits: int):
+    """Whether ``bit`` names the first signature that two fingerprints share.
+
+    ``differing`` holds the bits in which they differ. Fingerprints can meet under
+    many signatures; counting only the first makes each pair appear once.
+    """
+    found = F.lit(False)
+    for start, width in reversed(segment_bounds(max_bits)):
+        mask = ((1 << width) - 1) << start
+        part = differing.bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask).cast("long"))
+        here = F.when(part == 0, bit == start).otherwise(part == F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int")))
+        found = F.when(F.bit_count(part) <= 1, here).otherwise(found)
+    return found
+
+
 def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints within ``max_bits`` bits.
 
@@ -88,15 +103,19 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     smallest one there are linked through it, not with each other, so a dense
     group gives about as many links as it has members.
     """
-    index = prints.select("bits").distinct().select("bits", F.explode(variants(max_bits)).alias("v")).select("bits", "v.bit", "v.rest")
-    shared = index.groupBy("bit", "rest").agg(F.min("bits").alias("pivot"), F.max("bits").alias("top")).where("pivot != top").drop("top")
-    near = lambda x, y: F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= max_bits
-    members = index.join(shared, ["bit", "rest"]).withColumn("by_pivot", near("bits", "pivot"))
-    left = members.select("bit", "rest", F.col("bits").alias("a"), F.col("by_pivot").alias("a_by"))
-    right = members.select("bit", "rest", F.col("bits").alias("b"), F.col("by_pivot").alias("b_by"), "pivot")
-    alike = ((left["bit"] == right["bit"]) & (left["rest"] == right["rest"]) & (F.col("a") < F.col("b")) & near("a", "b")
-             & (~(F.col("a_by") & F.col("b_by")) | (F.col("a") == F.col("pivot"))))
-    return left.join(right, alike).select("a", "b").distinct()
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    index = (prints.select("bits").distinct().repartition(tasks, "bits").select("bits", F.explode(variants(max_bits)).alias("v"))
+             .select("bits", "v.bit", "v.rest"))
+    together = Window.partitionBy("bit", "rest")
+    near = lambda x, y: F.bit_count(x.bitwiseXOR(y)) <= max_bits
+    members = (index.withColumn("pivot", F.min("bits").over(together)).withColumn("top", F.max("bits").over(together)).where("pivot != top")
+               .withColumn("by_pivot", near(F.col("bits"), F.col("pivot"))))
+    a, b = members.alias("a"), members.alias("b")
+    left, right = F.col("a.bits"), F.col("b.bits")
+    alike = ((F.col("a.bit") == F.col("b.bit")) & (F.col("a.rest") == F.col("b.rest")) & (left < right) & near(left, right)
+             & (~(F.col("a.by_pivot") & F.col("b.by_pivot")) | (left == F.col("a.pivot")))
+             & first_signature(left.bitwiseXOR(right), F.col("a.bit"), max_bits))
+    return a.join(b, alike).select(left.alias("a"), right.alias("b"))
 
 
 def simhash_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE_WORDS,
