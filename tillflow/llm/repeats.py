@@ -1,6 +1,6 @@
 """Remove text that repeats an earlier document, byte by byte, with suffix arrays.
 
-A string of 50 bytes is looked up by its smallest 20-byte substring (by hash),
+A string of 50 bytes is looked up by its smallest 16-byte substring (by hash),
 which is the same wherever the string stands. Neighbouring strings mostly share
 it and form one piece of text. Pieces whose substring stands in one document
 only are dropped; the others meet by substring, and each group of pieces gets an
@@ -29,12 +29,16 @@ from tillflow.llm.batches import quoted, read_table, text_slices
 from tillflow.session import ship_package
 
 LEAST_BYTES = 50
-MARK_BYTES = 20
+MARK_BYTES = 16
 
 #: Texts are hashed in parts of this length, so that positions fit beside the hash.
 PART_BYTES = 1 << 22
 PLACE = np.uint64((1 << 23) - 1)
 
+#: Bits of a mark, and those of an id that are put above it.
+MARK_BITS = 41
+KNOWN = (1 << 20) - 1
+
 #: Pieces that one suffix array holds before it is scanned, unless one group is larger.
 BLOCK_PIECES = 20_000
 
@@ -151,8 +155,8 @@ def later_occurrences(texts: list[bytes], ids: np.ndarray, least: int = LEAST_BY
 def marks_of_documents(batches):
     """The marks of each document; of a mark that many documents of a slice share, one row is left to be compared.
 
-    The others are known to repeat and get a ``salt`` of their own, which
-    spreads them; so a passage that is everywhere does not fill one task.
+    The others are known to repeat. They carry a part of the id above the mark,
+    which spreads them, so a passage that is everywhere does not fill one task.
     """
     for batch in batches:
         for part in text_slices(batch, 0):
@@ -168,9 +172,10 @@ def marks_of_documents(batches):
             order = np.lexsort((ids, marks))
             marks, ids = marks[order], ids[order]
             same = np.concatenate([[False], marks[1:] == marks[:-1]])
-            shared = same | np.append(same[1:], False)
-            yield pa.RecordBatch.from_arrays([pa.array(marks), pa.array(ids), pa.array(np.where(same, ids + 1, 0)), pa.array(shared)],
-                                             names=["mark", "id", "salt", "shared"])
+            known = same | np.append(same[1:], False)
+            spread = marks[known] | ((ids[known] & KNOWN) + 1 << MARK_BITS)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([marks[~same], spread])), pa.array(np.concatenate([ids[~same], ids[known]]))],
+                                             names=["mark", "id"])
 
 
 def shared_pieces(batches):
@@ -255,16 +260,17 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     """Per document its id, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256``, ``span_starts`` and ``span_ends`` (in bytes)."""
     ship_package(docs.sparkSession)
     ids = F.coalesce(quoted(id_col).cast("long"), F.lit(LAST))
-    rows = docs.select(quoted(text_col).alias("text"), ids.alias("id"), quoted(id_col).cast("long").alias("doc"))
-    marks = rows.select("text", "id").mapInArrow(marks_of_documents, "mark long, id long, salt long, shared boolean")
-    near = Window.partitionBy("mark", "salt").orderBy("id")
-    repeated = marks.withColumn("shared", F.col("shared") | F.lag("id").over(near).isNotNull() | F.lead("id").over(near).isNotNull()).where("shared")
-    wanted = repeated.groupBy("id").agg(F.collect_set("mark").alias("marks"))
-    row = F.xxhash64("text").alias("row")
-    pieces = rows.join(wanted, "id").select("text", "id", row, "marks").mapInArrow(shared_pieces, "mark long, piece binary, id long, row long, start int")
+    # The row tells texts apart that share an id. Both joins below read the same shuffle of the texts.
+    rows = docs.select(quoted(text_col).alias("text"), ids.alias("id"), F.pmod(F.xxhash64(quoted(text_col)), F.lit(1 << 15)).alias("row"))
+    marks = rows.select("text", "id").mapInArrow(marks_of_documents, "mark long, id long")
+    near = Window.partitionBy("mark").orderBy("id")
+    known = F.shiftright("mark", MARK_BITS) > 0
+    repeated = marks.withColumn("shared", known | F.lag("id").over(near).isNotNull() | F.lead("id").over(near).isNotNull()).where("shared")
+    wanted = repeated.groupBy("id").agg(F.collect_set(F.col("mark").bitwiseAND(F.lit((1 << MARK_BITS) - 1))).alias("marks"))
+    pieces = rows.join(wanted, "id").select("text", "id", "row", "marks").mapInArrow(shared_pieces, "mark long, piece binary, id long, row long, start int")
     spans = pieces.repartition("mark").sortWithinPartitions("mark", "piece", "id").mapInArrow(repeated_spans, "id long, row long, start int, end int")
     removed = spans.groupBy("id").agg(F.collect_list(F.struct("row", "start", "end")).alias("spans"))
-    return (rows.join(removed, "id", "left").select("text", row, "spans", "doc")
+    return (rows.join(removed, "id", "left").select("text", "row", "spans", F.when(F.col("id") != LAST, F.col("id")).alias("doc"))
             .mapInArrow(remaining_text, "doc long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, span_starts array<int>, span_ends array<int>")
             .withColumnRenamed("doc", id_col))
 
