@@ -2,8 +2,9 @@
 
 A string of 50 bytes is looked up by its smallest 16-byte substring (by hash),
 which is the same wherever the string stands. Neighbouring strings mostly share
-it and form one piece of text. Pieces whose substring stands in one document
-only are dropped; the others meet by substring, and each group of pieces gets an
+it and form one piece of text. Hashes of the pieces meet by substring: a piece
+that an earlier document also holds is removed whole, and only different pieces
+around the same substring send their text on. Each group of these gets an
 enhanced suffix array: its suffixes in order, with the length that neighbours
 have in common. One scan with a stack walks the tree of common prefixes and
 yields every repeat of 50 bytes or more that is maximal, which means that its
@@ -35,14 +36,14 @@ MARK_BYTES = 16
 PART_BYTES = 1 << 22
 PLACE = np.uint64((1 << 23) - 1)
 
-#: Bits of a mark, and those of an id that are put above it.
-MARK_BITS = 41
-KNOWN = (1 << 20) - 1
+#: Rows that need no comparison are spread over this many groups by id.
+SPREAD = (1 << 20) - 1
 
 #: Pieces that one suffix array holds before it is scanned, unless one group is larger.
 BLOCK_PIECES = 20_000
 
 FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
 BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 LAST = (1 << 63) - 1
 
@@ -62,8 +63,15 @@ def rolling(values: np.ndarray, width: int, join) -> np.ndarray:
     return out
 
 
-def cut_pieces(data: np.ndarray, least: int = LEAST_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Mark, start and end of each piece of a text; every string of ``least`` bytes lies in one piece."""
+def powers(base: int, count: int) -> np.ndarray:
+    """``base`` to the power of 0, 1, 2 and so on, modulo 2 to the power of 64."""
+    factors = np.full(count, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
+
+
+def cut_pieces(data: np.ndarray, least: int = LEAST_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Mark, hash, start and end of each piece of a text; every string of ``least`` bytes lies in one piece."""
     found = []
     hashed = lambda a, b, reach: a * np.uint64(pow(FACTOR, reach, 1 << 64)) + b
     for base in range(0, max(0, len(data) - least + 1), PART_BYTES):
@@ -73,10 +81,13 @@ def cut_pieces(data: np.ndarray, least: int = LEAST_BYTES) -> tuple[np.ndarray,
         placed = (grams & ~PLACE) | np.arange(len(grams), dtype=np.uint64)
         least_mark = rolling(placed, least - MARK_BYTES + 1, lambda a, b, _: np.minimum(a[:len(b)], b))
         first = np.flatnonzero(np.concatenate([[True], least_mark[1:] != least_mark[:-1]]))
-        last = np.append(first[1:], len(least_mark)) - 1
-        found.append(((least_mark[first] >> np.uint64(23)).astype(np.int64), first + base, last + base + least))
+        end = np.append(first[1:], len(least_mark)) - 1 + least
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(part * powers(FACTOR, len(part)))])
+        hashes = (sums[end] - sums[first]) * powers(INVERSE, len(part))[first]
+        hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        found.append(((least_mark[first] >> np.uint64(23)).astype(np.int64), (hashes >> np.uint64(1)).astype(np.int64), first + base, end + base))
     if not found:
-        return (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.int64),) * 4
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
@@ -152,56 +163,58 @@ def later_occurrences(texts: list[bytes], ids: np.ndarray, least: int = LEAST_BY
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
-def marks_of_documents(batches):
-    """The marks of each document; of a mark that many documents of a slice share, one row is left to be compared.
+def hashes_of_pieces(batches):
+    """Mark and hash of each document's pieces.
 
-    The others are known to repeat. They carry a part of the id above the mark,
-    which spreads them, so a passage that is everywhere does not fill one task.
+    Of the equal pieces in a slice, the first document's is left to be compared.
+    The others are known to repeat it; their mark is a negative number made from
+    the id, so a passage that is everywhere does not fill one task.
     """
     for batch in batches:
         for part in text_slices(batch, 0):
-            marks, rows = [], []
-            for row, text in enumerate(part.column(0).to_pylist()):
-                own = np.unique(cut_pieces(np.frombuffer((text or "").encode(), np.uint8))[0])
-                marks.append(own)
-                rows.append(np.full(len(own), row))
-            marks, rows = np.concatenate(marks), np.concatenate(rows)
+            cut = [cut_pieces(np.frombuffer((text or "").encode(), np.uint8))[:2] for text in part.column(0).to_pylist()]
+            marks, pieces = (np.concatenate(column) for column in zip(*cut))
             if not len(marks):
                 continue
-            ids = part.column(1).to_numpy(zero_copy_only=False)[rows]
-            order = np.lexsort((ids, marks))
-            marks, ids = marks[order], ids[order]
-            same = np.concatenate([[False], marks[1:] == marks[:-1]])
-            known = same | np.append(same[1:], False)
-            spread = marks[known] | ((ids[known] & KNOWN) + 1 << MARK_BITS)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([marks[~same], spread])), pa.array(np.concatenate([ids[~same], ids[known]]))],
-                                             names=["mark", "id"])
-
-
-def shared_pieces(batches):
-    """The pieces of each text whose marks occur in several documents."""
+            ids = np.repeat(part.column(1).to_numpy(zero_copy_only=False), [len(c[0]) for c in cut])
+            order = np.lexsort((ids, pieces, marks))
+            marks, pieces, ids = marks[order], pieces[order], ids[order]
+            fresh = np.concatenate([[True], (marks[1:] != marks[:-1]) | (pieces[1:] != pieces[:-1])])
+            later = ids > ids[np.maximum.accumulate(np.where(fresh, np.arange(len(ids)), 0))]
+            made = [np.concatenate([column[fresh], known[later]]) for column, known in ((marks, -1 - (ids & SPREAD)), (pieces, pieces), (ids, ids))]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in made], names=["mark", "piece", "id"])
+
+
+def pieces_to_compare(batches):
+    """Runs of text known to repeat an earlier document, and the pieces that must be compared as text.
+
+    The hashes of the former come as they are, those of the latter inverted. A
+    run has no text and a negative mark.
+    """
     for batch in batches:
         for part in text_slices(batch, 0):
-            made = {name: [] for name in ("mark", "piece", "id", "row", "start")}
-            for text, doc, row, wanted in zip(*(c.to_pylist() for c in part.columns)):
-                data = text.encode()
-                marks, starts, ends = cut_pieces(np.frombuffer(data, np.uint8))
-                kept = np.isin(marks, np.array(wanted, np.int64))
-                made["mark"].extend(marks[kept].tolist())
-                made["piece"].extend(data[a:b] for a, b in zip(starts[kept].tolist(), ends[kept].tolist()))
-                made["start"].extend(starts[kept].tolist())
-                made["id"].extend([doc] * int(kept.sum()))
-                made["row"].extend([row] * int(kept.sum()))
-            yield pa.RecordBatch.from_arrays([pa.array(made["mark"], pa.int64()), pa.array(made["piece"], pa.binary()), pa.array(made["id"], pa.int64()),
-                                              pa.array(made["row"], pa.int64()), pa.array(made["start"], pa.int32())], names=list(made))
+            made = {name: [] for name in ("mark", "piece", "id", "row", "start", "end")}
+            for text, doc, row, hashes in zip(*(part.column(i).to_pylist() for i in range(3)), part.column(3)):
+                data, hashes = (text or "").encode(), hashes.values.to_numpy()
+                marks, pieces, starts, ends = cut_pieces(np.frombuffer(data, np.uint8))
+                known = np.isin(pieces, hashes)
+                compared = np.flatnonzero(np.isin(~pieces, hashes))
+                first, last = starts[known], ends[known]
+                breaks = first[1:] > last[:-1]
+                runs = list(zip(first[np.append(True, breaks)].tolist(), last[np.append(breaks, True)].tolist())) if len(first) else []
+                spans = runs + list(zip(starts[compared].tolist(), ends[compared].tolist()))
+                made["mark"].extend([-1 - (doc & SPREAD)] * len(runs) + marks[compared].tolist())
+                made["piece"].extend([b""] * len(runs) + [data[a:b] for a, b in spans[len(runs):]])
+                made["id"].extend([doc] * len(spans))
+                made["row"].extend([row] * len(spans))
+                made["start"].extend(a for a, _ in spans)
+                made["end"].extend(b for _, b in spans)
+            kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(made.values(), kinds)], names=list(made))
 
 
 def repeated_spans(batches):
-    """Removed spans, from pieces sorted by mark, text and id.
-
-    A piece that equals an earlier document's is removed whole at once; only
-    different pieces go into the suffix array.
-    """
+    """Removed spans, from pieces sorted by mark; runs known to repeat pass through."""
     held, last = [], None
 
     def scan():
@@ -219,15 +232,13 @@ def repeated_spans(batches):
     for batch in batches:
         spans = []
         for piece in zip(*(c.to_pylist() for c in batch.columns)):
-            if last and last[:2] == piece[:2]:
-                if piece[2] > last[2]:
-                    spans.append((piece[2], piece[3], piece[4], piece[4] + len(piece[1])))
-                    continue
-            elif last and last[0] != piece[0] and len(held) >= BLOCK_PIECES:
+            if piece[0] < 0:
+                spans.append(piece[2:])
+                continue
+            if piece[0] != last and len(held) >= BLOCK_PIECES:
                 spans.extend(scan())
                 held.clear()
-            if not last or last[:2] != piece[:2]:
-                last = piece
+            last = piece[0]
             held.append(piece)
         yield packed(spans)
     yield packed(scan())
@@ -261,14 +272,19 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     ship_package(docs.sparkSession)
     ids = F.coalesce(quoted(id_col).cast("long"), F.lit(LAST))
     # The row tells texts apart that share an id. Both joins below read the same shuffle of the texts.
-    rows = docs.select(quoted(text_col).alias("text"), ids.alias("id"), F.pmod(F.xxhash64(quoted(text_col)), F.lit(1 << 15)).alias("row"))
-    marks = rows.select("text", "id").mapInArrow(marks_of_documents, "mark long, id long")
-    near = Window.partitionBy("mark").orderBy("id")
-    known = F.shiftright("mark", MARK_BITS) > 0
-    repeated = marks.withColumn("shared", known | F.lag("id").over(near).isNotNull() | F.lead("id").over(near).isNotNull()).where("shared")
-    wanted = repeated.groupBy("id").agg(F.collect_set(F.col("mark").bitwiseAND(F.lit((1 << MARK_BITS) - 1))).alias("marks"))
-    pieces = rows.join(wanted, "id").select("text", "id", "row", "marks").mapInArrow(shared_pieces, "mark long, piece binary, id long, row long, start int")
-    spans = pieces.repartition("mark").sortWithinPartitions("mark", "piece", "id").mapInArrow(repeated_spans, "id long, row long, start int, end int")
+    rows = docs.select(quoted(text_col).alias("text"), ids.alias("id"), F.xxhash64(quoted(text_col)).alias("row"))
+    hashes = rows.select("text", "id").mapInArrow(hashes_of_pieces, "mark long, piece long, id long")
+    # One sort serves both windows.
+    around = Window.partitionBy("mark").orderBy("piece", "id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    repeats = (F.col("mark") < 0) | (F.col("id") > F.min("id").over(Window.partitionBy("mark", "piece").orderBy("id")))
+    differs = (F.col("least_piece") != F.col("most_piece")) & (F.col("least_id") != F.col("most_id"))
+    found = (hashes.select("*", *[f("piece").over(around).alias(f"{n}_piece") for n, f in (("least", F.min), ("most", F.max))],
+                           *[f("id").over(around).alias(f"{n}_id") for n, f in (("least", F.min), ("most", F.max))])
+             .select("id", F.when(repeats, F.col("piece")).when(differs, F.bitwise_not("piece")).alias("piece")).where("piece is not null"))
+    wanted = found.groupBy("id").agg(F.collect_list("piece").alias("pieces"))
+    pieces = (rows.join(wanted, "id").select("text", "id", "row", "pieces")
+              .mapInArrow(pieces_to_compare, "mark long, piece binary, id long, row long, start int, end int"))
+    spans = pieces.repartition("mark").sortWithinPartitions("mark").mapInArrow(repeated_spans, "id long, row long, start int, end int")
     removed = spans.groupBy("id").agg(F.collect_list(F.struct("row", "start", "end")).alias("spans"))
     return (rows.join(removed, "id", "left").select("text", "row", "spans", F.when(F.col("id") != LAST, F.col("id")).alias("doc"))
             .mapInArrow(remaining_text, "doc long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, span_starts array<int>, span_ends array<int>")
