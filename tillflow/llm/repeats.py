@@ -85,7 +85,8 @@ def cut_pieces(data: np.ndarray, least: int = LEAST_BYTES) -> tuple[np.ndarray,
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(part * powers(FACTOR, len(part)))])
         hashes = (sums[end] - sums[first]) * powers(INVERSE, len(part))[first]
         hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-        found.append(((least_mark[first] >> np.uint64(23)).astype(np.int64), (hashes >> np.uint64(1)).astype(np.int64), first + base, end + base))
+        # The mark keeps its place in the number: low bytes of zero compress well in a shuffle.
+        found.append((((least_mark[first] & ~PLACE) >> np.uint64(1)).astype(np.int64), (hashes >> np.uint64(1)).astype(np.int64), first + base, end + base))
     if not found:
         return (np.zeros(0, np.int64),) * 4
     return tuple(np.concatenate(column) for column in zip(*found))
@@ -189,7 +190,7 @@ def pieces_to_compare(batches):
     """Runs of text known to repeat an earlier document, and the pieces that must be compared as text.
 
     The hashes of the former come as they are, those of the latter inverted. A
-    run has no text and a negative mark.
+    run has an end, but no text and a negative mark.
     """
     for batch in batches:
         for part in text_slices(batch, 0):
@@ -208,8 +209,8 @@ def pieces_to_compare(batches):
                 made["id"].extend([doc] * len(spans))
                 made["row"].extend([row] * len(spans))
                 made["start"].extend(a for a, _ in spans)
-                made["end"].extend(b for _, b in spans)
-            kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.int32())
+                made["end"].extend([b for _, b in runs] + [0] * len(compared))
+            kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
             yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(made.values(), kinds)], names=list(made))
 
 
@@ -226,7 +227,7 @@ def repeated_spans(batches):
 
     def packed(spans):
         columns = list(zip(*spans)) or [[]] * 4
-        return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int32()),
+        return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.int32()),
                                            pa.array(columns[3], pa.int32())], names=["id", "row", "start", "end"])
 
     for batch in batches:
@@ -272,7 +273,7 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     ship_package(docs.sparkSession)
     ids = F.coalesce(quoted(id_col).cast("long"), F.lit(LAST))
     # The row tells texts apart that share an id. Both joins below read the same shuffle of the texts.
-    rows = docs.select(quoted(text_col).alias("text"), ids.alias("id"), F.xxhash64(quoted(text_col)).alias("row"))
+    rows = docs.select(quoted(text_col).alias("text"), ids.alias("id"), F.hash(quoted(text_col)).alias("row"))
     hashes = rows.select("text", "id").mapInArrow(hashes_of_pieces, "mark long, piece long, id long")
     # One sort serves both windows.
     around = Window.partitionBy("mark").orderBy("piece", "id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -283,8 +284,8 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
              .select("id", F.when(repeats, F.col("piece")).when(differs, F.bitwise_not("piece")).alias("piece")).where("piece is not null"))
     wanted = found.groupBy("id").agg(F.collect_list("piece").alias("pieces"))
     pieces = (rows.join(wanted, "id").select("text", "id", "row", "pieces")
-              .mapInArrow(pieces_to_compare, "mark long, piece binary, id long, row long, start int, end int"))
-    spans = pieces.repartition("mark").sortWithinPartitions("mark").mapInArrow(repeated_spans, "id long, row long, start int, end int")
+              .mapInArrow(pieces_to_compare, "mark long, piece binary, id long, row int, start int, end int"))
+    spans = pieces.repartition("mark").sortWithinPartitions("mark").mapInArrow(repeated_spans, "id long, row int, start int, end int")
     removed = spans.groupBy("id").agg(F.collect_list(F.struct("row", "start", "end")).alias("spans"))
     return (rows.join(removed, "id", "left").select("text", "row", "spans", F.when(F.col("id") != LAST, F.col("id")).alias("doc"))
             .mapInArrow(remaining_text, "doc long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, span_starts array<int>, span_ends array<int>")
