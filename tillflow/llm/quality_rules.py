@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.batches import map_texts, quoted, read_table
+from tillflow.llm.batches import keep_stage, map_texts, quoted, read_table
 
 SYMBOLS = b"#*$%&|<>"
 PASSAGE_WORDS = 8
@@ -162,7 +162,7 @@ def apply_cutoffs(measured: DataFrame, cutoffs: dict[tuple[int, str], int]) -> D
 def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of every document, the base verdict, the learned rules it breaks, and whether it is kept."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    labelled = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    cutoffs = fit_cutoffs(measure_texts(labelled), labels)
-    return apply_cutoffs(measure_texts(docs), cutoffs).select(
+    # Labels meet the counts, not the texts, which therefore are not shuffled.
+    measured = keep_stage(measure_texts(docs))
+    return apply_cutoffs(measured, fit_cutoffs(measured, labels)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rules")
