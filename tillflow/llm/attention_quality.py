@@ -122,7 +122,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", t
                 per_label: int = SAMPLE_PER_LABEL) -> AttentionScorer:
     """Fit on at most ``per_label`` labelled documents of each label; their passages are encoded by Spark."""
     wanted = bounded_sample(labels.where(F.col(label_col).isNotNull()), label_col, id_col, per_label).select(id_col, F.col(label_col).alias("label"))
-    chosen = docs.select(quoted(id_col), quoted(text_col)).join(wanted, id_col)
+    # The sample is bounded, so it can go to the texts instead of shuffling them.
+    chosen = docs.select(quoted(id_col), quoted(text_col)).join(F.broadcast(wanted), id_col)
 
     def prepare():
         return lambda texts: ([encode(t).ravel() for t in texts],)
