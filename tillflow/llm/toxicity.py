@@ -125,7 +125,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
                  per_label: int = SAMPLE_PER_LABEL) -> CompressionDistance:
     """Fit on at most ``per_label`` labelled documents of each label."""
     wanted = bounded_sample(labels.where(F.col(label_col).isNotNull()), label_col, id_col, per_label).select(id_col, F.col(label_col).alias("label"))
-    rows = docs.select(quoted(id_col).alias(id_col), quoted(text_col).alias("text")).join(wanted, id_col).toPandas().sort_values(id_col)
+    # The sample is bounded, so it can go to the texts instead of shuffling them.
+    rows = docs.select(quoted(id_col).alias(id_col), quoted(text_col).alias("text")).join(F.broadcast(wanted), id_col).toPandas().sort_values(id_col)
     return CompressionDistance(rows["text"].tolist(), rows["label"].astype(int).tolist())
 
 
