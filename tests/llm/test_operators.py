@@ -187,6 +187,20 @@ def test_mix_meets_its_targets(spark, folder):
     assert Counter((r["doc_id"], r["taken"]) for r in rows) == Counter((r[0], r[1]) for r in mixing.mix_sources(docs).select("doc_id", "taken").collect())
 
 
+def test_small_source_meets_its_target_beside_a_large_one(spark):
+    docs = (spark.range(40).selectExpr("id as doc_id", "repeat('w ', 1000000) as text", "'large' as source")
+            .union(spark.createDataFrame([(100 + i, "w " * 50, "small") for i in range(10)] + [(200, "w " * 8, "tiny")], "doc_id long, text string, source string")))
+    taken = mixing.mix_sources(docs, weights=(1.0, 1.0, 1.0)).groupBy("source_size").agg(F.sum("taken")).collect()
+    assert {r[0]: r[1] for r in taken} == {40_000_000: 59_999_746, 500: 1000, 8: 16}
+
+
+def test_every_stretch_of_the_mix_has_the_target_shares(spark):
+    docs = spark.createDataFrame([(i, "w " * 1000, "abc"[i % 3]) for i in range(900)], "doc_id long, text string, source string")
+    pieces = mixing.mix_pieces(docs, volume=0.9).where("slot is not null")
+    for r in pieces.groupBy(F.floor(F.col("slot") / 600).alias("part")).pivot("place", [0, 1, 2]).sum("words").where("part < 10").collect():
+        assert [r[1] / 38_400, r[2] / 12_800, r[3] / 25_600] == pytest.approx([1, 1, 1], abs=0.04)
+
+
 def test_held_out_accuracy(spark, folder):
     docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
     found = language.document_languages_job(spark, folder).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")

@@ -1,14 +1,14 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-The mix is a schedule of slots. Slot i stands at the fraction of i times the
-golden ratio, and the cumulated target shares of the sources say which source
-that point belongs to; because such points spread evenly, every stretch of the
-schedule has nearly the target shares. The slots of a source are numbered, and
-slot r takes the r-th of the source's blocks: equal stretches of its shuffled
-documents, laid end to end. After the last block the first follows again.
+The mix is a schedule of slots of equal length. Slot i stands at the fraction of
+i times the golden ratio, and the cumulated target shares of the sources say
+which source that point belongs to; because such points spread evenly, every
+stretch of the schedule has nearly the target shares. The shuffled documents of
+a source are laid end to end, over and over, and its r-th slot takes the r-th
+block of words from them. The last block ends where the target is reached, so
+every source meets its target to the word.
 
-The number of slots is fixed, so blocks grow with the corpus and the schedule
-does not.
+A block has the same number of words in every corpus; the number of slots grows.
 
 Odd input: a NULL or empty text has size 0 and nothing is taken from it; NULL is
 a source of its own and comes last; rows of an id that repeats are allotted one
@@ -26,10 +26,15 @@ WEIGHTS = (3.0, 1.0, 2.0)
 VOLUME = 1.5
 REPEATS = 2
 
-SLOTS = 1 << 19
+#: Words that one slot takes.
+BLOCK_WORDS = 128
 
-#: The fraction of the golden ratio.
-GOLDEN = 0.6180339887498949
+#: The fraction of the golden ratio in units of 2 to the power -42, so that points of up to 2 to the power 40 slots are exact.
+GOLDEN = 2718142227965
+UNIT = 1 << 42
+
+#: Slots that are numbered together.
+RANGE_SLOTS = 1 << 13
 
 #: Cells a source's documents are dealt into, so that no task sorts a whole source.
 CELLS = 4096
@@ -71,26 +76,43 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, volume: float = VOLUME, re
     return levels.select("source", "place", "source_size", F.coalesce(F.least(F.col("cap"), level * F.col("weight")), F.col("cap")).alias("target"))
 
 
-def slot_schedule(targets: DataFrame, slots: int = SLOTS, repeats: int = REPEATS) -> DataFrame:
-    """How often each block is taken: ``place``, ``block`` and ``times``.
+def golden_point(slot):
+    """The fraction of ``slot + 1`` times the golden ratio, in whole numbers until the last step."""
+    half = 1 << 20
+    turn = slot + 1
+    return F.pmod(F.floor(turn / half) * (GOLDEN * half % UNIT) + turn % half * GOLDEN, F.lit(UNIT)) / UNIT
+
+
+def slot_schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Which block each slot takes: ``place``, ``block`` and ``slot``, in the order of the mix.
 
-    Points and the intervals of the sources meet in cells of the unit interval,
-    an equality join of at most ``slots`` points. A source whose blocks were all
-    taken ``repeats`` times takes no more.
+    Points and the intervals of the sources meet in cells of the unit interval.
+    Slots of a source are numbered within ranges of the schedule, and the counts
+    of the ranges before are added. A source gets exactly the blocks its target
+    needs: slots beyond them stay empty, and missing ones follow at the end.
     """
+    due = targets.select("place", F.ceil(F.col("goal") / block_words).alias("due")).where("due > 0")
+    slots = due.agg(F.sum("due")).first()[0] or 0
     order = Window.orderBy("place")
     cells = 1024
     cell = lambda c: F.least(F.floor(c * cells), F.lit(cells - 1))
-    upto = F.when(F.col("place") == whole(F.max("place")), F.lit(1.0)).otherwise(F.sum("target").over(order) / whole(F.sum("target")))
-    shares = (targets.where("target > 0").withColumn("used", F.ceil(whole(F.sum("target")) / F.col("block_size"))).withColumn("upto", upto)
+    shares = (due.withColumn("upto", F.sum("due").over(order) / F.lit(max(slots, 1)))
               .withColumn("start", F.coalesce(F.lag("upto").over(order), F.lit(0.0)))
               .withColumn("cell", F.explode(F.sequence(cell(F.col("start")), cell(F.col("upto"))))))
-    turn = (F.col("id") + 1) * F.lit(GOLDEN)
-    points = targets.sparkSession.range(slots).select("id", (turn - F.floor(turn)).alias("point")).withColumn("cell", cell(F.col("point")))
-    placed = points.join(shares, "cell").where("point >= start and point < upto and id < used")
-    blocks = F.ceil(F.col("source_size") / F.col("block_size"))
-    return (placed.withColumn("rank", F.row_number().over(Window.partitionBy("place").orderBy("id")) - 1).where(F.col("rank") < blocks * repeats)
-            .groupBy("place", (F.col("rank") % blocks).alias("block")).agg(F.count("*").alias("times")))
+    points = targets.sparkSession.range(slots).select(F.col("id").alias("slot"), golden_point(F.col("id")).alias("point"))
+    placed = (points.withColumn("cell", cell(F.col("point"))).join(F.broadcast(shares), "cell").where("point >= start and point < upto")
+              .select("place", "due", "slot", F.floor(F.col("slot") / RANGE_SLOTS).alias("range")))
+    counts = placed.groupBy("place", "range").agg(F.count("*").alias("held"))
+    before = Window.partitionBy("place").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("place", "range", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("offset"))
+    inner = Window.partitionBy("place", "range").orderBy("slot")
+    numbered = (placed.withColumn("number", F.row_number().over(inner)).join(offsets, ["place", "range"])
+                .withColumn("block", F.col("offset") + F.col("number") - 1).where("block < due"))
+    held = counts.groupBy("place").agg(F.sum("held").alias("held"))
+    missing = (due.join(held, "place", "left").withColumn("held", F.coalesce("held", F.lit(0))).where("held < due")
+               .select("place", F.explode(F.sequence("held", F.col("due") - 1)).alias("block")))
+    late = missing.withColumn("slot", F.row_number().over(Window.orderBy("block", "place")) + F.lit(slots - 1))
+    return numbered.select("place", "block", "slot").union(late)
 
 
 def shuffled_stretches(sized: DataFrame, seed: int = SEED) -> DataFrame:
@@ -104,21 +126,40 @@ def shuffled_stretches(sized: DataFrame, seed: int = SEED) -> DataFrame:
             .withColumn("start", F.col("offset") + F.sum("size").over(inner.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")))
 
 
-def mix_sources(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights=WEIGHTS,
-                volume: float = VOLUME, repeats: int = REPEATS, slots: int = SLOTS, seed: int = SEED) -> DataFrame:
-    """Per document its id, ``size``, ``source_size``, ``target`` and ``taken``, the words the mix takes from it."""
+def mix_pieces(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights=WEIGHTS,
+               volume: float = VOLUME, repeats: int = REPEATS, block_words: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
+    """One row per slot and document: ``slot``, ``first_word`` and ``words``, the stretch of the document taken there.
+
+    ``doc`` is the document's id; ``place``, ``cell`` and ``number`` together name its row.
+    A document that the mix does not use has one row without a slot.
+    """
     sizes = keep_stage(word_sizes(docs, id_col=id_col, text_col=text_col, source_col=source_col).withColumnRenamed(id_col, "doc"))
-    block_size = F.greatest(F.lit(1), F.ceil(whole(F.sum("target")) / slots)).cast("long")
-    targets = keep_stage(source_targets(sizes, weights, volume, repeats).withColumn("block_size", block_size))
-    sized = sizes.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
-    block = lambda c: F.floor(c / F.col("block_size"))
-    covered = F.when(F.col("size") > 0, F.sequence(block(F.col("start")), block(F.col("start") + F.col("size") - 1)))
-    pieces = shuffled_stretches(sized, seed).withColumn("block", F.explode_outer(covered))
-    overlap = (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * F.col("block_size"))
-               - F.greatest(F.col("start"), F.col("block") * F.col("block_size")))
-    taken = pieces.join(slot_schedule(targets, slots, repeats), ["place", "block"], "left").withColumn("words", overlap * F.coalesce("times", F.lit(0)))
-    return (taken.groupBy("place", "cell", "number", "doc", "size", "source_size", "target").agg(F.coalesce(F.sum("words"), F.lit(0)).alias("taken"))
-            .select(F.col("doc").alias(id_col), "size", "source_size", "target", "taken"))
+    targets = keep_stage(source_targets(sizes, weights, volume, repeats).withColumn("goal", F.round("target").cast("long")))
+    sized = sizes.join(F.broadcast(targets.withColumnRenamed("source", "name")), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
+    # A source's documents follow each other again and again until its goal is reached.
+    rounds = F.when((F.col("size") > 0) & (F.col("start") < F.col("goal")),
+                    F.sequence(F.lit(0).cast("long"), F.floor((F.col("goal") - F.col("start") - 1) / F.col("source_size"))))
+    used = (shuffled_stretches(sized, seed).withColumn("round", F.explode_outer(rounds))
+            .withColumn("begin", F.col("round") * F.col("source_size") + F.col("start"))
+            .withColumn("end", F.least(F.col("begin") + F.col("size"), F.col("goal"))))
+    block = lambda c: F.floor(c / block_words)
+    covered = F.when(F.col("round").isNotNull(), F.sequence(block(F.col("begin")), block(F.col("end") - 1)))
+    first = F.greatest(F.col("begin"), F.col("block") * block_words)
+    pieces = (used.withColumn("block", F.explode_outer(covered)).withColumn("first_word", first - F.col("begin"))
+              .withColumn("words", F.when(F.col("block").isNotNull(), F.least(F.col("end"), (F.col("block") + 1) * block_words) - first))
+              .withColumn("block", F.coalesce("block", -1 - F.col("cell"))))  # unused documents match no slot, and do not meet in one task
+    return (pieces.join(slot_schedule(targets, block_words), ["place", "block"], "left")
+            .select("doc", "place", "cell", "number", "size", "source_size", "target", "slot",
+                    F.when(F.col("slot").isNotNull(), F.col("first_word")).alias("first_word"), F.when(F.col("slot").isNotNull(), F.col("words")).alias("words")))
+
+
+def mix_sources(docs: DataFrame, *, id_col: str = "doc_id", **settings) -> DataFrame:
+    """Per document its id, ``size``, ``source_size``, ``target`` and ``taken``, the words the mix takes from it.
+
+    ``settings`` are those of ``mix_pieces``.
+    """
+    return (mix_pieces(docs, id_col=id_col, **settings).groupBy("place", "cell", "number", "doc", "size", "source_size", "target")
+            .agg(F.coalesce(F.sum("words"), F.lit(0)).alias("taken")).select(F.col("doc").alias(id_col), "size", "source_size", "target", "taken"))
 
 
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
