@@ -164,6 +164,14 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert got == {i: text.replace(shared + "\n", "") for i, text, _ in rows}
 
 
+def test_short_shared_lines_go_unless_they_are_ordinary(spark):
+    rows = [(i, f"Own text {i} says yes and yes, home and home.\nYes.\nMore of text {i}.\nImprint\nThe end of {i}.\nHome\n \nYes.", f"s{i}") for i in range(12)]
+    rows += [(100 + i, "home yes " * 20 + str(i), "s0") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_shared_lines(docs).collect()}
+    assert got == {i: f"Own text {i} says yes and yes, home and home.\nYes.\nMore of text {i}.\nThe end of {i}.\n " if i < 100 else text for i, text, _ in rows}
+
+
 def test_mix_meets_its_targets(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     rows = mixing.mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id").collect()

@@ -5,10 +5,14 @@ line hash. Sketches of the parts of a table merge, so a line that is everywhere
 costs no more than a rare one. Lines whose estimate lies near the threshold are
 counted exactly. Lines at or above it are removed from every document.
 
-A document that would lose over half of its text is not boilerplate but a copy
-of another document; it stays whole and is left to near-duplicate removal.
+Short lines need a second sign, because "Yes." stands on many sites by chance.
+They are removed everywhere if they hold a word that seldom stands elsewhere,
+and otherwise only where the line before or after is shared too, as in a menu.
 
-Lines are compared without surrounding blanks; short lines are never removed.
+A document that would lose over half of its text stays whole and is left to
+near-duplicate removal.
+
+Lines are compared without surrounding blanks; empty lines stay.
 
 Odd input: a NULL text stays NULL and an empty one empty; a NULL site counts as a
 site of its own; rows that repeat are treated alike; all columns of the input are
@@ -20,47 +24,85 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.batches import quoted, read_table
+from tillflow.llm.batches import keep_stage, quoted, read_table
 
 LEAST_SITES = 10
-LEAST_CHARS = 20
 MOST_REMOVED = 0.5
 
+#: Lines with fewer characters need a second sign.
+SHORT_CHARS = 20
+
+#: A word belongs to a line if at least this share of its uses stands there.
+TIED = 0.1
+
 #: Sketches have 2 to this power registers; their error stays far below the band that is counted exactly.
 SKETCH_SIZE = 10
 BAND = 0.15
 
 
+def bare(line):
+    """A line without surrounding blanks."""
+    return F.btrim(line, F.lit(" \t\r\f\v"))
+
+
 def line_key(line):
-    """The hash by which lines are compared, NULL for short lines."""
-    bare = F.trim(line)
-    return F.when(F.length(bare) >= LEAST_CHARS, F.xxhash64(bare))
+    """The hash by which lines are compared, NULL for empty ones."""
+    return F.when(bare(line) != "", F.xxhash64(bare(line)))
+
+
+def words(text):
+    """The lower-case words of a text, with empty ones where it begins or ends with other characters."""
+    return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
 
 
 def shared_lines(docs: DataFrame, *, text_col: str = "text", site_col: str = "source", least_sites: int = LEAST_SITES) -> DataFrame:
-    """``line``, the hash of every line that stands in documents of ``least_sites`` sites or more."""
-    lines = (docs.select(F.xxhash64(quoted(site_col)).alias("site"), F.explode(F.split(quoted(text_col), "\n")).alias("line"))
-             .select("site", line_key(F.col("line")).alias("line")).where("line is not null"))
-    spread = (lines.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(SKETCH_SIZE)).alias("sketch"), F.count("*").alias("uses"))
-              .where(F.col("uses") >= least_sites).select("line", F.hll_sketch_estimate("sketch").alias("sites"))
-              .where(F.col("sites") >= least_sites * (1 - BAND)))
-    sure = spread.where(F.col("sites") > least_sites * (1 + BAND)).select("line")
-    near = spread.where(F.col("sites") <= least_sites * (1 + BAND)).select("line")
-    exact = lines.join(near, "line", "left_semi").groupBy("line").agg(F.countDistinct("site").alias("sites")).where(F.col("sites") >= least_sites)
-    return sure.union(exact.select("line"))
+    """Every line that stands in documents of ``least_sites`` sites or more.
+
+    Columns: ``line``, its hash, ``uses`` and ``short``, the text of a short line.
+    """
+    lines = (docs.select(F.xxhash64(quoted(site_col)).alias("site"), F.explode(F.split(quoted(text_col), "\n")).alias("text"))
+             .select("site", line_key(F.col("text")).alias("line"), F.when(F.length(bare(F.col("text"))) < SHORT_CHARS, bare(F.col("text"))).alias("short"))
+             .where("line is not null"))
+    spread = keep_stage(lines.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(SKETCH_SIZE)).alias("sketch"), F.count("*").alias("uses"), F.first("short").alias("short"))
+                        .where(F.col("uses") >= least_sites).select("line", "uses", "short", F.hll_sketch_estimate("sketch").alias("sites"))
+                        .where(F.col("sites") >= least_sites * (1 - BAND)))
+    sure = F.col("sites") > least_sites * (1 + BAND)
+    near = spread.where(~sure)
+    exact = (lines.join(near.select("line"), "line", "left_semi").groupBy("line").agg(F.countDistinct("site").alias("exact_sites"))
+             .where(F.col("exact_sites") >= least_sites))
+    return spread.where(sure).drop("sites").union(near.join(exact, "line", "left_semi").drop("sites"))
+
+
+def telling_lines(docs: DataFrame, shared: DataFrame, *, text_col: str = "text", tied: float = TIED) -> DataFrame:
+    """``line`` of the shared lines that are boilerplate wherever they stand: long ones, and short ones with a word of their own."""
+    uses = (docs.select(F.explode(words(quoted(text_col))).alias("word")).groupBy(F.xxhash64("word").alias("word")).agg(F.count("*").alias("word_uses")))
+    parts = (shared.where("short is not null").select("line", "uses", F.explode(words(F.col("short"))).alias("word"))
+             .where("word != ''").withColumn("word", F.xxhash64("word")))
+    own = parts.join(uses, "word").where(F.col("uses") >= F.col("word_uses") * tied).select("line").distinct()
+    return shared.where("short is null").select("line").union(own)
 
 
 def remove_shared_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
                         least_sites: int = LEAST_SITES) -> DataFrame:
     """The documents with boilerplate lines removed from their text."""
-    shared = shared_lines(docs, text_col=text_col, site_col=site_col, least_sites=least_sites)
-    uses = (docs.select(quoted(id_col).alias("used_in"), F.explode(F.array_distinct(F.transform(F.split(quoted(text_col), "\n"), line_key))).alias("line"))
-            .where("line is not null").join(shared, "line").groupBy("used_in").agg(F.collect_set("line").alias("shared_lines")))
-    joined = docs.join(uses, quoted(id_col).eqNullSafe(F.col("used_in")), "left")
     text = quoted(text_col)
-    own = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.coalesce(F.array_contains("shared_lines", line_key(line)), F.lit(False))), "\n")
-    clean = F.when(F.col("shared_lines").isNull() | (F.length(own) < F.length(text) * (1 - MOST_REMOVED)), text).otherwise(own)
-    return joined.select(*[clean.alias(c) if c == text_col else quoted(c) for c in docs.columns])
+    shared = keep_stage(shared_lines(docs, text_col=text_col, site_col=site_col, least_sites=least_sites))
+    marked = shared.select("line").join(telling_lines(docs, shared, text_col=text_col).withColumn("telling", F.lit(True)), "line", "left")
+    keyed = F.filter(F.transform(F.split(text, "\n"), lambda line, at: F.struct(at.alias("at"), line_key(line).alias("line"))), lambda x: x["line"].isNotNull())
+    found = (docs.select(quoted(id_col).alias("used_in"), F.xxhash64(text).alias("used_text"), F.posexplode(keyed).alias("turn", "x"))
+             .select("used_in", "used_text", "turn", "x.at", "x.line").join(keep_stage(marked), "line")
+             .groupBy("used_in", "used_text").agg(F.sort_array(F.collect_set(F.struct("turn", "at", F.coalesce("telling", F.lit(False)).alias("telling")))).alias("found")))
+    beside = lambda i, step: F.coalesce(F.get("found", i + step)["turn"] == F.get("found", i)["turn"] + step, F.lit(False))
+    gone = F.transform(F.filter("found", lambda x, i: x["telling"] | beside(i, -1) | beside(i, 1)), lambda x: x["at"])
+    uses = found.select("used_in", "used_text", gone.alias("gone")).where(F.size("gone") > 0)
+    joined = docs.select(F.struct(*map(quoted, docs.columns)).alias("doc"), quoted(id_col).alias("doc_key"), F.xxhash64(text).alias("text_key"))
+    joined = joined.join(uses, F.col("doc_key").eqNullSafe(F.col("used_in")) & (F.col("text_key") == F.col("used_text")), "left")
+    whole = F.col("doc")[text_col]
+    split = joined.select("doc", "gone", F.when(F.col("gone").isNotNull(), F.split(whole, "\n")).alias("lines"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
+    cleaned = split.select("doc", F.when(F.col("gone").isNotNull(), F.array_join(F.transform(kept, lambda at: F.get("lines", at)), "\n")).alias("own"))
+    stays = F.col("own").isNull() | (F.length("own") < F.length(whole) * (1 - MOST_REMOVED))
+    return cleaned.select(*[F.when(stays, whole).otherwise(F.col("own")).alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def boilerplate_free_documents_job(spark: SparkSession, folder: str) -> DataFrame:
