@@ -164,6 +164,12 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert got == {i: text.replace(shared + "\n", "") for i, text, _ in rows}
 
 
+def test_short_pages_lose_a_long_shared_header(spark):
+    header = "Welcome to the made-up press of the north.\nAll rights reserved by the made-up press."
+    docs = spark.createDataFrame([(i, f"{header}\n\nOwn {i}.", f"s{i}") for i in range(12)], "doc_id long, text string, source string")
+    assert {r["doc_id"]: r["text"] for r in line_dedup.remove_shared_lines(docs).collect()} == {i: f"\nOwn {i}." for i in range(12)}
+
+
 def test_short_shared_lines_go_unless_they_are_ordinary(spark):
     rows = [(i, f"Own text {i} says yes and yes, home and home.\nYes.\nMore of text {i}.\nImprint\nThe end of {i}.\nHome\n \nYes.", f"s{i}") for i in range(12)]
     rows += [(100 + i, "home yes " * 20 + str(i), "s0") for i in range(20)]

@@ -9,7 +9,8 @@ Short lines need a second sign, because "Yes." stands on many sites by chance.
 They are removed everywhere if they hold a word that seldom stands elsewhere,
 and otherwise only where the line before or after is shared too, as in a menu.
 
-A document that would lose over half of its text stays whole and is left to
+A text that several rows hold and that would lose over half of itself is a copied
+page, whose lines are shared because of its copies; it stays whole and is left to
 near-duplicate removal.
 
 Lines are compared without surrounding blanks; empty lines stay.
@@ -94,14 +95,15 @@ def remove_shared_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
              .groupBy("used_in", "used_text").agg(F.sort_array(F.collect_set(F.struct("turn", "at", F.coalesce("telling", F.lit(False)).alias("telling")))).alias("found")))
     beside = lambda i, step: F.coalesce(F.get("found", i + step)["turn"] == F.get("found", i)["turn"] + step, F.lit(False))
     gone = F.transform(F.filter("found", lambda x, i: x["telling"] | beside(i, -1) | beside(i, 1)), lambda x: x["at"])
-    uses = found.select("used_in", "used_text", gone.alias("gone")).where(F.size("gone") > 0)
+    copies = docs.groupBy(F.xxhash64(text).alias("used_text")).agg(F.count("*").alias("rows")).where("rows > 1").select("used_text", F.lit(True).alias("copied"))
+    uses = found.select("used_in", "used_text", gone.alias("gone")).where(F.size("gone") > 0).join(copies, "used_text", "left")
     joined = docs.select(F.struct(*map(quoted, docs.columns)).alias("doc"), quoted(id_col).alias("doc_key"), F.xxhash64(text).alias("text_key"))
     joined = joined.join(uses, F.col("doc_key").eqNullSafe(F.col("used_in")) & (F.col("text_key") == F.col("used_text")), "left")
     whole = F.col("doc")[text_col]
-    split = joined.select("doc", "gone", F.when(F.col("gone").isNotNull(), F.split(whole, "\n")).alias("lines"))
+    split = joined.select("doc", "gone", "copied", F.when(F.col("gone").isNotNull(), F.split(whole, "\n")).alias("lines"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
-    cleaned = split.select("doc", F.when(F.col("gone").isNotNull(), F.array_join(F.transform(kept, lambda at: F.get("lines", at)), "\n")).alias("own"))
-    stays = F.col("own").isNull() | (F.length("own") < F.length(whole) * (1 - MOST_REMOVED))
+    cleaned = split.select("doc", "copied", F.when(F.col("gone").isNotNull(), F.array_join(F.transform(kept, lambda at: F.get("lines", at)), "\n")).alias("own"))
+    stays = F.col("own").isNull() | (F.col("copied").isNotNull() & (F.length("own") < F.length(whole) * (1 - MOST_REMOVED)))
     return cleaned.select(*[F.when(stays, whole).otherwise(F.col("own")).alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
