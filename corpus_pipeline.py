@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.batches import read_table
+from tillflow.llm.batches import ROW_KEY, read_table, with_row_key
 from tillflow.llm.decontaminate import find_benchmark_text, judged
 from tillflow.llm.language import fit_languages, identify_languages
 from tillflow.llm.line_dedup import remove_shared_lines
@@ -19,10 +19,16 @@ from tillflow.llm.simhash import drop_near_copies
 from tillflow.session import scratch_path
 
 
+def without_rows(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose row key is not among the rejected ones."""
+    found = rejected.select(F.col(ROW_KEY).alias("rejected_key"))
+    return keyed.join(found, F.col(ROW_KEY).eqNullSafe(F.col("rejected_key")), "left_anti").drop(ROW_KEY)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those whose language is not clear."""
-    found = identify_languages(docs, fit_languages(docs)).where("rejected").select(F.col("doc_id").alias("unclear"))
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("unclear")), "left_anti")
+    keyed = with_row_key(docs)
+    return without_rows(keyed, identify_languages(keyed, fit_languages(docs), id_col=ROW_KEY).where("rejected"))
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,14 +43,15 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
-    found = judged(find_benchmark_text(docs, read_table(spark, folder, "benchmark"))).where("contaminated").select(F.col("doc_id").alias("hit"))
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("hit")), "left_anti")
+    keyed = with_row_key(docs)
+    return without_rows(keyed, judged(find_benchmark_text(keyed, read_table(spark, folder, "benchmark"), id_col=ROW_KEY)).where("contaminated"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add ``taken_words``, the words the mix takes from each document, and drop documents it does not use."""
-    taken = mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias("used")).agg(F.sum("taken").alias("taken_words"))
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("used"))).drop("used")
+    keyed = with_row_key(docs)
+    taken = mix_sources(keyed, id_col=ROW_KEY).where("taken > 0").groupBy(F.col(ROW_KEY).alias("used")).agg(F.sum("taken").alias("taken_words"))
+    return keyed.join(taken, F.col(ROW_KEY).eqNullSafe(F.col("used"))).drop("used", ROW_KEY)
 
 
 STAGES = [

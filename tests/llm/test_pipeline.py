@@ -1,0 +1,20 @@
+"""The stages that turn documents into a training mix, on rows whose ids are missing or repeat."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+from tillflow.llm.simhash import drop_near_copies
+
+#: Made-up texts.
+FOX = "The quick brown fox jumps over the lazy dog near the old river bank every morning."
+RAIN = "Heavy rain fell on the northern hills while farmers moved their sheep to dry ground."
+SHIP = "A small ship left the harbour at noon with salt, timber and forty barrels of oil."
+
+
+def test_rows_without_an_id_or_with_the_same_one_are_judged_apart(spark, tmp_path):
+    docs = spark.createDataFrame([(None, FOX), (None, RAIN), (None, RAIN), (7, SHIP), (7, FOX + " " + SHIP), (8, SHIP)], "doc_id long, text string")
+    kept = sorted((r["doc_id"] or 0, r["text"]) for r in drop_near_copies(docs).collect())
+    assert kept == sorted([(0, FOX), (0, RAIN), (7, SHIP), (7, FOX + " " + SHIP)])
+    spark.createDataFrame([("b1", RAIN)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path))
+    assert sorted(r["text"] for r in clean.collect()) == sorted([FOX, SHIP, FOX + " " + SHIP, SHIP])

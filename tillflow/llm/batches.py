@@ -36,6 +36,18 @@ def quoted(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+#: The column that ``with_row_key`` adds.
+ROW_KEY = "_row_key"
+
+
+def with_row_key(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents with a key of id and text hash, which tells rows apart whose id is missing or repeats.
+
+    Keys sort like the ids, those without an id last.
+    """
+    return docs.withColumn(ROW_KEY, F.struct(quoted(id_col).isNull().alias("no_id"), quoted(id_col).alias("id"), F.xxhash64(quoted(text_col)).alias("text_hash")))
+
+
 def text_slices(batch: pa.RecordBatch, text_at: int) -> Iterator[pa.RecordBatch]:
     """Cut an Arrow batch so that each part holds about ``SLICE_BYTES`` of text."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text_at)), 0).to_numpy(zero_copy_only=False)

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.batches import keep_stage, map_texts, quoted, read_table
+from tillflow.llm.batches import ROW_KEY, keep_stage, map_texts, quoted, read_table, with_row_key
 from tillflow.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -133,12 +133,13 @@ def drop_near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
                      max_bits: int = MAX_BITS) -> DataFrame:
     """The documents without near-copies: each component keeps the row with its smallest id.
 
-    Rows that repeat this id stay only once; rows without an id stay only if
-    no other member of their component has one.
+    A row without an id stays only if no other member of its component has one.
+    Of rows that share the smallest id one text stays, and once.
     """
-    groups = simhash_groups(docs, id_col=id_col, text_col=text_col, shingle=shingle, max_bits=max_bits)
-    ids = groups.where(quoted(id_col).eqNullSafe(F.col("component_id"))).select(F.col("component_id").alias("kept_id")).distinct()
-    return docs.join(ids, quoted(id_col).eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates([id_col])
+    keyed = with_row_key(docs, id_col=id_col, text_col=text_col)
+    groups = simhash_groups(keyed, id_col=ROW_KEY, text_col=text_col, shingle=shingle, max_bits=max_bits)
+    kept = groups.where(F.col(ROW_KEY).eqNullSafe(F.col("component_id"))).select(F.col("component_id").alias("kept_key")).distinct()
+    return keyed.join(kept, F.col(ROW_KEY).eqNullSafe(F.col("kept_key")), "left_semi").dropDuplicates([ROW_KEY]).drop(ROW_KEY)
 
 
 def simhash_groups_job(spark: SparkSession, folder: str) -> DataFrame:
