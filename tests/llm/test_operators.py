@@ -107,6 +107,13 @@ def test_benchmark_words_equal_brute_force(spark):
     assert texts[0][first["char_starts"][0]:first["char_ends"][0]] == " ".join(base[2:16])
 
 
+def test_benchmark_items_without_an_id_count(spark):
+    docs = spark.createDataFrame([(1, "the hidden answer is nine"), (2, "something else")], "doc_id long, text string")
+    bench = spark.createDataFrame([(None, "Hidden answer"), ("b1", "is nine")], "item_id string, text string")
+    rows = decontaminate.judged(decontaminate.find_benchmark_text(docs, bench)).orderBy("doc_id").collect()
+    assert [(r["n_hit"], r["items"], r["n_items"], r["contaminated"]) for r in rows] == [(4, "b1", 1, True), (0, "", 0, False)]
+
+
 def test_removed_repeats_equal_brute_force(spark, folder):
     rows = [(i, t) for i, t, _ in texts_of(spark, folder, 150)] + [(9001, "ab" * 200), (9002, "x" + "ab" * 90), (9003, "é" * 60), (9004, "é" * 30), (9005, "short")]
     first = {}

@@ -6,8 +6,9 @@ each document is scanned once; every match is mapped back to the words, and
 to the characters, of the original text.
 
 Odd input: a NULL or empty text has no words and is never contaminated; NULL
-and wordless items are ignored; items or ids that repeat count once; rows of
-documents that repeat are judged one by one.
+and wordless items are ignored; the text of an item without an id counts, but the
+item is not listed; items or ids that repeat count once; rows of documents that
+repeat are judged one by one.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def item_windows(items, window: int = WINDOW_WORDS) -> dict[bytes, list[str]]:
     for item, text in items:
         words = normal_words(text)
         for at in range(max(1, len(words) - window + 1) if words else 0):
-            found[b" ".join(words[at:at + window])].add(str(item))
+            found[b" ".join(words[at:at + window])].update([] if item is None else [str(item)])
     return {text: sorted(ids) for text, ids in found.items()}
 
 
@@ -83,7 +84,7 @@ def scan(automaton, text: str | None) -> tuple[int, list[int], list[int], set[st
 def benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str, block_bytes: int):
     """The benchmark's items in blocks of bounded size."""
     block, held = [], 0
-    rows = benchmark.select(F.col(item_col).cast("string"), text_col).where(F.col(item_col).isNotNull())
+    rows = benchmark.select(F.col(item_col).cast("string"), text_col)
     for item, text in rows.toLocalIterator():
         if block and held + len(text or "") > block_bytes:
             yield block
