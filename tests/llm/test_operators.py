@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tillflow.llm import attention_quality, decontaminate, language, line_dedup, mixing, quality_rules, repeats, simhash, token_counts, toxicity
+from tillflow.llm.batches import bounded_sample
 from tillflow.llm.components import connected_components
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -222,6 +223,12 @@ def test_every_stretch_of_the_mix_has_the_target_shares(spark):
         assert [r[1] / 38_400, r[2] / 12_800, r[3] / 25_600] == pytest.approx([1, 1, 1], abs=0.04)
 
 
+def test_sample_keeps_small_strata_whole(spark):
+    rows = spark.range(1060).selectExpr("id", "if(id < 60, 'rare', 'common') as label")
+    got = Counter(r["label"] for r in bounded_sample(rows, "label", "id", 60).collect())
+    assert got["rare"] == 60 and 50 <= got["common"] <= 60
+
+
 def test_held_out_accuracy(spark, folder):
     docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
     found = language.document_languages_job(spark, folder).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")

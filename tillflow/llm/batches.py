@@ -95,13 +95,14 @@ def fold(column, folds: int):
 def bounded_sample(rows: DataFrame, stratum: str, key: str, per_stratum: int) -> DataFrame:
     """At most ``per_stratum`` rows of each stratum, the same ones on every run.
 
-    Keys are hashed into ``per_stratum`` cells and each cell keeps its smallest
-    hash, so the choice is a sum-like aggregate over ids that never gathers a
+    A stratum of no more rows is kept whole. The keys of a larger one are hashed
+    into ``per_stratum`` cells and each cell keeps its smallest hash, so the choice is a sum-like aggregate over ids that never gathers a
     stratum in one place. Repeated keys and strata that are NULL are left out.
     """
     marked = rows.withColumn("_hash", F.xxhash64(quoted(key)))
-    cell = F.pmod(F.shiftright("_hash", 20), F.lit(per_stratum))
-    chosen = (marked.select(quoted(stratum).alias("_stratum"), "_hash", cell.alias("_cell"))
+    sizes = rows.groupBy(quoted(stratum).alias("_stratum")).agg(F.count("*").alias("_size"))
+    cell = F.when(F.col("_size") <= per_stratum, F.col("_hash")).otherwise(F.pmod(F.shiftright("_hash", 20), F.lit(per_stratum)))
+    chosen = (marked.select(quoted(stratum).alias("_stratum"), "_hash").join(F.broadcast(sizes), "_stratum").withColumn("_cell", cell)
               .groupBy("_stratum", "_cell").agg(F.min("_hash").alias("_hash")).select("_stratum", "_hash"))
     return (marked.join(chosen, (marked["_hash"] == chosen["_hash"]) & (quoted(stratum) == F.col("_stratum")), "left_semi")
             .drop("_hash").dropDuplicates([key]))
