@@ -1,6 +1,7 @@
 """Turns raw documents into a training mix, in five stages.
 
-Each stage takes ``(spark, docs, folder)`` and returns the documents it keeps.
+Each stage takes ``(spark, docs, folder)`` and returns the documents it keeps;
+the last one returns the stretches of text that the mix takes from them.
 Between stages the documents are written as Parquet and read again, so a lost
 executor never repeats more than one stage.
 """
@@ -14,7 +15,7 @@ from tillflow.llm.batches import ROW_KEY, read_table, with_row_key
 from tillflow.llm.decontaminate import find_benchmark_text, judged
 from tillflow.llm.language import fit_languages, identify_languages
 from tillflow.llm.line_dedup import remove_shared_lines
-from tillflow.llm.mixing import mix_sources
+from tillflow.llm.mixing import mixed_texts
 from tillflow.llm.simhash import drop_near_copies
 from tillflow.session import scratch_path
 
@@ -48,10 +49,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add ``taken_words``, the words the mix takes from each document, and drop documents it does not use."""
-    keyed = with_row_key(docs)
-    taken = mix_sources(keyed, id_col=ROW_KEY).where("taken > 0").groupBy(F.col(ROW_KEY).alias("used")).agg(F.sum("taken").alias("taken_words"))
-    return keyed.join(taken, F.col(ROW_KEY).eqNullSafe(F.col("used"))).drop("used", ROW_KEY)
+    """The mix: one row per slot and document with the text taken there; ``slot`` gives the order."""
+    return mixed_texts(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 STAGES = [

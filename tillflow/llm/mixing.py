@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.batches import keep_stage, map_texts, quoted, read_table
+from tillflow.llm.batches import ROW_KEY, keep_stage, map_texts, quoted, read_table, with_row_key
 
 WEIGHTS = (3.0, 1.0, 2.0)
 VOLUME = 1.5
@@ -162,6 +162,26 @@ def mix_sources(docs: DataFrame, *, id_col: str = "doc_id", **settings) -> DataF
             .agg(F.coalesce(F.sum("words"), F.lit(0)).alias("taken")).select(F.col("doc").alias(id_col), "size", "source_size", "target", "taken"))
 
 
+def mixed_texts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
+    """The mix itself: one row per slot and document, whose text is the words taken there.
+
+    Adds ``slot``, the place in the order of the mix, and ``taken_words``. Rows of
+    the same id and text follow each other as one document taken more often.
+    """
+    keyed = with_row_key(docs, id_col=id_col, text_col=text_col)
+    taken = (mix_pieces(keyed, id_col=ROW_KEY, text_col=text_col, **settings).where("slot is not null")
+             .groupBy(F.col("doc").alias("used")).agg(F.collect_list(F.struct("slot", "first_word", "words")).alias("parts")))
+    # Each word with the white space before it, so that a part is a stretch of the original text.
+    words = F.regexp_extract_all(quoted(text_col), F.lit(r"\s*\S+"), F.lit(0))
+    cut = (keyed.dropDuplicates([ROW_KEY]).join(taken, F.col(ROW_KEY).eqNullSafe(F.col("used")))
+           .select(F.struct(*[quoted(c) for c in docs.columns if c != text_col]).alias("doc"), "parts", words.alias("tokens")))
+    part = lambda p: F.struct(p["slot"].alias("slot"), p["words"].alias("words"),
+                              F.array_join(F.slice("tokens", (p["first_word"] + 1).cast("int"), p["words"].cast("int")), "").alias("text"))
+    rows = cut.select("doc", F.explode(F.transform("parts", part)).alias("part"))
+    return rows.select(*[F.col("part.text").alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns],
+                       F.col("part.slot").alias("slot"), F.col("part.words").alias("taken_words"))
+
+
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of all documents at the set weights takes from each of them."""
     return mix_sources(read_table(spark, folder, "documents"))
