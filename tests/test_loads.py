@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from comparing import rows_of
 from tillflow.config import VendorRules
 from tillflow.operators.matching import vendor_of_key
 from tillflow.operators.warehouse import transactions_load

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck_rows, rows_of
+from comparing import duck_rows, rows_of
 from tillflow.plans import warehouse_jobs as W
 
 CASES = [
