@@ -48,11 +48,14 @@ FREQUENT = 4e-4
 
 #: Tokens that a task prepares at once, and those of one bucket of words.
 CHUNK_TOKENS = 2_000_000
-BUCKET_TOKENS = 1_500_000
+BUCKET_TOKENS = 3_000_000
 
 STRENGTH = 20.0
 SWEEPS, KEPT_SWEEPS, ROUNDS = 5, 3, 8
 
+#: What a bucket returns for each text of a chunk, as packed arrays: known tokens and log10 probabilities by counts and by the model.
+SUMS = {"known": np.uint32, "base": np.float64, "score": np.float32}
+
 #: What the plain word counts are smoothed with, for comparison.
 SMOOTHING = 0.1
 
@@ -292,7 +295,7 @@ def add_up(table: pa.Table) -> pa.Table:
     keys, sums = np.zeros(0, np.int64), np.zeros((3, 1 << 16))
     for row in table.to_pylist():
         if row["keys"] is None:
-            sums[:, np.frombuffer(row["docs"], np.uint16)] += np.frombuffer(row["sums"]).reshape(3, -1)
+            sums[:, np.frombuffer(row["docs"], np.uint16)] += np.stack([np.frombuffer(row[name], kind) for name, kind in SUMS.items()])
         else:
             keys = np.frombuffer(row["keys"], np.int64)
     return pa.Table.from_arrays([pa.array(keys), *map(pa.array, sums[:, :len(keys)])], names=["key", "known", "base", "score"])
@@ -307,13 +310,13 @@ def score_rare_tokens(tokens: DataFrame, history: list[Totals], contexts: int) -
             start = 0
             for row, docs in zip(rows, places):
                 found, doc = np.unique(docs, return_inverse=True)
-                sums = np.stack([np.bincount(doc, v[start:start + len(docs)]) for v in values])
+                sums = {name: np.bincount(doc, v[start:start + len(docs)]).astype(kind).tobytes() for v, (name, kind) in zip(values, SUMS.items())}
                 start += len(docs)
-                yield pa.RecordBatch.from_pylist([{"chunk": row["chunk"], "docs": found.tobytes(), "sums": sums.tobytes()}])
+                yield pa.RecordBatch.from_pylist([{"chunk": row["chunk"], "docs": found.tobytes(), **sums}])
 
-    sums = tokens.where("bucket >= 0").mapInArrow(run, "chunk long, docs binary, sums binary").withColumn("keys", F.lit(None).cast("binary"))
-    keys = tokens.where("bucket < 0").select("chunk", F.lit(None).cast("binary").alias("docs"), F.lit(None).cast("binary").alias("sums"), F.col("words").alias("keys"))
-    return sums.union(keys).groupBy("chunk").applyInArrow(add_up, "key long, known double, base double, score double").dropDuplicates(["key"])
+    sums = tokens.where("bucket >= 0").mapInArrow(run, "chunk long, docs binary, known binary, base binary, score binary")
+    keys = tokens.where("bucket < 0").select("chunk", F.col("words").alias("keys"))
+    return sums.unionByName(keys, allowMissingColumns=True).groupBy("chunk").applyInArrow(add_up, "key long, known double, base double, score double").dropDuplicates(["key"])
 
 
 def score_frequent_tokens(texts: DataFrame, frequent: dict[bytes, int], seated: Restaurants, history: list[Totals]) -> DataFrame:
