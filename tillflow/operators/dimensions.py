@@ -16,7 +16,7 @@ from tillflow.config import HOUSE_BRAND
 from tillflow.functions.text import (norm_key, normalize_flavour, normalize_strength,
                                      pack_count, pouch_count, strip_ws)
 from tillflow.operators.ids import assign_ids, max_id
-from tillflow.operators.locations import join_null_safe
+from tillflow.operators.locations import PLACE_KEY
 
 
 def _new_names(values: DataFrame, dim: DataFrame, name_col: str) -> DataFrame:
@@ -59,44 +59,30 @@ def _lowest_by_name(dim: DataFrame, name_col: str, id_col: str, alias: str) -> D
             .agg(F.min(id_col).alias(alias)))
 
 
-LOCATION_ROW_KEY = ("store_code", "loc_name", "address", "city_id", "state_id", "county_id")
+def new_location_rows(places: DataFrame, cities: DataFrame, states: DataFrame, counties: DataFrame, start_id: int) -> DataFrame:
+    """Location rows for stores without one, with ids above ``start_id``.
 
-
-def new_location_rows(stores: DataFrame, locations: DataFrame, cities: DataFrame,
-                      states: DataFrame, counties: DataFrame) -> DataFrame:
-    """Location rows for new store keys, with ids above the current largest.
-
-    ``cities``, ``states`` and ``counties`` already include the rows added for
-    these stores. Store keys that normalise to the same location row count
-    once, and rows equal to an existing location are not added again.
+    ``places`` comes from ``locations.unplaced_stores``; ``cities``, ``states`` and
+    ``counties`` already include the rows added for these stores.
+    """
+    blank = lambda c: F.when(F.col(c) != "", F.col(c))
+    rows = (places
+            .join(_lowest_by_name(cities, "city_name", "city_id", "_cid"), F.col("city") == F.col("_cid_name"), "left")
+            .join(_lowest_by_name(states, "state_name", "state_id", "_sid"), F.col("state") == F.col("_sid_name"), "left")
+            .join(_lowest_by_name(counties, "county_name", "county_id", "_kid"), F.col("county") == F.col("_kid_name"), "left"))
+    numbered = assign_ids(rows, "loc_id", list(PLACE_KEY), start_id)
+    return numbered.select("loc_id", F.lit(1).cast("int").alias("loc_type"), F.col("spelling").alias("store_code"), blank("store").alias("loc_name"),
+                           blank("address").alias("address"), F.col("_cid").alias("city_id"), F.col("_sid").alias("state_id"), F.col("_kid").alias("county_id"))
+
+
+def store_discovery(stores: DataFrame, places: DataFrame, locations: DataFrame, cities: DataFrame, states: DataFrame,
+                    counties: DataFrame, last_location_id: int = 0) -> dict[str, DataFrame]:
+    """All rows added for new stores: states, counties, cities, locations.
+
+    ``stores`` are the new store keys, ZIP included, and ``places`` those of them
+    that no known location is. Location ids start above ``last_location_id`` too,
+    so an id that was given out and dropped since is not used again.
     """
-    rows = stores.select(
-        F.col("store_code"), F.col("store").alias("loc_name"),
-        F.when(F.col("address") != "", F.col("address")).alias("address"),
-        F.col("city").alias("_city"), F.col("state").alias("_state"), F.col("county").alias("_county"))
-    rows = (rows
-            .join(_lowest_by_name(cities, "city_name", "city_id", "_cid"), F.col("_city") == F.col("_cid_name"), "left")
-            .join(_lowest_by_name(states, "state_name", "state_id", "_sid"), F.col("_state") == F.col("_sid_name"),
-                  "left")
-            .join(_lowest_by_name(counties, "county_name", "county_id", "_kid"),
-                  F.col("_county") == F.col("_kid_name"), "left")
-            .select("store_code", "loc_name", "address",
-                    F.col("_cid").alias("city_id"), F.col("_sid").alias("state_id"),
-                    F.col("_kid").alias("county_id"))
-            .distinct())
-    existing = locations.select(
-        F.trim(F.col("store_code")).alias("store_code"), norm_key(F.col("loc_name")).alias("loc_name"),
-        norm_key(F.col("address")).alias("address"), "city_id", "state_id", "county_id").distinct()
-    fresh = join_null_safe(rows.withColumn("_row", F.lit(1)),
-                           existing.withColumn("_seen", F.lit(1)), list(LOCATION_ROW_KEY), "left") \
-        .where(F.col("_seen").isNull()).drop("_row", "_seen")
-    numbered = assign_ids(fresh, "loc_id", list(LOCATION_ROW_KEY), max_id(locations, "loc_id"))
-    return numbered.select("loc_id", F.lit(1).cast("int").alias("loc_type"), *LOCATION_ROW_KEY)
-
-
-def store_discovery(stores: DataFrame, locations: DataFrame, cities: DataFrame,
-                    states: DataFrame, counties: DataFrame) -> dict[str, DataFrame]:
-    """All rows added for new store keys: states, counties, cities, locations."""
     names = upsert_names(stores, states, counties)
     new_cities = upsert_cities(stores, cities)
     all_states = states.select("state_id", "state_name").unionByName(
@@ -105,8 +91,8 @@ def store_discovery(stores: DataFrame, locations: DataFrame, cities: DataFrame,
         names.where(F.col("kind") == "county").select(F.col("id").alias("county_id"),
                                                       F.col("name").alias("county_name")))
     all_cities = cities.select("city_id", "city_name", "postal_code").unionByName(new_cities)
-    locs = new_location_rows(stores, locations, all_cities, all_states, all_counties)
-    return {"names": names, "cities": new_cities, "locations": locs}
+    start = max(max_id(locations, "loc_id"), last_location_id)
+    return {"names": names, "cities": new_cities, "locations": new_location_rows(places, all_cities, all_states, all_counties, start)}
 
 
 # ---------------------------------------------------------------------------

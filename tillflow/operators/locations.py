@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.config import MARKET, STORE_KEY_COLUMNS, VendorRules
-from tillflow.functions.text import key_or_empty, norm_key
+from tillflow.functions.text import key_or_empty, norm_key, strip_ws
 from tillflow.operators.matching import vendor_of_key
 from tillflow.session import bounded_broadcast
 
@@ -119,6 +119,15 @@ def resolve_location(df: DataFrame, locations: DataFrame) -> DataFrame:
     return join_null_safe(df.drop("loc_id"), cands, list(LOCATION_KEY))
 
 
+def resolve_lowest_location(df: DataFrame, locations: DataFrame) -> DataFrame:
+    """Every row once, with its lowest matching ``loc_id`` and that location's ``loc_name``."""
+    cands = location_candidates(df.select(*LOCATION_KEY).distinct(), locations)
+    lowest = (cands.join(locations.select("loc_id", norm_key(F.col("loc_name")).alias("loc_name")), "loc_id")
+              .groupBy(*LOCATION_KEY).agg(F.min(F.struct("loc_id", "loc_name")).alias("_l"))
+              .select(*LOCATION_KEY, "_l.loc_id", "_l.loc_name"))
+    return join_null_safe(df.drop("loc_id", "loc_name"), bounded_broadcast(lowest), list(LOCATION_KEY))
+
+
 def resolve_location_by_geography(df: DataFrame, locations: DataFrame) -> DataFrame:
     """Earlier location rule over rows that carry geography ids.
 
@@ -221,6 +230,25 @@ def new_stores(staged: DataFrame, known: DataFrame, rules: VendorRules) -> DataF
         known_store_keys(known, rules), ["vendor", *STORE_KEY], "left_anti")
 
 
+#: Values that make a store of its own; its ZIP belongs to the city.
+PLACE_KEY = tuple(c for c in STORE_KEY if c != "postal_code")
+
+
+def unplaced_stores(staged: DataFrame, known: DataFrame, rules: VendorRules) -> DataFrame:
+    """Stores in canonical rows that no known location is, whatever their ZIP.
+
+    One row per store with its normalised ``PLACE_KEY`` values and ``spelling``,
+    the store code as the reports write it (the least text where they differ).
+    """
+    rows = (staged.select(vendor_of_key(F.col("file_key")).alias("vendor"), *STORE_KEY, strip_ws(F.col("store_code")).alias("spelling"))
+            .where(F.col("vendor").isin(_store_vendors(rules))))
+    rows = _mask_key(rows, rules).withColumn("spelling", F.when(F.col("store_code") != "", F.col("spelling")))
+    named = rows.where(reduce(lambda a, b: a | b, [F.col(c) != "" for c in PLACE_KEY]))
+    stores = named.groupBy("vendor", *PLACE_KEY).agg(F.min("spelling").alias("spelling"))
+    fresh = stores.join(known_store_keys(known, rules).select("vendor", *PLACE_KEY).distinct(), ["vendor", *PLACE_KEY], "left_anti")
+    return fresh.groupBy(*PLACE_KEY).agg(F.min("spelling").alias("spelling"))
+
+
 def store_summary(staged: DataFrame, known: DataFrame, rules: VendorRules) -> DataFrame:
     """Per vendor: distinct store keys named, how many are known and new."""
     keys = staged_store_keys(staged, rules)

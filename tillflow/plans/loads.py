@@ -85,8 +85,8 @@ def grow_location_dimensions(staged: DataFrame, dims: dict[str, DataFrame], rule
     known = locations.known_locations(dims["dim_location"], dims["dim_city"], dims["dim_state"],
                                       dims["dim_county"])
     stores = locations.new_stores(staged, known, rules).cache()
-    added = dimensions.store_discovery(stores, dims["dim_location"], dims["dim_city"], dims["dim_state"],
-                                       dims["dim_county"])
+    added = dimensions.store_discovery(stores, locations.unplaced_stores(staged, known, rules), dims["dim_location"], dims["dim_city"],
+                                       dims["dim_state"], dims["dim_county"])
     names = added["names"]
     names.where(F.col("kind") == "state").select(F.col("id").alias("state_id"), F.col("name").alias("state_name")) \
         .write.mode("append").parquet(f"{out}/dim_state")

@@ -177,7 +177,8 @@ def store_discovery_job(spark: SparkSession, folder: str) -> DataFrame:
     """Location rows added for new stores, after their states, counties and cities."""
     t = Tables(spark, folder)
     keys = materialize(_new_store_keys(t))
-    added = dimensions.store_discovery(keys, t.dim_location, t.dim_city, t.dim_state, t.dim_county)
+    places = locations.unplaced_stores(t.staged_sales, _known(t), _rules(t))
+    added = dimensions.store_discovery(keys, places, t.dim_location, t.dim_city, t.dim_state, t.dim_county)
     return added["locations"]
 
 
