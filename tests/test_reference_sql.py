@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from comparing import duck_rows, rows_of
+from tillflow.plans import rebuilds, sales_jobs
 from tillflow.plans import warehouse_jobs as W
 
 CASES = [
@@ -28,6 +29,11 @@ CASES = [
     (W.recent_loaded_weeks_job, W.RECENT_WEEKS_SQL),
     (W.duplicate_staged_rows_job, W.DUPLICATE_LINES_SQL),
     (W.missing_store_weeks_job, W.MISSING_STORE_WEEKS_SQL),
+    (rebuilds.fact_rebuild_job, rebuilds.REBUILT_FACTS_SQL),
+    (rebuilds.dimension_merge_job, rebuilds.MERGED_FACTS_SQL),
+    (sales_jobs.same_store_growth_job, sales_jobs.SAME_STORE_GROWTH_SQL),
+    (sales_jobs.product_distribution_job, sales_jobs.PRODUCT_DISTRIBUTION_SQL),
+    (sales_jobs.brand_market_share_job, sales_jobs.BRAND_MARKET_SHARE_SQL),
 ]
 
 

@@ -29,25 +29,34 @@ def duplicate_files(files: DataFrame) -> DataFrame:
                     "modification_time", F.col("copies").cast("bigint")))
 
 
-def replayed_staged_files(staged: DataFrame, gap_minutes: int = 10) -> DataFrame:
-    """Canonical files staged more than once.
+def _load_stamps(staged: DataFrame, gap_minutes: int) -> DataFrame:
+    """Distinct load times per file with their rows ``n``, and whether a load begins there.
 
     A load is a run of a file's rows whose ``loaded_at`` values lie within
-    ``gap_minutes`` of the previous one. Rows first collapse to distinct
-    ``(file_key, loaded_at)`` pairs, so the window sorts timestamps, not rows.
+    ``gap_minutes`` of the previous one. The window sorts timestamps, not rows.
     """
     stamps = staged.groupBy("file_key", "loaded_at").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("file_key").orderBy("loaded_at")
-    last = F.lag("loaded_at").over(w)
-    starts = stamps.withColumn("_new", F.when(last.isNull() | (F.col("loaded_at") > last + F.make_dt_interval(mins=F.lit(gap_minutes))), 1).otherwise(0))
-    return (starts.groupBy("file_key").agg(
-        F.sum("_new").cast("bigint").alias("loads"),
+    last = F.lag("loaded_at").over(Window.partitionBy("file_key").orderBy("loaded_at"))
+    begins = last.isNull() | (F.col("loaded_at") > last + F.make_dt_interval(mins=F.lit(gap_minutes)))
+    return stamps.withColumn("begins", begins)
+
+
+def replayed_staged_files(staged: DataFrame, gap_minutes: int = 10) -> DataFrame:
+    """Canonical files staged more than once, with their loads."""
+    return (_load_stamps(staged, gap_minutes).groupBy("file_key").agg(
+        F.count_if("begins").alias("loads"),
         F.sum("n").cast("bigint").alias("rows"),
         F.min("loaded_at").alias("first_load"),
         F.max("loaded_at").alias("last_load"))
         .where(F.col("loads") > 1))
 
 
+def latest_loads(staged: DataFrame, gap_minutes: int = 10) -> DataFrame:
+    """The rows of each file's last load; lines repeated within it all stay."""
+    begun = (_load_stamps(staged, gap_minutes).where("begins").groupBy("file_key").agg(F.max("loaded_at").alias("_begun")))
+    return staged.join(begun, "file_key").where(F.col("loaded_at") >= F.col("_begun")).drop("_begun")
+
+
 def late_staged_rows(staged: DataFrame, grace_days: int = 14) -> DataFrame:
     """Per vendor and week, rows loaded more than ``grace_days`` after the week ended."""
     rows = staged.select(vendor_of_key(F.col("file_key")).alias("vendor"),

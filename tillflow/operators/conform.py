@@ -114,29 +114,31 @@ def drop_summary_rows(body: DataFrame, positions: DataFrame) -> DataFrame:
     return rows.where(F.col("anchor_pos").isNull() | ~F.coalesce(drop, F.lit(False))).drop("anchor_pos")
 
 
+def wide_lines(body: DataFrame) -> DataFrame:
+    """Data rows of wide reports with the fields that stand before the weeks.
+
+    The first two columns are the store label and item; the column headed ``UPC``
+    is the barcode.
+    """
+    upc_pos = F.array_position(F.col("header"), F.lit("UPC"))
+    label = F.get(F.col("cells"), 0)
+    code, name = split_store_label(label)
+    return body.select(
+        "file_id", "row_no", "vendor", label.alias("store_label"), code.alias("store_code"),
+        F.when(label.contains("-"), name).alias("store_name"), F.get(F.col("cells"), 1).alias("item"),
+        F.when(upc_pos > 0, F.get(F.col("cells"), (upc_pos - 1).cast("int"))).alias("upc"), "header", "cells")
+
+
 def unpivot_weeks(body: DataFrame) -> DataFrame:
     """One row per wide-report data row and week column.
 
-    The first two columns are the store label and item, the column headed
-    ``UPC`` is the barcode and every other column is a week; NULL cells stay.
+    Every column but the store label, the item and the barcode is a week; NULL
+    cells stay.
     """
-    upc_pos = F.array_position(F.col("header"), F.lit("UPC"))
-    weeks = body.select(
-        "file_id", "row_no", "vendor",
-        F.get(F.col("cells"), 0).alias("store_label"),
-        F.get(F.col("cells"), 1).alias("item"),
-        F.when(upc_pos > 0, F.get(F.col("cells"), (upc_pos - 1).cast("int"))).alias("upc"),
-        F.posexplode("header").alias("pos", "week_label"),
-        "cells",
-    ).where((F.col("pos") >= 2) & ~F.coalesce(F.col("week_label") == "UPC", F.lit(False)))
-    code, name = split_store_label(F.col("store_label"))
-    return weeks.select(
-        "file_id", "row_no", "vendor", "store_label",
-        code.alias("store_code"),
-        F.when(F.col("store_label").contains("-"), name).alias("store_name"),
-        "item", "upc", "week_label",
-        F.get(F.col("cells"), F.col("pos")).alias("sale"),
-    )
+    fields = ["file_id", "row_no", "vendor", "store_label", "store_code", "store_name", "item", "upc"]
+    weeks = wide_lines(body).select(*fields, "cells", F.posexplode("header").alias("pos", "week_label"))
+    return (weeks.where((F.col("pos") >= 2) & ~F.coalesce(F.col("week_label") == "UPC", F.lit(False)))
+            .select(*fields, "week_label", F.get(F.col("cells"), F.col("pos")).alias("sale")))
 
 
 def conform_long(rows: DataFrame, positions: DataFrame) -> DataFrame:

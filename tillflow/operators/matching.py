@@ -103,6 +103,15 @@ def match_upc_cascade(df: DataFrame, products: DataFrame, upc_col: str = "produc
             .drop(key, "_m_prod", "_m_tier"))
 
 
+def match_lowest_product(df: DataFrame, products: DataFrame, upc_col: str = "product_upc") -> DataFrame:
+    """Attach ``prod_id`` by the same keys to every row, once: the lowest where several match, 0 where none does."""
+    rows = df.drop("prod_id").withColumn("_upc_key", clean_upc(F.col(upc_col)))
+    upcs = rows.select(F.col("_upc_key").alias("upc")).where("upc is not null").distinct()
+    lowest = upc_match_map(upcs, products).groupBy(F.col("upc").alias("_upc_key")).agg(F.min("prod_id").alias("prod_id"))
+    return (rows.join(bounded_broadcast(lowest), "_upc_key", "left").drop("_upc_key")
+            .withColumn("prod_id", F.coalesce("prod_id", F.lit(0)).cast("bigint")))
+
+
 def match_upc_exact(df: DataFrame, products: DataFrame, upc_col: str = "product_upc") -> DataFrame:
     """Left join on exact trimmed UPC; a UPC held by several products gives
     one row per product, no match one row with NULL ``prod_id``."""

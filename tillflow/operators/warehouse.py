@@ -11,21 +11,25 @@ from tillflow.operators.locations import keys_used, resolve_geography, resolve_l
 FACT_COLUMNS = ("loc_id", "prod_id", "trans_date", "trans_qty", "total_sales")
 
 
-def to_transactions(resolved: DataFrame) -> DataFrame:
-    """The twelve audit columns of rows carrying geography and location ids.
+def with_fact_values(rows: DataFrame) -> DataFrame:
+    """Add ``trans_date``, ``trans_qty`` and ``total_sales`` as facts hold them.
 
     The date comes from the staged week ending (never the transaction date);
     measures become fixed decimals rounded half up, with out-of-range values
     NULL rather than failing the load.
     """
-    return resolved.select(
+    return rows.withColumns({"trans_date": week_ending_date(F.col("week_ending")),
+                             "trans_qty": F.col("eq_units").try_cast("decimal(18,2)"),
+                             "total_sales": F.col("sales").try_cast("decimal(18,4)")})
+
+
+def to_transactions(resolved: DataFrame) -> DataFrame:
+    """The twelve audit columns of rows carrying geography and location ids."""
+    return with_fact_values(resolved).select(
         F.col("loc_id").cast("bigint"), F.col("prod_id").cast("bigint"), "store_code",
         F.col("city_id").cast("bigint"), F.col("state_id").cast("bigint"),
         F.col("county_id").cast("bigint"), "address",
-        F.col("keys_used"), "product_upc",
-        week_ending_date(F.col("week_ending")).alias("trans_date"),
-        F.col("eq_units").try_cast("decimal(18,2)").alias("trans_qty"),
-        F.col("sales").try_cast("decimal(18,4)").alias("total_sales"),
+        "keys_used", "product_upc", "trans_date", "trans_qty", "total_sales",
     )
 
 

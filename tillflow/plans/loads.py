@@ -20,23 +20,28 @@ from tillflow.streaming.batches import read_batches
 from tillflow.tables import Tables, read_dimension
 
 
-def write_canonical_csv(rows: DataFrame, members: DataFrame, root: str) -> None:
-    """One CSV with header per accepted file, under vendor, batch and file name.
+def canonical_names(members: DataFrame) -> DataFrame:
+    """``file_id`` with the vendor, batch and name of its canonical CSV file.
 
-    Rows are grouped by file so each file's rows are written by one task; the
-    layout is ``<root>/vendor=<v>/batch=<ts>/file=<name>.csv/part-*.csv``.
     Files of one batch that share a name get a number, so none is merged.
+    Characters that folder names cannot hold as they are become ``_``.
     """
+    base = F.regexp_replace(F.coalesce(F.col("name"), F.col("file_name")), r"\.[^.]*$", "")
     names = members.select("file_id", "vendor",
                            F.coalesce(F.date_format("batch_ts", "yyyy-MM-dd'T'HH-mm-ss"), F.lit("now")).alias("batch"),
-                           F.regexp_replace(F.coalesce(F.col("name"), F.col("file_name")), r"\.[^.]*$", "")
-                           .alias("base"))
+                           F.regexp_replace(base, r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""", "_").alias("base"))
     number = F.row_number().over(Window.partitionBy("vendor", "batch", "base").orderBy("file_id"))
-    names = names.withColumn("number", number).withColumn(
-        "base", F.when(F.col("number") > 1, F.concat_ws("-", "base", "number")).otherwise(F.col("base"))).drop("number")
-    out = (rows.join(names, "file_id")
-           .withColumn("file", F.concat(F.col("base"), F.lit(".csv"))).drop("base"))
-    (out.repartition("vendor", "batch", "file")
+    numbered = F.when(number > 1, F.concat_ws("-", "base", number)).otherwise(F.col("base"))
+    return names.select("file_id", "vendor", "batch", F.concat(numbered, F.lit(".csv")).alias("file"))
+
+
+def write_canonical_csv(rows: DataFrame, members: DataFrame, root: str) -> None:
+    """One CSV with header per accepted file, under vendor, batch and file name.
+
+    Rows are grouped by file so each file's rows are written by one task; the
+    layout is ``<root>/vendor=<v>/batch=<ts>/file=<name>.csv/part-*.csv``.
+    """
+    (rows.join(canonical_names(members), "file_id").repartition("vendor", "batch", "file")
      .write.mode("overwrite").option("header", True).option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
      .partitionBy("vendor", "batch", "file").csv(root))
 
@@ -74,6 +79,19 @@ def run_file_transform(spark: SparkSession, folder: str, out: str, grown: str) -
     return batch
 
 
+def load_complete_files(batch: ReportBatch, out: str) -> DataFrame:
+    """Write canonical rows of files whose every line has a product; hold the others back.
+
+    Held files go to ``<out>/quarantine`` with the UPCs that nothing matched, the
+    rows of the others to ``<out>/canonical_rows``. Returns the decision per file.
+    """
+    batch.completeness.write.mode("overwrite").parquet(f"{out}/completeness")
+    decided = batch.files.sparkSession.read.parquet(f"{out}/completeness")
+    decided.where("held").write.mode("overwrite").parquet(f"{out}/quarantine")
+    batch.canonical_rows.join(decided.where("not held").select("file_id"), "file_id", "left_semi").write.mode("overwrite").parquet(f"{out}/canonical_rows")
+    return decided
+
+
 def grow_location_dimensions(staged: DataFrame, dims: dict[str, DataFrame], rules: VendorRules,
                              out: str) -> dict[str, DataFrame]:
     """Add new states, counties and cities, then new locations, as appends.

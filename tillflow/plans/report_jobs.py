@@ -11,9 +11,10 @@ from tillflow.functions.text import (normalize_flavour, normalize_strength, norm
                                      plain_number, split_store_label, strip_ws)
 from tillflow.operators import audits, conform
 from tillflow.operators.dimensions import house_brand_id, resolve_brand
+from tillflow.plans.loads import load_complete_files
 from tillflow.plans.reports import ReportBatch
 from tillflow.sources import files as landed
-from tillflow.session import spread
+from tillflow.session import scratch_path, spread
 from tillflow.sources.paths import path_metadata
 from tillflow.tables import Tables
 
@@ -220,3 +221,15 @@ def file_transform_job(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical rows of every accepted landed report."""
     return report_batch(spark, folder).canonical_rows
 
+
+
+def unmatched_file_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which accepted report files are held back because a product of theirs is unknown.
+
+    Held files and the canonical rows of all others are written to a new scratch folder.
+    """
+    batch = report_batch(spark, folder)
+    try:
+        return load_complete_files(batch, scratch_path(spark, "complete-files"))
+    finally:
+        batch.unpersist()

@@ -22,6 +22,7 @@ from tillflow.config import (DAILY, HOUSE_BRAND, LONG_LAYOUTS, MARKET, MARKET_BR
                              MARKET_STRENGTH_HEADER, WIDE, VendorRules)
 from tillflow.functions.dates import date_text, parse_period
 from tillflow.functions.text import normalize_zip, plain_number, strip_ws
+from tillflow.functions.upc import clean_upc
 from tillflow.operators import conform, matching
 from tillflow.operators.dimensions import discover_products
 from tillflow.operators.warehouse import recent_loaded_weeks
@@ -217,6 +218,26 @@ class ReportBatch:
         """Products to add to the dimension from this batch's market reports."""
         return self.product_candidates.where(F.col("prod_id").isNotNull())
 
+    # --- completeness -----------------------------------------------------------------
+
+    @cached_property
+    def completeness(self) -> DataFrame:
+        """Per accepted file: its lines, those whose product no key matches, and whether that holds it back."""
+        upcs = ["file_id", "layout", "c_product_upc"]
+        wide = conform.wide_lines(self.body.where(F.col("layout") == WIDE)).withColumns({"week_label": F.lit(None), "sale": F.lit(None)})
+        store_lines = (self.long_conformed.where(F.col("layout") == DAILY).select(*upcs)
+                       .unionByName(conform.conform_wide(wide, self.rules).withColumn("layout", F.lit(WIDE)).select(*upcs)))
+        market_lines = self.long_conformed.where(F.col("layout") == MARKET).select(*upcs)
+        all_products = self.known_products.unionByName(self.discovered_products.select("prod_id", "upc"))
+        matched = (matching.match_lowest_product(store_lines, self.products, "c_product_upc")
+                   .unionByName(matching.match_lowest_product(market_lines, all_products, "c_product_upc")))
+        unmatched = F.col("prod_id") == 0
+        per_file = matched.groupBy("file_id").agg(
+            F.count(F.lit(1)).alias("lines"), F.count_if(unmatched).alias("unmatched_lines"),
+            F.array_sort(F.collect_set(F.when(unmatched, clean_upc(F.col("c_product_upc"))))).alias("unmatched_upcs"))
+        return (self.verdicts.where(F.col("verdict") == "accepted").join(per_file, "file_id")
+                .select("file_id", "vendor", "lines", "unmatched_lines", "unmatched_upcs", (F.col("unmatched_lines") > 0).alias("held")))
+
     # --- canonical rows -------------------------------------------------------------
 
     def _accepted_only(self, df: DataFrame) -> DataFrame:
