@@ -19,12 +19,12 @@ def test_csv_records_rules():
     assert list(landed.csv_records(data)) == [["a", "b"], ["x\ny", None], [None, None, None]]
 
 
-def _xlsx(rows_xml: str, with_rels: bool = True, shared: list[str] | None = None) -> bytes:
+def _xlsx(rows_xml: str, with_rels: bool = True, shared: list[str] | None = None, styles: str = "", properties: str = "") -> bytes:
     buf = io.BytesIO()
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     with zipfile.ZipFile(buf, "w") as zf:
         zf.writestr("xl/workbook.xml", f'<workbook {ns} xmlns:r="http://schemas.openxmlformats.org/'
-                    'officeDocument/2006/relationships"><sheets><sheet name="S" sheetId="1" r:id="rId1"/>'
+                    'officeDocument/2006/relationships">' + properties + '<sheets><sheet name="S" sheetId="1" r:id="rId1"/>'
                     '</sheets></workbook>')
         if with_rels:
             zf.writestr("xl/_rels/workbook.xml.rels",
@@ -33,6 +33,8 @@ def _xlsx(rows_xml: str, with_rels: bool = True, shared: list[str] | None = None
             part = "xl/worksheets/data.xml"
         else:
             part = "xl/worksheets/sheet1.xml"
+        if styles:
+            zf.writestr("xl/styles.xml", f"<styleSheet {ns}>{styles}</styleSheet>")
         if shared:
             items = "".join(f"<si><t>{s}</t></si>" for s in shared)
             zf.writestr("xl/sharedStrings.xml", f"<sst {ns}>{items}</sst>")
@@ -48,6 +50,25 @@ def test_workbook_rows_values_and_gaps():
         assert got == [["Title"], [], [None, "UPC", "202412", "2.5"]]
 
 
+def test_workbook_dates_in_both_systems():
+    codes = ["yyyy-mm-dd", "#,##0.00", "[$-409]d-mmm-yy;@", "[h]:mm:ss", '0 "days"', "mm:ss", "mmm"]
+    styles = ("<numFmts>" + "".join(f'<numFmt numFmtId="{164 + i}" formatCode="{c.replace(chr(34), "&quot;")}"/>' for i, c in enumerate(codes)) + "</numFmts><cellXfs>"
+              + "".join(f'<xf numFmtId="{n}"/>' for n in (0, 14, 20, *range(164, 164 + len(codes)))) + "</cellXfs>")
+    row = "".join(f'<c s="{s}"><v>45297.5</v></c>' for s in range(3 + len(codes)))
+    row += '<c s="1"><v>59</v></c><c s="1"><v>61</v></c><c s="1"><v>0.5</v></c><c s="1"><v>9e9</v></c><c s="1" t="str"><v>7</v></c><c t="d"><v>2024-01-06T00:00:00</v></c>'
+    noon, number = "2024-01-06 12:00:00", "45297.5"
+    shown = [number, noon, number, noon, number, noon, number, number, number, noon]
+    rest = ["0.5", "9000000000", "7", "2024-01-06 00:00:00"]
+    assert landed.workbook_rows(_xlsx(f"<row>{row}</row>", styles=styles)) == [shown + ["1900-02-28 00:00:00", "1900-03-01 00:00:00"] + rest]
+    later = landed.workbook_rows(_xlsx(f"<row>{row}</row>", styles=styles, properties='<workbookPr date1904="1"/>'))[0]
+    assert (later[1], later[10], later[12]) == ("2028-01-07 12:00:00", "1904-02-29 00:00:00", "1904-01-01 12:00:00")
+
+
+def test_an_archive_without_content_is_bad(spark):
+    files = spark.createDataFrame([("a.zip", None)], "path string, content binary")
+    assert [r["error"] for r in landed.expand_archives(files).collect()] == [r["error"] for r in landed.members_of(landed.decode_files(files)).collect()] == ["bad_zip"]
+
+
 def _zip(members: dict[str, bytes]) -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:

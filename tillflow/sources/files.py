@@ -11,6 +11,7 @@ tasks, so throughput scales with the number of executors.
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import posixpath
 import re
@@ -75,7 +76,7 @@ def _expand_batches(batches):
         rows, held = [], 0
         for path, content in zip(pdf["path"], pdf["content"]):
             if path.lower().endswith(ZIP_EXT):
-                members = _zip_members(bytes(content), "")
+                members = _zip_members(bytes(content or b""), "")
             else:
                 members = [(None, content, None)]
             for member, data, error in members:
@@ -187,7 +188,56 @@ def number_text(raw: str) -> str:
     return repr(value)
 
 
-def _cell_text(c, shared: list[str]) -> str | None:
+#: Number formats that every workbook has and that show a calendar date.
+BUILT_IN_DATES = frozenset([*range(14, 18), 22, *range(27, 32), 36, *range(50, 55), 57, 58])
+
+#: Parts of a format code that are shown as they are, or that only set a colour, a language or a condition.
+_FORMAT_LITERALS = re.compile(r'"[^"]*"|\\.|_.|\*.|\[[^\]]*\]')
+
+#: Day 0 of the two date systems. The first one counts a 29 February 1900, so its later days are one too high.
+EPOCH_1900, EPOCH_1904 = dt.datetime(1899, 12, 31), dt.datetime(1904, 1, 1)
+
+
+def shows_date(code: str) -> bool:
+    """Whether a number format shows years, days or month names, not only a time or a number."""
+    shown = _FORMAT_LITERALS.sub("", code.split(";")[0]).lower()
+    return "general" not in shown and any(part in shown for part in ("y", "d", "mmm"))
+
+
+def _date_styles(zf: zipfile.ZipFile) -> frozenset[int]:
+    """Numbers of the cell styles that show a number as a calendar date."""
+    if "xl/styles.xml" not in zf.namelist():
+        return frozenset()
+    root = ET.fromstring(zf.read("xl/styles.xml"))
+    dates = {str(i) for i in BUILT_IN_DATES}
+    for own in root.findall("m:numFmts/m:numFmt", _NS):
+        (dates.add if shows_date(own.get("formatCode", "")) else dates.discard)(own.get("numFmtId"))
+    return frozenset(i for i, style in enumerate(root.findall("m:cellXfs/m:xf", _NS)) if style.get("numFmtId") in dates)
+
+
+def _counts_from_1904(zf: zipfile.ZipFile) -> bool:
+    if "xl/workbook.xml" not in zf.namelist():
+        return False
+    properties = ET.fromstring(zf.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+    return properties is not None and properties.get("date1904", "").lower() in ("1", "true")
+
+
+def date_text(raw: str, from_1904: bool = False) -> str:
+    """A serial day number as ``YYYY-MM-DD HH:MM:SS``; a number that is no date stays one."""
+    try:
+        days = float(raw)
+        if from_1904:
+            start = EPOCH_1904
+        elif days >= 1:
+            start = EPOCH_1900 - dt.timedelta(days=days >= 60)
+        else:
+            return number_text(raw)
+        return (start + dt.timedelta(seconds=round(days * 86400))).strftime("%Y-%m-%d %H:%M:%S")
+    except (ValueError, OverflowError):
+        return number_text(raw)
+
+
+def _cell_text(c, shared: list[str], date_styles: frozenset[int] = frozenset(), from_1904: bool = False) -> str | None:
     kind = c.get("t")
     if kind == "inlineStr":
         is_ = c.find("m:is", _NS)
@@ -203,6 +253,10 @@ def _cell_text(c, shared: list[str]) -> str | None:
             text = v.text
         elif kind == "b":
             text = "TRUE" if v.text.strip() == "1" else "FALSE"
+        elif kind == "d":
+            text = v.text.strip().replace("T", " ").rstrip("Z")
+        elif int(c.get("s") or 0) in date_styles:
+            text = date_text(v.text.strip(), from_1904)
         else:
             text = number_text(v.text.strip())
     return text if text not in (None, "") else None
@@ -216,7 +270,7 @@ def workbook_rows(data: bytes) -> list[list[str | None]]:
     """
     zf = zipfile.ZipFile(io.BytesIO(data))
     sheet = ET.fromstring(zf.read(_first_sheet_part(zf)))
-    shared = _shared_strings(zf)
+    shared, date_styles, from_1904 = _shared_strings(zf), _date_styles(zf), _counts_from_1904(zf)
     rows: dict[int, dict[int, str]] = {}
     next_row = 0
     for row in sheet.iter(f"{{{_NS['m']}}}row"):
@@ -229,7 +283,7 @@ def workbook_rows(data: bytes) -> list[list[str | None]]:
             ref = _CELL_REF.match(c.get("r", ""))
             col = _col_index(ref.group(1)) if ref else next_col
             next_col = col + 1
-            text = _cell_text(c, shared)
+            text = _cell_text(c, shared, date_styles, from_1904)
             if text is not None:
                 values[col] = text
         if values:
@@ -289,7 +343,7 @@ def _decode_batches(batches):
         for path, content, parse in zip(pdf["path"], pdf["content"], parse_flags):
             if path.lower().endswith(ZIP_EXT):
                 members = [(m, d, e, posixpath.basename(m) if m else posixpath.basename(path))
-                           for m, d, e in _zip_members(bytes(content), "")]
+                           for m, d, e in _zip_members(bytes(content or b""), "")]
             else:
                 members = [(None, bytes(content) if content is not None else None, None, path.rsplit("/", 1)[-1])]
             for member, data, error, name in members:
