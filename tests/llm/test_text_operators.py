@@ -186,6 +186,25 @@ def test_short_shared_lines_go_unless_they_are_ordinary(spark):
     assert got == {i: f"Own text {i} says yes and yes, home and home.\nYes.\nMore of text {i}.\nThe end of {i}.\n " if i < 100 else text for i, text, _ in rows}
 
 
+def test_shared_lines_without_words_go(spark):
+    docs = spark.createDataFrame([(i, f"Own text {i} of some length.\n* * *\nAnd its end {i}.\n---\nLast {i}", f"s{i}") for i in range(12)], "doc_id long, text string, source string")
+    assert {r["text"] for r in line_dedup.remove_shared_lines(docs).collect()} == {f"Own text {i} of some length.\nAnd its end {i}.\nLast {i}" for i in range(12)}
+
+
+def test_copied_pages_lose_only_real_boilerplate(spark):
+    footer = "All rights reserved by the made-up press."
+    page = "A made-up page that twelve sites copy.\nIts second line is longer than the first.\n" + footer
+    rows = [(i, page, f"s{i}") for i in range(12)] + [(100 + i, f"Text {i} of a site of its own.\n{footer}", f"t{i}") for i in range(12)]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {i: text.removesuffix("\n" + footer) for i, text, _ in rows}
+
+
+def test_signs_that_are_no_letters_have_no_language(spark):
+    docs = spark.createDataFrame([(1, "the cat and the dog", "en"), (2, "½ ² ① Ⅷ", None), (3, "ª", None)], "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(docs, language.fit_languages(docs)).collect()}
+    assert found == {1: "en", 2: "und", 3: "en"}
+
+
 def test_mix_meets_its_targets(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     rows = mixing.mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id").collect()

@@ -12,18 +12,17 @@ language first in order.
 
 from __future__ import annotations
 
-import re
+from collections import defaultdict
 
+import regex
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.batches import bounded_sample, fold, map_texts, quoted, read_table
-from tillflow.llm.words import most_varied, neighbours
 
-#: Training documents per language, and characters taken from each of them.
+#: Training documents per language, at most.
 SAMPLE_PER_LANGUAGE = 1000
-SAMPLE_CHARS = 2000
 
 DICTIONARY_WORDS = 3000
 
@@ -36,21 +35,29 @@ LEVEL = 3
 LEAST_MARGIN = 0.002
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def fit_languages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                   per_language: int = SAMPLE_PER_LANGUAGE) -> dict[str, bytes]:
     """The common words of each language, the most common last.
 
-    It comes from at most ``per_language`` documents of each language, from the
-    middle of each, so its size does not depend on the size of the corpus.
+    They come from the whole texts of at most ``per_language`` documents of each
+    language. A word counts once for every different word before it, so copies of
+    a document add no more than one of them. Spark counts; only the words found
+    reach the driver.
     """
     known = docs.where(quoted(lang_col).isNotNull() & quoted(text_col).isNotNull())
     chosen = bounded_sample(known.select(quoted(id_col).alias("id"), quoted(lang_col).alias("lang")), "lang", "id", per_language)
-    middle = F.substring(quoted(text_col), F.greatest(F.lit(1), F.floor((F.length(quoted(text_col)) - SAMPLE_CHARS) / 2)).cast("int"), F.lit(SAMPLE_CHARS))
-    rows = known.select(quoted(id_col).alias("id"), middle.alias("text")).join(chosen, "id").toPandas().sort_values(["lang", "id"])
-    return {lang: b" ".join(most_varied(neighbours(part["text"]), DICTIONARY_WORDS)) for lang, part in rows.groupby("lang")}
+    words = F.filter(F.split(F.lower(quoted(text_col)), r"[ \t-\r]+"), lambda word: word != "")
+    texts = known.select(quoted(id_col).alias("id"), words.alias("words")).join(F.broadcast(chosen), "id")
+    pairs = texts.select("lang", F.explode(F.transform("words", lambda word, at: F.struct(word.alias("word"), F.coalesce(F.get("words", at - 1), F.lit("")).alias("before")))).alias("x"))
+    counts = pairs.select("lang", "x.*").distinct().groupBy("lang", "word").count()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), F.desc("word")))
+    samples = defaultdict(list)
+    for lang, word in counts.withColumn("place", place).where(F.col("place") <= DICTIONARY_WORDS).orderBy("lang", F.desc("place")).select("lang", "word").collect():
+        samples[lang].append(word.encode())
+    return {lang: b" ".join(found) for lang, found in samples.items()}
 
 
 class CompressionClassifier:

@@ -5,13 +5,14 @@ line hash. Sketches of the parts of a table merge, so a line that is everywhere
 costs no more than a rare one. Lines whose estimate lies near the threshold are
 counted exactly. Lines at or above it are removed from every document.
 
-Short lines need a second sign, because "Yes." stands on many sites by chance.
-They are removed everywhere if they hold a word that seldom stands elsewhere,
-and otherwise only where the line before or after is shared too, as in a menu.
+A page that many sites copy would make boilerplate of all its lines. So a line
+must also stand in as many different texts, which are counted in the same way;
+copies are left to near-duplicate removal.
 
-A text that several rows hold and that would lose over half of itself is a copied
-page, whose lines are shared because of its copies; it stays whole and is left to
-near-duplicate removal.
+Short lines need a second sign, because "Yes." stands on many sites by chance.
+They are removed everywhere if they have no words at all, like a row of stars, or
+hold a word that seldom stands elsewhere, and otherwise only where the line before
+or after is shared too, as in a menu.
 
 Lines are compared without surrounding blanks; empty lines stay.
 
@@ -28,7 +29,6 @@ from pyspark.sql import functions as F
 from tillflow.llm.batches import keep_stage, quoted, read_table
 
 LEAST_SITES = 10
-MOST_REMOVED = 0.5
 
 #: Lines with fewer characters need a second sign.
 SHORT_CHARS = 20
@@ -57,30 +57,34 @@ def words(text):
 
 
 def shared_lines(docs: DataFrame, *, text_col: str = "text", site_col: str = "source", least_sites: int = LEAST_SITES) -> DataFrame:
-    """Every line that stands in documents of ``least_sites`` sites or more.
+    """Every line that stands in documents of ``least_sites`` sites or more, and in as many different texts.
 
     Columns: ``line``, its hash, ``uses`` and ``short``, the text of a short line.
     """
-    lines = (docs.select(F.xxhash64(quoted(site_col)).alias("site"), F.explode(F.split(quoted(text_col), "\n")).alias("text"))
-             .select("site", line_key(F.col("text")).alias("line"), F.when(F.length(bare(F.col("text"))) < SHORT_CHARS, bare(F.col("text"))).alias("short"))
+    whole = quoted(text_col)
+    lines = (docs.select(F.xxhash64(quoted(site_col)).alias("site"), F.xxhash64(whole).alias("page"), F.explode(F.split(whole, "\n")).alias("text"))
+             .select("site", "page", line_key(F.col("text")).alias("line"), F.when(F.length(bare(F.col("text"))) < SHORT_CHARS, bare(F.col("text"))).alias("short"))
              .where("line is not null"))
-    spread = keep_stage(lines.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(SKETCH_SIZE)).alias("sketch"), F.count("*").alias("uses"), F.first("short").alias("short"))
-                        .where(F.col("uses") >= least_sites).select("line", "uses", "short", F.hll_sketch_estimate("sketch").alias("sites"))
-                        .where(F.col("sites") >= least_sites * (1 - BAND)))
-    sure = F.col("sites") > least_sites * (1 + BAND)
+    sketch = lambda column: F.hll_sketch_agg(column, F.lit(SKETCH_SIZE))
+    spread = keep_stage(lines.groupBy("line").agg(sketch("site").alias("sites"), sketch("page").alias("pages"), F.count("*").alias("uses"), F.first("short").alias("short"))
+                        .where(F.col("uses") >= least_sites)
+                        .select("line", "uses", "short", F.least(F.hll_sketch_estimate("sites"), F.hll_sketch_estimate("pages")).alias("spread"))
+                        .where(F.col("spread") >= least_sites * (1 - BAND)))
+    sure = F.col("spread") > least_sites * (1 + BAND)
     near = spread.where(~sure)
-    exact = (lines.join(near.select("line"), "line", "left_semi").groupBy("line").agg(F.countDistinct("site").alias("exact_sites"))
-             .where(F.col("exact_sites") >= least_sites))
-    return spread.where(sure).drop("sites").union(near.join(exact, "line", "left_semi").drop("sites"))
+    exact = (lines.join(near.select("line"), "line", "left_semi").groupBy("line").agg(F.countDistinct("site").alias("sites"), F.countDistinct("page").alias("pages"))
+             .where((F.col("sites") >= least_sites) & (F.col("pages") >= least_sites)))
+    return spread.where(sure).drop("spread").union(near.join(exact, "line", "left_semi").drop("spread"))
 
 
 def telling_lines(docs: DataFrame, shared: DataFrame, *, text_col: str = "text", tied: float = TIED) -> DataFrame:
-    """``line`` of the shared lines that are boilerplate wherever they stand: long ones, and short ones with a word of their own."""
+    """``line`` of the shared lines that are boilerplate wherever they stand: long ones, and short ones without words or with one of their own."""
     uses = (docs.select(F.explode(words(quoted(text_col))).alias("word")).groupBy(F.xxhash64("word").alias("word")).agg(F.count("*").alias("word_uses")))
     parts = (shared.where("short is not null").select("line", "uses", F.explode(words(F.col("short"))).alias("word"))
              .where("word != ''").withColumn("word", F.xxhash64("word")))
     own = parts.join(uses, "word").where(F.col("uses") >= F.col("word_uses") * tied).select("line").distinct()
-    return shared.where("short is null").select("line").union(own)
+    wordless = F.size(F.filter(words(F.col("short")), lambda word: word != "")) == 0
+    return shared.where(F.col("short").isNull() | wordless).select("line").union(own)
 
 
 def remove_shared_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
@@ -95,16 +99,14 @@ def remove_shared_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
              .groupBy("used_in", "used_text").agg(F.sort_array(F.collect_set(F.struct("turn", "at", F.coalesce("telling", F.lit(False)).alias("telling")))).alias("found")))
     beside = lambda i, step: F.coalesce(F.get("found", i + step)["turn"] == F.get("found", i)["turn"] + step, F.lit(False))
     gone = F.transform(F.filter("found", lambda x, i: x["telling"] | beside(i, -1) | beside(i, 1)), lambda x: x["at"])
-    copies = docs.groupBy(F.xxhash64(text).alias("used_text")).agg(F.count("*").alias("rows")).where("rows > 1").select("used_text", F.lit(True).alias("copied"))
-    uses = found.select("used_in", "used_text", gone.alias("gone")).where(F.size("gone") > 0).join(copies, "used_text", "left")
+    uses = found.select("used_in", "used_text", gone.alias("gone")).where(F.size("gone") > 0)
     joined = docs.select(F.struct(*map(quoted, docs.columns)).alias("doc"), quoted(id_col).alias("doc_key"), F.xxhash64(text).alias("text_key"))
     joined = joined.join(uses, F.col("doc_key").eqNullSafe(F.col("used_in")) & (F.col("text_key") == F.col("used_text")), "left")
     whole = F.col("doc")[text_col]
-    split = joined.select("doc", "gone", "copied", F.when(F.col("gone").isNotNull(), F.split(whole, "\n")).alias("lines"))
+    split = joined.select("doc", "gone", F.when(F.col("gone").isNotNull(), F.split(whole, "\n")).alias("lines"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
-    cleaned = split.select("doc", "copied", F.when(F.col("gone").isNotNull(), F.array_join(F.transform(kept, lambda at: F.get("lines", at)), "\n")).alias("own"))
-    stays = F.col("own").isNull() | (F.col("copied").isNotNull() & (F.length("own") < F.length(whole) * (1 - MOST_REMOVED)))
-    return cleaned.select(*[F.when(stays, whole).otherwise(F.col("own")).alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns])
+    cleaned = split.select("doc", F.when(F.col("gone").isNotNull(), F.array_join(F.transform(kept, lambda at: F.get("lines", at)), "\n")).otherwise(whole).alias("own"))
+    return cleaned.select(*[F.col("own").alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def boilerplate_free_documents_job(spark: SparkSession, folder: str) -> DataFrame:
