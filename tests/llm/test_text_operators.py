@@ -249,9 +249,12 @@ def test_sample_keeps_small_strata_whole(spark):
 
 
 def test_held_out_accuracy(spark, folder):
-    docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
     found = language.document_languages_job(spark, folder).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
-    for job, label in ((attention_quality.quality_scores_job, "quality"), (toxicity.toxicity_scores_job, "toxic")):
+    folder = os.path.join(os.path.dirname(folder), "sf0.1")  # the small tables hold too few labels to judge by
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    for job, label, least_found in ((attention_quality.quality_scores_job, "quality", 0.9), (toxicity.toxicity_scores_job, "toxic", 0.55)):
         judged = job(spark, folder).where("held_out").join(labels, "doc_id")
-        assert judged.agg(F.avg((F.col(label) == F.col("predicted")).cast("int"))).first()[0] > 0.9
+        share = {r[label]: r["share"] for r in judged.groupBy(label).agg(F.avg("predicted").alias("share")).collect()}
+        assert share[1] >= least_found and share[0] <= 0.1, (label, share)

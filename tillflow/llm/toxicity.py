@@ -42,12 +42,12 @@ FOLDS = 5
 PARTS = 4
 
 #: A typical word follows this share of the toxic documents' number of different words, and this many more.
-LEAST_SHARE, LEAST_COUNT = 0.005, 2
+LEAST_SHARE, LEAST_COUNT = 0.03, 2
 #: ... and is this many times (as a logarithm) as frequent as in ordinary text.
 LEAST_LOG_RATIO = 2.5
 
 #: Bytes saved on a window that count as a sign, and as a strong one.
-SIGN, STRONG_SIGN = 3, 5
+SIGN, STRONG_SIGN = 2, 4
 
 #: A fast search for matches of five bytes, the length at which short windows differ most.
 SEARCH = {"strategy": zstandard.STRATEGY_DFAST, "min_match": 5, "hash_log": 17, "chain_log": 16, "window_log": 18}
@@ -76,8 +76,8 @@ class CompressionDistance:
                    and math.log((n + 0.5) / (usual.get(w, 0) + 0.5)) - scale > LEAST_LOG_RATIO}
         # The most frequent words stand last, where references are shortest.
         base = most_varied(usual, ORDINARY_WORDS)
-        self.ordinary = b" ".join(base).rjust(8)
-        self.toxic = b" ".join([*base, *most_varied(typical, len(typical))]).rjust(8)
+        self.ordinary = b" ".join([*base, b""]).rjust(8)
+        self.toxic = b" ".join([*base, *most_varied(typical, len(typical)), b""]).rjust(8)
         self.packers = None
 
     def __getstate__(self):
@@ -91,7 +91,7 @@ class CompressionDistance:
         words = words_of(text)
         saved = []
         for at in range(0, len(words), WINDOW_WORDS):
-            window = b" ".join(words[at:at + WINDOW_WORDS])
+            window = b" ".join([b"", *words[at:at + WINDOW_WORDS], b""])  # a blank on both sides lengthens the match of a short word
             saved.append(len(usual(window)) - len(odd(window)))
         top = sorted(saved, reverse=True)[:3] + [0, 0, 0]
         count = len(saved) + 1
