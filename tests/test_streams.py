@@ -69,3 +69,25 @@ def test_staging_stream_loads_each_csv_once(spark, tmp_path):
     assert len(rows) == 3
     assert set(rows) == {(key + "a.csv", None, "ACME", 2.0), (key + "a.csv", "0123", "ACME", 1.5),
                          (key + "b.csv", "999", None, 3.0)}
+
+
+def test_report_stream_adds_each_new_store_once(spark, data_root, tmp_path):
+    from tillflow.config import VendorRules
+    from tillflow.functions.text import norm_key
+    from tillflow.plans.loads import LOCATION_TABLES
+    folder = f"{data_root}/sf0.001"
+    tables = {n: spark.read.parquet(f"{folder}/{n}.parquet") for n in (*LOCATION_TABLES, "dim_product", "dim_brand", "fact_pos")}
+    rules = VendorRules.from_df(spark.read.parquet(f"{folder}/vendor_rules.parquet"))
+    files = spark.read.parquet(f"{folder}/report_files.parquet").where("path like '%tallgrass%'").drop("index")
+    arrivals, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # The second round brings the same reports again, under other names.
+    for part in (files, files.withColumn("path", F.regexp_replace("path", r"/([^/]*)$", "/again-$1"))):
+        part.coalesce(1).write.mode("append").parquet(arrivals)
+        q = jobs.report_stream(spark, arrivals, out, ckpt, rules, tables)
+        q.awaitTermination()
+        assert q.exception() is None
+    added = spark.read.parquet(f"{out}/dim_location")
+    stores = added.select(norm_key(F.col("loc_name")), norm_key(F.col("store_code")), "address", "city_id", "state_id", "county_id")
+    assert added.count() == stores.distinct().count() == added.select("loc_id").distinct().count() > 0
+    assert {r[0] for r in added.select("batch_id").distinct().collect()} == {0}
+    assert spark.read.parquet(f"{out}/canonical").where("batch_id = 1").count() > 0

@@ -92,6 +92,20 @@ def load_complete_files(batch: ReportBatch, out: str) -> DataFrame:
     return decided
 
 
+#: The location dimension and those it refers to.
+LOCATION_TABLES = ("dim_location", "dim_city", "dim_state", "dim_county")
+
+
+def new_store_rows(staged: DataFrame, dims: dict[str, DataFrame], rules: VendorRules, last_location_id: int = 0) -> dict[str, DataFrame]:
+    """The rows that each of ``LOCATION_TABLES`` lacks for the stores in canonical rows."""
+    known = locations.known_locations(*[dims[name] for name in LOCATION_TABLES])
+    added = dimensions.store_discovery(locations.new_stores(staged, known, rules), locations.unplaced_stores(staged, known, rules),
+                                       *[dims[name] for name in LOCATION_TABLES], last_location_id=last_location_id)
+    named = lambda kind: added["names"].where(F.col("kind") == kind).select(F.col("id").alias(f"{kind}_id"), F.col("name").alias(f"{kind}_name"))
+    rows = {"dim_location": added["locations"], "dim_city": added["cities"], "dim_state": named("state"), "dim_county": named("county")}
+    return {name: rows[name].select(dims[name].columns) for name in LOCATION_TABLES}
+
+
 def grow_location_dimensions(staged: DataFrame, dims: dict[str, DataFrame], rules: VendorRules,
                              out: str) -> dict[str, DataFrame]:
     """Add new states, counties and cities, then new locations, as appends.

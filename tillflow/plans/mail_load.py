@@ -13,19 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.config import VendorRules
-from tillflow.operators import dimensions, locations, routing, warehouse
+from tillflow.operators import locations, routing, warehouse
 from tillflow.operators.ids import max_id
 from tillflow.plans.ledger import LoadLedger
-from tillflow.plans.loads import canonical_names, write_canonical_csv
+from tillflow.plans.loads import LOCATION_TABLES, canonical_names, new_store_rows, write_canonical_csv
 from tillflow.plans.reports import ReportBatch
 from tillflow.session import release_lookups, scratch_path, spread
 from tillflow.sources.canonical import load_canonical_csv
 from tillflow.sources.mail import parse_mail
 from tillflow.tables import Tables, read_dimension
 
-LOCATION_TABLES = ("dim_location", "dim_city", "dim_state", "dim_county")
-
-
 def landed_reports(parsed: DataFrame, rules: VendorRules) -> DataFrame:
     """Vendor reports in mail as landed files: a path of its own for each attachment, below its vendor.
 
@@ -41,12 +38,8 @@ def landed_reports(parsed: DataFrame, rules: VendorRules) -> DataFrame:
 
 def grow_stores(ledger: LoadLedger, staged: DataFrame, dims: dict[str, DataFrame], rules: VendorRules) -> dict[str, DataFrame]:
     """Write the stores of this load that the dimensions lack, and return the dimensions with them."""
-    known = locations.known_locations(*[dims[name] for name in LOCATION_TABLES])
-    stores, places = locations.new_stores(staged, known, rules), locations.unplaced_stores(staged, known, rules)
-    added = dimensions.store_discovery(stores, places, *[dims[name] for name in LOCATION_TABLES], last_location_id=ledger.last_location_id)
-    named = lambda kind: added["names"].where(F.col("kind") == kind).select(F.col("id").alias(f"{kind}_id"), F.col("name").alias(f"{kind}_name"))
-    rows = {"dim_location": added["locations"], "dim_city": added["cities"], "dim_state": named("state"), "dim_county": named("county")}
-    return {name: dims[name].unionByName(ledger.write(name, rows[name].select(dims[name].columns))) for name in LOCATION_TABLES}
+    rows = new_store_rows(staged, dims, rules, ledger.last_location_id)
+    return {name: dims[name].unionByName(ledger.write(name, rows[name])) for name in LOCATION_TABLES}
 
 
 def load_mail(spark: SparkSession, folder: str, store: str) -> int | None:

@@ -21,7 +21,7 @@ from tillflow.config import VendorRules
 from tillflow.operators import routing
 from tillflow.operators.ids import max_id
 from tillflow.operators.warehouse import facts_from_transactions, transactions_load
-from tillflow.plans.loads import write_canonical_csv
+from tillflow.plans.loads import LOCATION_TABLES, new_store_rows, write_canonical_csv
 from tillflow.plans.reports import ReportBatch
 from tillflow.session import release_lookups
 from tillflow.sources.canonical import listed_root, parse_canonical_files
@@ -125,13 +125,24 @@ def report_stream(spark: SparkSession, files: str, out: str, checkpoint: str, ru
     Per batch: new products from market files are written first (so market
     rows of this and later batches match them), then verdicts, quarantined
     files, canonical rows and one canonical CSV per accepted file. Daily and
-    wide rows match the product dimension as given.
+    wide rows match the product dimension as given. Where ``tables`` holds all
+    location dimensions, the stores they lack are added to ``<out>/dim_location``
+    and its like, each once: a batch knows the stores of all batches before it.
     """
     source = _file_stream(spark, files, REPORT_FILE_SCHEMA, max_files)
     if tables["dim_product"].isEmpty():
         raise ValueError("the product dimension has no rows; every product would stay unmatched")
     base_max = max_id(tables["dim_product"], "prod_id")
 
+    def add_stores(rows: DataFrame, batch_id: int) -> None:
+        staged = rows.withColumn("file_key", F.concat_ws("/", F.lit("canonical"), "vendor", "file_id"))
+        dims = {}
+        for name in LOCATION_TABLES:
+            added = read_batches(spark, f"{out}/{name}", tables[name].schema, before=batch_id)
+            dims[name] = tables[name] if added is None else tables[name].unionByName(added.drop("batch_id"))
+        for name, new in new_store_rows(staged, dims, rules).items():
+            write_batch(new, f"{out}/{name}", batch_id)
+
     def transform(batch: DataFrame, batch_id: int) -> None:
         earlier = read_batches(spark, f"{out}/products", PRODUCT_SCHEMA, before=batch_id)
         added = earlier.where(F.col("prod_id").isNotNull()) if earlier is not None else None
@@ -146,6 +157,8 @@ def report_stream(spark: SparkSession, files: str, out: str, checkpoint: str, ru
             write_batch(work.canonical_rows, f"{out}/canonical", batch_id)
             written = spark.read.parquet(batch_path(f"{out}/canonical", batch_id))
             write_canonical_csv(written, work.members, batch_path(f"{out}/canonical_csv", batch_id))
+            if all(name in tables for name in LOCATION_TABLES):
+                add_stores(written.join(work.members.select("file_id", "vendor"), "file_id"), batch_id)
         finally:
             work.unpersist()
 
