@@ -34,6 +34,8 @@ CASES = [
     (sales_jobs.same_store_growth_job, sales_jobs.SAME_STORE_GROWTH_SQL),
     (sales_jobs.product_distribution_job, sales_jobs.PRODUCT_DISTRIBUTION_SQL),
     (sales_jobs.brand_market_share_job, sales_jobs.BRAND_MARKET_SHARE_SQL),
+    (sales_jobs.distribution_voids_job, sales_jobs.DISTRIBUTION_VOIDS_SQL),
+    (W.product_match_suggestions_job, W.PRODUCT_SUGGESTIONS_SQL),
 ]
 
 

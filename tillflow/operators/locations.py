@@ -19,6 +19,7 @@ from tillflow.operators.matching import vendor_of_key
 from tillflow.session import bounded_broadcast
 
 LOCATION_KEY = ("store_code", "store", "store_name", "address")
+PLACE_NAMES = ("city", "state", "county", "postal_code")
 GEO_LOCATION_KEY = ("store_code", "store_name", "city_id", "state_id", "county_id", "address")
 
 
@@ -65,6 +66,7 @@ def resolve_geography(df: DataFrame, cities: DataFrame, states: DataFrame,
 
     Names compare upper-trimmed. A city must also match the row's ZIP when the
     row has one; among candidates the lowest id wins, so one row stays one row.
+    Each combination of names is resolved once.
     """
     city_by_name = _lowest_id_by_name(cities, "city_name", "city_id", "_cid_n")
     city_by_zip = (cities.where(F.col("city_name").isNotNull() & F.col("postal_code").isNotNull())
@@ -73,20 +75,19 @@ def resolve_geography(df: DataFrame, cities: DataFrame, states: DataFrame,
                    .agg(F.min("city_id").alias("_cid_z")))
     state_map = _lowest_id_by_name(states, "state_name", "state_id", "_sid")
     county_map = _lowest_id_by_name(counties, "county_name", "county_id", "_kid")
-    rows = df.drop("city_id", "state_id", "county_id").withColumns({
+    keys = df.select(*PLACE_NAMES).distinct().withColumns({
         "_city_k": norm_key(F.col("city")), "_zip_k": F.trim(F.col("postal_code")),
         "_state_k": norm_key(F.col("state")), "_county_k": norm_key(F.col("county"))})
-    out = (
-        rows.join(city_by_name, F.col("_city_k") == F.col("_cid_n_name"), "left")
+    city_id = F.when(F.col("postal_code").isNull(), F.col("_cid_n")).otherwise(F.col("_cid_z"))
+    found = (
+        keys.join(city_by_name, F.col("_city_k") == F.col("_cid_n_name"), "left")
         .join(city_by_zip, (F.col("_city_k") == F.col("_cid_z_name")) & (F.col("_zip_k") == F.col("_cid_z_zip")),
               "left")
         .join(state_map, F.col("_state_k") == F.col("_sid_name"), "left")
         .join(county_map, F.col("_county_k") == F.col("_kid_name"), "left")
+        .select(*PLACE_NAMES, city_id.alias("city_id"), F.col("_sid").alias("state_id"), F.col("_kid").alias("county_id"))
     )
-    city_id = F.when(F.col("postal_code").isNull(), F.col("_cid_n")).otherwise(F.col("_cid_z"))
-    return (out.withColumns({"city_id": city_id, "state_id": F.col("_sid"), "county_id": F.col("_kid")})
-            .drop("_city_k", "_zip_k", "_state_k", "_county_k", "_cid_n_name", "_cid_n",
-                  "_cid_z_name", "_cid_z_zip", "_cid_z", "_sid_name", "_sid", "_kid_name", "_kid"))
+    return join_null_safe(df.drop("city_id", "state_id", "county_id"), bounded_broadcast(found), PLACE_NAMES)
 
 
 def location_candidates(keys: DataFrame, locations: DataFrame) -> DataFrame:

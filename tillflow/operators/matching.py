@@ -10,7 +10,9 @@ holds a tenth of all rows costs nothing extra.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.upc import clean_upc, drop_last, last12, upc_int
@@ -115,11 +117,10 @@ def match_lowest_product(df: DataFrame, products: DataFrame, upc_col: str = "pro
 def match_upc_exact(df: DataFrame, products: DataFrame, upc_col: str = "product_upc") -> DataFrame:
     """Left join on exact trimmed UPC; a UPC held by several products gives
     one row per product, no match one row with NULL ``prod_id``."""
-    dim = (products.select(clean_upc(F.col("upc")).alias("_dim_upc"), F.col("prod_id").alias("_dim_prod"))
-           .where(F.col("_dim_upc").isNotNull()))
     rows = df.drop("prod_id").withColumn("_upc_key", clean_upc(F.col(upc_col)))
-    out = rows.join(dim, F.col("_upc_key") == F.col("_dim_upc"), "left")
-    return out.drop("_upc_key", "_dim_upc").withColumnRenamed("_dim_prod", "prod_id")
+    dim = products.select(clean_upc(F.col("upc")).alias("_upc_key"), "prod_id")
+    held = dim.join(rows.select("_upc_key").distinct(), "_upc_key", "left_semi")
+    return rows.join(bounded_broadcast(held), "_upc_key", "left").drop("_upc_key")
 
 
 def match_summary(matched: DataFrame, group_col: str = "file_key") -> DataFrame:
@@ -178,3 +179,67 @@ def new_products(staged: DataFrame, products: DataFrame) -> DataFrame:
         .select("upc", F.col("first.product").alias("product"), F.col("first.file_key").alias("file_key"),
                 F.col("first.loaded_at").alias("first_seen"), "rows")
     )
+
+
+#: Least likeness of two descriptions, and how many products are suggested for a UPC.
+LIKENESS = 0.5
+SUGGESTIONS = 3
+
+
+def description_words(text: Column) -> Column:
+    """The distinct words of a description in upper case: runs of letters and digits."""
+    return F.array_distinct(F.regexp_extract_all(F.upper(text), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)))
+
+
+def _weighed_words(texts: DataFrame, key: str, weights: DataFrame, rarest: Column) -> DataFrame:
+    """Per text its ``words`` with their weights, rarest first, and their ``total`` weight.
+
+    A word that ``weights`` does not hold gets the weight ``rarest``.
+    """
+    word = F.struct((-F.coalesce("weight", rarest)).alias("order"), "word")
+    return (texts.select(key, F.explode("words").alias("word")).join(weights, "word", "left")
+            .groupBy(key).agg(F.array_sort(F.collect_list(word)).alias("words"))
+            .withColumn("total", F.aggregate("words", F.lit(0.0), lambda a, w: a - w["order"])))
+
+
+def _telling_words(least: float) -> Column:
+    """The rarest words of a text, of which any text that is like it has at least one.
+
+    What the words after them weigh together is less than two like texts share.
+    """
+    need = F.col("total") * (1 - least) + 1e-9
+    step = lambda s, w: F.struct((s["before"] - w["order"]).alias("before"),
+                                 F.when(s["before"] <= need, F.array_append(s["kept"], w["word"])).otherwise(s["kept"]).alias("kept"))
+    return F.aggregate("words", F.struct(F.lit(0.0).alias("before"), F.array().cast("array<string>").alias("kept")), step, lambda s: s["kept"])
+
+
+def product_suggestions(unmatched: DataFrame, products: DataFrame, least: float = LIKENESS, most: int = SUGGESTIONS) -> DataFrame:
+    """Products whose names are most like the descriptions of UPCs that no key matched.
+
+    ``unmatched`` has ``upc, product, rows``. Likeness is the weight of the words that
+    two texts share by the weight of all their words; rare words weigh more. Only
+    texts that share one of their rarest words are compared, which loses no pair of
+    the least likeness. Texts with the same words are compared once, and of
+    products with the same words only the lowest ids can be suggested.
+    """
+    words = lambda df, text: df.withColumn("key", F.array_sort(description_words(F.col(text)))).where(F.size("key") > 0)
+    named = words(products.select("prod_id", "prod_name"), "prod_name")
+    asked = words(unmatched.select("upc", "product", "rows"), "product")
+    count = named.count()
+    weights = (named.select(F.explode("key").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+               .select("word", F.log((count + 1) / (F.col("n") + 1)).alias("weight")))
+    rarest = F.lit(math.log(count + 1))
+    sides = {}
+    for side, texts in (("asked", asked), ("named", named)):
+        weighed = _weighed_words(texts.select("key").distinct().withColumn("words", F.col("key")), "key", weights, rarest)
+        sides[side] = weighed.select(F.struct(F.col("key"), F.col("total"), F.col("words")).alias(side), F.explode(_telling_words(least - 1e-6)).alias("word"))
+    pairs = sides["asked"].join(sides["named"], "word").drop("word").distinct()
+    shared = F.aggregate(F.filter("asked.words", lambda w: F.array_contains("named.key", w["word"])), F.lit(0.0), lambda a, w: a - w["order"])
+    either = F.col("asked.total") + F.col("named.total") - shared
+    like = (pairs.select(F.col("asked.key").alias("asked_key"), F.col("named.key").alias("key"),
+                         F.when(either > 0, F.round(shared / either, 6)).otherwise(0.0).alias("similarity")).where(F.col("similarity") >= least))
+    lowest = named.withColumn("at", F.row_number().over(Window.partitionBy("key").orderBy("prod_id"))).where(F.col("at") <= most).drop("at")
+    best = Window.partitionBy("asked_key").orderBy(F.desc("similarity"), "prod_id")
+    found = like.join(lowest, "key").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).drop("key")
+    return (asked.join(found, F.col("key") == F.col("asked_key"))
+            .select("upc", "rank", "product", "rows", "prod_id", "prod_name", "similarity"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.text import norm_key
+from tillflow.operators.locations import join_null_safe
 
 STORE, PANEL_MARKET = 1, 2
 
@@ -20,6 +21,10 @@ YEAR_DAYS = 364
 SMOOTHING = (0.05, 0.1, 0.2, 0.3, 0.45, 0.6, 0.8, 1.0)
 HORIZON = 4
 
+#: Days of facts that say what a store sells, and products suggested to each store.
+RANGE_DAYS = 91
+VOIDS = 10
+
 
 def placed_facts(facts: DataFrame, locations: DataFrame, loc_type: int, name: str) -> DataFrame:
     """Facts at locations of one type, with the location's upper-trimmed name."""
@@ -122,3 +127,27 @@ def brand_market_share(facts: DataFrame, locations: DataFrame, products: DataFra
     return sums.join(brands.select("brand_id", "brand_name"), "brand_id", "left").select(
         "market", "brand_id", "weeks", "brand_name", "units", "sales", "sales_last_year",
         ratio(F.col("sales"), F.sum("sales").over(market)).alias("share"), ratio(F.col("sales_last_year"), F.sum("sales_last_year").over(market)).alias("share_last_year"))
+
+
+def distribution_voids(facts: DataFrame, locations: DataFrame, days: int = RANGE_DAYS, voids: int = VOIDS) -> DataFrame:
+    """For each active store, the products it lacks that most stores of its banner and state sell.
+
+    The products of a group of peers are ranked once. A store that sells k of them
+    finds its first voids among the first k + ``voids`` ranks, so what it lacks follows
+    from the ranks that it sells, without pairing stores with products.
+    """
+    last = facts.agg(F.max("trans_date")).first()[0]
+    recent = facts.where((F.col("prod_id") != 0) & (F.col("trans_date") > F.date_sub(F.lit(last).cast("date"), days)))
+    sold = recent.groupBy("loc_id", "prod_id").agg(F.sum("trans_qty").alias("units")).where("units > 0")
+    sold = sold.join(locations.where(F.col("loc_type") == STORE).select("loc_id", norm_key(F.col("loc_name")).alias("banner"), "state_id"), "loc_id")
+    group = ["banner", "state_id"]
+    order = Window.partitionBy(*group).orderBy(F.desc("selling_stores"), F.desc("units"), "prod_id")
+    ranked = (sold.groupBy(*group, "prod_id").agg(F.count("*").alias("selling_stores"), F.sum("units").alias("units"))
+              .withColumn("place", F.row_number().over(order)))
+    stores = (join_null_safe(sold.select(*group, "prod_id", "loc_id"), ranked.select(*group, "prod_id", "place"), [*group, "prod_id"])
+              .groupBy(*group, "loc_id").agg(F.collect_list("place").alias("sells")))
+    peers = stores.groupBy(*group).agg(F.count("*").alias("peer_stores"))
+    lacks = F.slice(F.array_except(F.sequence(F.lit(1), F.size("sells") + voids), "sells"), 1, voids)
+    leads = join_null_safe(stores.select(*group, "loc_id", F.posexplode(lacks).alias("at", "place")), ranked, [*group, "place"], "inner")
+    return join_null_safe(leads, peers, group, "inner").select(
+        "loc_id", (F.col("at") + 1).alias("rank"), "prod_id", "selling_stores", "peer_stores", ratio(F.col("units"), F.col("selling_stores")).alias("units_per_store"))

@@ -32,6 +32,12 @@ def brand_market_share_job(spark: SparkSession, folder: str) -> DataFrame:
     return sales.brand_market_share(t.fact_pos, t.dim_location, t.dim_product, t.dim_brand)
 
 
+def distribution_voids_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products that each store lacks and most comparable stores sell."""
+    t = Tables(spark, folder)
+    return sales.distribution_voids(t.fact_pos, t.dim_location)
+
+
 SAME_STORE_GROWTH_SQL = """
 WITH stores AS (
     SELECT upper(trim(loc_name)) AS banner, loc_id, trans_date AS week, sum(trans_qty) AS u, sum(total_sales) AS s
@@ -69,3 +75,21 @@ SELECT s.*, brand_name, s.sales::DOUBLE / nullif(sum(s.sales) OVER m, 0)::DOUBLE
        s.sales_last_year::DOUBLE / nullif(sum(s.sales_last_year) OVER m, 0)::DOUBLE AS share_last_year
 FROM sums s LEFT JOIN dim_brand USING (brand_id) WINDOW m AS (PARTITION BY market, weeks)
 """
+
+DISTRIBUTION_VOIDS_SQL = """
+WITH sold AS (
+    SELECT loc_id, upper(trim(loc_name)) AS banner, state_id, prod_id, sum(trans_qty) AS units
+    FROM fact_pos JOIN dim_location USING (loc_id)
+    WHERE loc_type = 1 AND prod_id <> 0 AND trans_date > (SELECT max(trans_date) FROM fact_pos) - 91
+    GROUP BY ALL HAVING sum(trans_qty) > 0),
+stores AS (SELECT DISTINCT loc_id, banner, state_id FROM sold),
+peers AS (SELECT banner, state_id, count(*) AS peer_stores FROM stores GROUP BY ALL),
+range AS (SELECT banner, state_id, prod_id, count(*) AS selling_stores, sum(units) AS units FROM sold GROUP BY ALL),
+voids AS (
+    SELECT s.loc_id, r.*, row_number() OVER (PARTITION BY s.loc_id ORDER BY selling_stores DESC, units DESC, prod_id) AS rank
+    FROM stores s JOIN range r ON s.banner = r.banner AND s.state_id IS NOT DISTINCT FROM r.state_id
+    WHERE NOT EXISTS (SELECT 1 FROM sold o WHERE o.loc_id = s.loc_id AND o.prod_id = r.prod_id))
+SELECT loc_id, rank::INTEGER AS rank, prod_id, selling_stores, peer_stores, units::DOUBLE / selling_stores AS units_per_store
+FROM voids v JOIN peers p ON v.banner = p.banner AND v.state_id IS NOT DISTINCT FROM p.state_id
+WHERE rank <= 10
+"""

@@ -87,6 +87,11 @@ def unmatched_upc_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return matching.unmatched_upc_report(_cascade(Tables(spark, folder), "product", "loaded_at"))
 
 
+def product_match_suggestions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Known products that every unmatched UPC might be, by likeness of their descriptions."""
+    return matching.product_suggestions(materialize(unmatched_upc_report_job(spark, folder)), Tables(spark, folder).dim_product)
+
+
 def match_rate_by_vendor_week_job(spark: SparkSession, folder: str) -> DataFrame:
     """Share of staged rows whose product resolved, by vendor and week."""
     return matching.match_rate_by_vendor_week(_cascade(Tables(spark, folder), "week_ending"))
@@ -291,6 +296,22 @@ FROM m WHERE tier IS NULL AND trim(product_upc) <> ''
 GROUP BY trim(product_upc)
 """
 
+PRODUCT_SUGGESTIONS_SQL = "WITH u AS (" + UNMATCHED_UPCS_SQL + r"""),
+p AS (SELECT prod_id, prod_name, list_distinct(regexp_extract_all(upper(prod_name), '[\p{L}\p{Nd}]+')) AS words FROM dim_product),
+q AS (SELECT upc, product, rows, list_distinct(regexp_extract_all(upper(product), '[\p{L}\p{Nd}]+')) AS words FROM u),
+size AS (SELECT count(*) AS n FROM p WHERE len(words) > 0),
+held AS (SELECT word, count(*) AS n FROM (SELECT unnest(words) AS word FROM p) GROUP BY word),
+pw AS (SELECT prod_id, word, ln((size.n + 1) / (held.n + 1)) AS w FROM (SELECT prod_id, unnest(words) AS word FROM p) JOIN held USING (word), size),
+qw AS (SELECT upc, word, ln((size.n + 1) / (coalesce(held.n, 0) + 1)) AS w FROM (SELECT upc, unnest(words) AS word FROM q) LEFT JOIN held USING (word), size),
+shared AS (SELECT upc, prod_id, sum(qw.w) AS s FROM qw JOIN pw USING (word) GROUP BY ALL),
+scored AS (
+  SELECT upc, prod_id, CASE WHEN a.t + b.t - s > 0 THEN round(s / (a.t + b.t - s), 6) ELSE 0 END AS similarity
+  FROM shared JOIN (SELECT upc, sum(w) AS t FROM qw GROUP BY upc) a USING (upc) JOIN (SELECT prod_id, sum(w) AS t FROM pw GROUP BY prod_id) b USING (prod_id)),
+best AS (SELECT *, row_number() OVER (PARTITION BY upc ORDER BY similarity DESC, prod_id) AS rank FROM scored WHERE similarity >= 0.5)
+SELECT upc, rank::INTEGER AS rank, product, rows, prod_id, prod_name, similarity
+FROM best JOIN q USING (upc) JOIN p USING (prod_id) WHERE rank <= 3
+"""
+
 MATCH_RATES_SQL = "WITH m AS (" + _cascade_sql(", week_ending") + """)
 SELECT split_part(file_key, '/', 2) AS vendor, week_ending, count(*) AS rows, count(tier) AS matched,
        count(tier) / count(*) AS rate

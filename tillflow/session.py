@@ -139,29 +139,47 @@ def spread(df, key: str):
     return df.repartition(cores, key)
 
 
-# Largest derived lookup (in rows) that is sent whole to every executor. Key
-# maps of distinct barcodes or store keys stay far below it; beyond it the
+# Largest derived lookup that is sent whole to every executor, in rows and in
+# bytes. Key maps of distinct barcodes or store keys stay far below; beyond it the
 # join falls back to a shuffle join, where adaptive execution splits skew.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 256 << 20
 
 
 _LOOKUPS: list = []
 
 
-def bounded_broadcast(df, max_rows: int = BROADCAST_ROW_LIMIT):
+def row_bytes(df):
+    """About how many bytes a row takes: 16 for each column, and the length of its text, bytes or nested values."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    size = F.lit(16 * len(df.columns))
+    for field in df.schema.fields:
+        column = F.col("`" + field.name.replace("`", "``") + "`")
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            column = F.to_json(F.struct(column))
+        elif not isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            continue
+        size = size + F.coalesce(F.octet_length(column), F.lit(0))
+    return size.cast("long")
+
+
+def bounded_broadcast(df, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT):
     """Cache a derived lookup and broadcast it only if its size is bounded.
 
-    The lookup is cached (so it is computed once), counted, and marked for
-    broadcast when it has at most ``max_rows`` rows; otherwise it is returned
-    unmarked and Spark plans a shuffle join. A lost cached block is simply
-    recomputed. ``release_lookups`` frees the cached lookups.
+    The lookup is cached (so it is computed once), measured, and marked for
+    broadcast when it has at most ``max_rows`` rows and ``max_bytes`` bytes;
+    otherwise it is returned unmarked and Spark plans a shuffle join. A lost
+    cached block is simply recomputed. ``release_lookups`` frees the cached lookups.
     """
     from pyspark import StorageLevel
     from pyspark.sql import functions as F
 
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     _LOOKUPS.append(cached)
-    return F.broadcast(cached) if cached.count() <= max_rows else cached
+    rows, size = cached.agg(F.count("*"), F.coalesce(F.sum(row_bytes(cached)), F.lit(0))).first()
+    return F.broadcast(cached) if rows <= max_rows and size <= max_bytes else cached
 
 
 def release_lookups() -> None:
