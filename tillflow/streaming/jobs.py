@@ -39,7 +39,7 @@ STAGED_SCHEMA = (
 )
 
 
-def _file_stream(spark: SparkSession, folder: str, schema: str, max_files: int | None) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, schema: str, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -76,7 +76,7 @@ def fact_stream(spark: SparkSession, staged: str, out: str, checkpoint: str, dim
     transactions of a batch are written first and the facts are read back
     from them, so facts never run ahead of the audit table.
     """
-    source = _file_stream(spark, staged, STAGED_SCHEMA, max_files)
+    source = file_stream(spark, staged, STAGED_SCHEMA, max_files)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         tx = transactions_load(batch, dims["dim_location"], dims["dim_city"], dims["dim_state"],
@@ -96,7 +96,7 @@ def mail_stream(spark: SparkSession, objects: str, out: str, checkpoint: str, ru
                 max_files: int | None = None, available_now: bool = True,
                 processing_time: str | None = None) -> StreamingQuery:
     """Land vendor attachments of arriving mail; record skips and alerts."""
-    source = _file_stream(spark, objects, MAIL_OBJECT_SCHEMA, max_files)
+    source = file_stream(spark, objects, MAIL_OBJECT_SCHEMA, max_files)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_mail(batch).persist()
@@ -129,7 +129,7 @@ def report_stream(spark: SparkSession, files: str, out: str, checkpoint: str, ru
     location dimensions, the stores they lack are added to ``<out>/dim_location``
     and its like, each once: a batch knows the stores of all batches before it.
     """
-    source = _file_stream(spark, files, REPORT_FILE_SCHEMA, max_files)
+    source = file_stream(spark, files, REPORT_FILE_SCHEMA, max_files)
     if tables["dim_product"].isEmpty():
         raise ValueError("the product dimension has no rows; every product would stay unmatched")
     base_max = max_id(tables["dim_product"], "prod_id")
