@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -108,6 +109,28 @@ def test_benchmark_words_equal_brute_force(spark):
     assert texts[0][first["char_starts"][0]:first["char_ends"][0]] == " ".join(base[2:16])
 
 
+def test_windows_of_many_different_words_match_whole_words_only():
+    draw = random.Random(5)
+    words = [f"w{i}" for i in range(2000)]  # more words than have a code of one symbol
+    items = [(f"b{i}", " ".join(draw.choices(words, k=draw.randint(1, 30)))) for i in range(150)]
+    automaton = decontaminate.BenchmarkAutomaton(items, window=4)
+    windows = defaultdict(set)
+    for item, text in items:
+        for at in range(max(1, len(text.split()) - 3)):
+            windows[tuple(text.split()[at:at + 4])].add(item)
+    for _ in range(100):
+        text = " ".join(draw.choice([draw.choice(words), "unknown", " ".join(draw.choice(items)[1].split()[draw.randint(0, 3):][:6])]) for _ in range(40)).split()
+        hit, found = set(), set()
+        for at in range(len(text)):
+            for size in range(1, 5):
+                if ids := windows.get(tuple(text[at:at + size])):
+                    if at + size <= len(text):
+                        hit |= set(range(at, at + size))
+                        found |= ids
+        n, starts, ends, got = automaton.scan(" ".join(text))
+        assert (n, {i for s, e in zip(starts, ends) for i in range(s, e)}, got) == (len(text), hit, found)
+
+
 def test_benchmark_items_without_an_id_count(spark):
     docs = spark.createDataFrame([(1, "the hidden answer is nine"), (2, "something else")], "doc_id long, text string")
     bench = spark.createDataFrame([(None, "Hidden answer"), ("b1", "is nine")], "item_id string, text string")
@@ -242,6 +265,17 @@ def test_every_stretch_of_the_mix_has_the_target_shares(spark):
         assert [r[1] / 38_400, r[2] / 12_800, r[3] / 25_600] == pytest.approx([1, 1, 1], abs=0.04)
 
 
+def test_documents_of_a_source_are_taken_at_even_intervals(spark):
+    docs = spark.createDataFrame([(i, "w " * 1000, "abc"[i % 3]) for i in range(900)], "doc_id long, text string, source string")
+    slots = defaultdict(set)
+    for r in mixing.mix_sources(docs, volume=0.9).collect():
+        slots["abc"[r["doc_id"] % 3]].update(r["slots"])
+    for source, share in (("a", 1 / 2), ("b", 1 / 6), ("c", 1 / 3)):
+        held = Counter(slot // 100 for slot in slots[source])
+        # Slots drawn at random would miss the share by ten and more in some stretch of a hundred.
+        assert all(abs(held[part] - 100 * share) <= 3 for part in range(60))
+
+
 def test_sample_keeps_small_strata_whole(spark):
     rows = spark.range(1060).selectExpr("id", "if(id < 60, 'rare', 'common') as label")
     got = Counter(r["label"] for r in bounded_sample(rows, "label", "id", 60).collect())

@@ -48,12 +48,12 @@ def with_row_key(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     return docs.withColumn(ROW_KEY, F.struct(quoted(id_col).isNull().alias("no_id"), quoted(id_col).alias("id"), F.xxhash64(quoted(text_col)).alias("text_hash")))
 
 
-def text_slices(batch: pa.RecordBatch, text_at: int) -> Iterator[pa.RecordBatch]:
-    """Cut an Arrow batch so that each part holds about ``SLICE_BYTES`` of text."""
+def text_slices(batch: pa.RecordBatch, text_at: int, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut an Arrow batch so that each part holds about ``slice_bytes`` of text."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text_at)), 0).to_numpy(zero_copy_only=False)
     start = held = 0
     for row, size in enumerate(sizes):
-        if held and held + size > SLICE_BYTES:
+        if held and held + size > slice_bytes:
             yield batch.slice(start, row - start)
             start, held = row, 0
         held += int(size)
@@ -62,7 +62,7 @@ def text_slices(batch: pa.RecordBatch, text_at: int) -> Iterator[pa.RecordBatch]
 
 
 def map_texts(docs: DataFrame, prepare: Callable[[], Callable[[list], Sequence]], fields: Sequence[tuple[str, str]],
-              id_col: str = "doc_id", text_col: str = "text", more: Sequence[tuple[str, object]] = ()) -> DataFrame:
+              id_col: str = "doc_id", text_col: str = "text", more: Sequence[tuple[str, object]] = (), slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """One row per document: its id, the columns ``more`` and what a function makes of its text.
 
     ``prepare`` runs once in each task and returns the function, which takes a
@@ -79,7 +79,7 @@ def map_texts(docs: DataFrame, prepare: Callable[[], Callable[[list], Sequence]]
     def run(batches):
         work = prepare()
         for batch in batches:
-            for part in text_slices(batch, 0):
+            for part in text_slices(batch, 0, slice_bytes):
                 made = work(part.column(0).to_pylist())
                 arrays = [pa.array(values, type=kind) for values, kind in zip(made, kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(part.columns[1:] + arrays, names=names)

@@ -14,18 +14,23 @@ repeat are judged one by one.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from array import array
+from collections import Counter, defaultdict
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.batches import map_texts, read_table
+from tillflow.llm.batches import SLICE_BYTES, map_texts, read_table
 
 WINDOW_WORDS = 13
 
-#: Benchmark text that one automaton may hold; a larger benchmark is scanned in blocks.
-BLOCK_BYTES = 32 << 20
+#: Benchmark text that one automaton may hold, which takes about 150 times as much memory; a larger benchmark is scanned in blocks.
+BLOCK_BYTES = 4 << 20
+
+#: Text for which a task builds the automata of several blocks, one after the other.
+BLOCK_SLICE_BYTES = 64 << 20
 
 #: Lower-cases A-Z, keeps digits, letters and all non-ASCII bytes, and turns the rest into spaces.
 NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -38,47 +43,61 @@ def normal_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(NORMAL).split()
 
 
-def item_windows(items, window: int = WINDOW_WORDS) -> dict[bytes, list[str]]:
-    """Each window of the benchmark with the ids of the items that hold it."""
-    found = defaultdict(set)
-    for item, text in items:
+def word_codes(words: Counter) -> dict[bytes, str]:
+    """A code for each word: one symbol for the most frequent ones, two for all others.
+
+    Single, first and second symbols come from ranges of their own, so a sequence of
+    codes is found only where the words are. Few symbols keep the automaton small,
+    and few different ones keep its steps short.
+    """
+    ranked = [word for word, _ in words.most_common()]
+    codes = {word: chr(0x100 + i) for i, word in enumerate(ranked[:256])}
+    codes.update((word, chr(0x20000 + i // 256) + chr(0x1000 + i % 256)) for i, word in enumerate(ranked[256:]))
+    return codes
+
+
+class BenchmarkAutomaton:
+    """An Aho-Corasick automaton over the windows of benchmark items, given as pairs of id and text."""
+
+    def __init__(self, items, window: int = WINDOW_WORDS):
+        import ahocorasick
+
+        items = [(None if item is None else str(item), normal_words(text)) for item, text in items]
+        self.codes = word_codes(Counter(chain.from_iterable(words for _, words in items)))
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self.sizes, self.holder, self.more = array("i"), [], defaultdict(set)
+        for item, words in items:
+            codes = [self.codes[word] for word in words]
+            for at in range(max(1, len(codes) - window + 1) if codes else 0):
+                key = "".join(codes[at:at + window])
+                number = self.automaton.get(key, len(self.holder))
+                if number < len(self.holder):
+                    self.more[number].add(item)
+                else:
+                    self.automaton.add_word(key, number)
+                    self.sizes.append(min(window, len(codes)))
+                    self.holder.append(item)
+        if self.holder:
+            self.automaton.make_automaton()
+
+    def scan(self, text: str | None) -> tuple[int, list[int], list[int], set[str]]:
+        """Number of words, starts and ends (in words) of the hit runs, and the items found."""
         words = normal_words(text)
-        for at in range(max(1, len(words) - window + 1) if words else 0):
-            found[b" ".join(words[at:at + window])].update([] if item is None else [str(item)])
-    return {text: sorted(ids) for text, ids in found.items()}
-
-
-def build_automaton(windows: dict[bytes, list[str]]):
-    """An automaton over the windows, each between spaces so that only whole words match; None without windows."""
-    import ahocorasick
-
-    if not windows:
-        return None
-
-    automaton = ahocorasick.Automaton()
-    for text, ids in windows.items():
-        automaton.add_word(f" {text.decode('latin-1')} ", (len(text) + 2, ids))
-    automaton.make_automaton()
-    return automaton
-
-
-def scan(automaton, text: str | None) -> tuple[int, list[int], list[int], set[str]]:
-    """Number of words, starts and ends (in words) of the hit runs, and the items found."""
-    words = normal_words(text)
-    line = b" " + b" ".join(words) + b" "
-    hits = list(automaton.iter(line.decode("latin-1"))) if automaton else []
-    if not hits:
-        return len(words), [], [], set()
-    # Word i begins after the i-th space.
-    spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
-    ends = np.searchsorted(spaces, [end for end, _ in hits])
-    starts = np.searchsorted(spaces, [end - size + 1 for end, (size, _) in hits])
-    change = np.zeros(len(words) + 1, np.int64)
-    np.add.at(change, starts, 1)
-    np.add.at(change, ends, -1)
-    edges = np.diff(np.concatenate([[0], np.cumsum(change)[:-1] > 0, [0]]).astype(np.int8))
-    items = set().union(*(ids for _, (_, ids) in hits))
-    return len(words), np.flatnonzero(edges > 0).tolist(), np.flatnonzero(edges < 0).tolist(), items
+        codes = [self.codes.get(word, " ") for word in words]
+        hits = list(self.automaton.iter("".join(codes))) if self.holder else []
+        if not hits:
+            return len(words), [], [], set()
+        last, found = np.array(hits, np.int64).T
+        ends = np.searchsorted(np.cumsum([len(code) for code in codes]), last + 1) + 1
+        change = np.zeros(len(words) + 1, np.int64)
+        np.add.at(change, ends - np.frombuffer(self.sizes, np.int32)[found], 1)
+        np.add.at(change, ends, -1)
+        edges = np.diff(np.concatenate([[0], np.cumsum(change)[:-1] > 0, [0]]).astype(np.int8))
+        items = set()
+        for number in np.unique(found).tolist():
+            items.add(self.holder[number])
+            items.update(self.more.get(number, ()))
+        return len(words), np.flatnonzero(edges > 0).tolist(), np.flatnonzero(edges < 0).tolist(), items - {None}
 
 
 def benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str, block_bytes: int):
@@ -115,13 +134,13 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, *, id_col: str =
         def automaton(at):
             if at not in built:
                 built.clear()  # one automaton in memory at a time
-                built[at] = build_automaton(item_windows(blocks[at].value, window))
+                built[at] = BenchmarkAutomaton(blocks[at].value, window)
             return built[at]
 
         def work(texts):
-            found = [scan(automaton(0), text) for text in texts]
+            found = [automaton(0).scan(text) for text in texts]
             for at in range(1, len(blocks)):
-                found = [merge_scans(one, scan(automaton(at), text)) for one, text in zip(found, texts)]
+                found = [merge_scans(one, automaton(at).scan(text)) for one, text in zip(found, texts)]
             chars = [char_offsets(text, one[1], one[2]) if one[1] else ([], []) for one, text in zip(found, texts)]
             return ([f[0] for f in found], [f[1] for f in found], [f[2] for f in found],
                     [c[0] for c in chars], [c[1] for c in chars], [",".join(sorted(f[3])) for f in found],
@@ -131,7 +150,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, *, id_col: str =
 
     fields = [("n_words", "long"), ("word_starts", "array<int>"), ("word_ends", "array<int>"),
               ("char_starts", "array<int>"), ("char_ends", "array<int>"), ("items", "string"), ("n_items", "long")]
-    return map_texts(docs, prepare, fields, id_col, text_col)
+    return map_texts(docs, prepare, fields, id_col, text_col, slice_bytes=SLICE_BYTES if len(blocks) == 1 else BLOCK_SLICE_BYTES)
 
 
 def merge_scans(one, other):

@@ -154,12 +154,13 @@ def mix_pieces(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text
 
 
 def mix_sources(docs: DataFrame, *, id_col: str = "doc_id", **settings) -> DataFrame:
-    """Per document its id, ``size``, ``source_size``, ``target`` and ``taken``, the words the mix takes from it.
+    """Per document its id, ``size``, ``source_size``, ``target``, ``taken``, the words the mix takes from it, and ``slots``, when it takes them.
 
     ``settings`` are those of ``mix_pieces``.
     """
     return (mix_pieces(docs, id_col=id_col, **settings).groupBy("place", "cell", "number", "doc", "size", "source_size", "target")
-            .agg(F.coalesce(F.sum("words"), F.lit(0)).alias("taken")).select(F.col("doc").alias(id_col), "size", "source_size", "target", "taken"))
+            .agg(F.coalesce(F.sum("words"), F.lit(0)).alias("taken"), F.array_sort(F.collect_list("slot")).alias("slots"))
+            .select(F.col("doc").alias(id_col), "size", "source_size", "target", "taken", "slots"))
 
 
 def mixed_texts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
