@@ -71,6 +71,19 @@ def test_staging_stream_loads_each_csv_once(spark, tmp_path):
                          (key + "b.csv", "999", None, 3.0)}
 
 
+def test_staging_stream_takes_batches_by_size(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(12):
+        (landing / f"{i:02}.csv").write_text(f"product_upc\n{i:04}\n")
+    for name, max_bytes, batches in (("few", 10_000, 1), ("many", 68, 3)):
+        out = str(tmp_path / name)
+        jobs.staging_stream(spark, str(landing), out, str(tmp_path / f"{name}-ckpt"), max_bytes=max_bytes).awaitTermination()
+        rows = spark.read.parquet(out)
+        assert rows.count() == rows.select("product_upc").distinct().count() == 12
+        assert rows.select("batch_id").distinct().count() == batches
+
+
 def test_report_stream_adds_each_new_store_once(spark, data_root, tmp_path):
     from tillflow.config import VendorRules
     from tillflow.functions.text import norm_key

@@ -48,16 +48,20 @@ def file_stream(spark: SparkSession, folder: str, schema: str, max_files: int |
 
 def staging_stream(spark: SparkSession, landing: str, staging: str, checkpoint: str,
                    max_files: int | None = None, available_now: bool = True,
-                   processing_time: str | None = None) -> StreamingQuery:
+                   processing_time: str | None = None, max_bytes: int | None = None) -> StreamingQuery:
     """Load canonical CSV files into staging as they arrive, each file once.
 
     Only names ending ``.csv`` count. ``file_key`` is the path below ``landing``.
+    A batch takes at most ``max_files`` files or ``max_bytes`` bytes of them. Bytes
+    suit many small files: a few large batches load them sooner than thousands of small ones.
     """
     root = listed_root(landing)
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "true"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     source = reader.load(landing).select("path", "content")
 
     def load(batch: DataFrame, batch_id: int) -> None:
