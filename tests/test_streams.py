@@ -71,6 +71,17 @@ def test_staging_stream_loads_each_csv_once(spark, tmp_path):
                          (key + "b.csv", "999", None, 3.0)}
 
 
+def test_fact_stream_writes_the_rows_of_a_week_together(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    dims = {n: spark.read.parquet(f"{folder}/{n}.parquet") for n in ("dim_location", "dim_city", "dim_state", "dim_county")}
+    arrivals, out = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.read.parquet(f"{folder}/staged_sales.parquet").repartition(8).write.parquet(arrivals)
+    jobs.fact_stream(spark, arrivals, out, str(tmp_path / "ckpt"), dims).awaitTermination()
+    weeks = list((tmp_path / "out" / "facts" / "batch_id=0").glob("trans_date=*"))
+    assert len(weeks) > 1
+    assert all(len(list(week.glob("*.parquet"))) == 1 for week in weeks)
+
+
 def test_staging_stream_takes_batches_by_size(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -90,7 +90,9 @@ def fact_stream(spark: SparkSession, staged: str, out: str, checkpoint: str, dim
         finally:
             release_lookups()
         written = spark.read.parquet(batch_path(f"{out}/transactions", batch_id))
-        write_batch(facts_from_transactions(written), f"{out}/facts", batch_id, ["trans_date"])
+        # The rows of a week come together first, or else every task would write a file for every week.
+        facts = facts_from_transactions(written).hint("rebalance", "trans_date")
+        write_batch(facts, f"{out}/facts", batch_id, ["trans_date"])
 
     return run(source.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint),
                available_now, processing_time)
