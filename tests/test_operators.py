@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
 from tillflow.operators import conform, locations, matching
@@ -71,6 +73,15 @@ def test_detect_header_and_promote(spark):
     assert conform.detect_header(first_repeats).collect()[0]["error"] == "header_before_start"
 
 
+def test_header_search_compares_no_pairs_of_rows(spark):
+    """A long search takes time in proportion to its rows, so a late repeat is found within seconds."""
+    rows = [[f"line {i}"] for i in range(3000)] + [["line 2000"], ["line 7"]]
+    began = time.monotonic()
+    header = conform.detect_header(_grid(spark, rows), max_rows=5000).collect()[0]
+    assert (header["header_row"], header["error"]) == (1999, None)
+    assert time.monotonic() - began < 60
+
+
 def test_assign_ids_are_dense_and_above_start(spark):
     df = spark.range(0, 1000).select(F.format_string("k%04d", "id").alias("k"))
     out = assign_ids(df, "id", ["k"], 41, partitions=7).collect()

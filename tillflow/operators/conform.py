@@ -34,14 +34,13 @@ def detect_header(grid: DataFrame, max_rows: int = HEADER_SEARCH_ROWS) -> DataFr
     repeat gives ``header_not_found``; a repeat of row 0 gives
     ``header_before_start``.
     """
-    lead = F.get(F.filter("cells", lambda c: c.isNotNull()), 0)
-    early = (F.col("row_no") < max_rows) & lead.isNotNull()
-    files = (grid.where(F.col("row_no").isNotNull()).groupBy("file_id")
-             .agg(F.array_sort(F.collect_list(F.when(early, F.struct("row_no", lead.alias("lead"))))).alias("leads")))
-    earlier = lambda row: F.exists("leads", lambda other: (other["lead"] == row["lead"]) & (other["row_no"] < row["row_no"]))
-    repeated = F.get(F.filter("leads", earlier), 0)["lead"]
-    found = (files.withColumn("repeated", repeated)
-             .withColumn("start", F.get(F.filter("leads", lambda row: row["lead"] == F.col("repeated")), 0)["row_no"]))
+    lead = F.when(F.col("row_no") < max_rows, F.get(F.filter("cells", lambda c: c.isNotNull()), 0))
+    places = F.array_sort(F.collect_set(F.when(F.col("lead").isNotNull(), F.col("row_no"))))
+    leads = (grid.where(F.col("row_no").isNotNull()).select("file_id", "row_no", lead.alias("lead"))
+             .groupBy("file_id", "lead").agg(places.alias("rows")))
+    repeat = F.struct(F.get("rows", 1).alias("again"), "lead", F.get("rows", 0).alias("start"))
+    found = (leads.groupBy("file_id").agg(F.min(F.when(F.size("rows") > 1, repeat)).alias("first_repeat"))
+             .select("file_id", F.col("first_repeat.start").alias("start")))
     return found.select(
         "file_id",
         F.when(F.col("start") >= 1, (F.col("start") - 1).cast("int")).alias("header_row"),
