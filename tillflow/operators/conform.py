@@ -194,6 +194,6 @@ def stamp_file_week(conformed: DataFrame) -> DataFrame:
 def keep_latest_period(weeks: DataFrame) -> DataFrame:
     """Wide rows of each file's latest week column, with its week ending."""
     dated = weeks.withColumn("period_date", parse_period(F.col("week_label")))
-    latest = dated.groupBy("file_id").agg(F.max("period_date").alias("_latest"))
+    latest = bounded_broadcast(dated.groupBy("file_id").agg(F.max("period_date").alias("_latest")))
     return (dated.join(latest, "file_id").where(F.col("period_date") == F.col("_latest"))
             .drop("_latest").withColumn("week_ending", nearest_saturday(F.col("period_date"))))

@@ -3,7 +3,9 @@
 ``ReportBatch`` wires the steps for any set of landed files: expand archives,
 read grids, find headers, clean, conform the three layouts, verdict each
 file, add new products from market reports, match products and stamp weeks.
-Every stage is a DataFrame attribute. The stages many others branch from
+Every stage is a DataFrame attribute. What is known per file (column
+positions, verdict, week) is broadcast after a size check, so the many rows
+stay where they were decoded. The stages many others branch from
 (decoded members, grid, cleaned body, verdicts) are checkpointed to the
 shared checkpoint folder: each is computed once, a lost executor never
 forces a re-decode, and later plans stay small. The batch job and the
@@ -177,7 +179,7 @@ class ReportBatch:
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return self.verdicts.where(F.col("verdict") == "accepted").select("file_id")
+        return bounded_broadcast(self.verdicts.where(F.col("verdict") == "accepted").select("file_id"))
 
     # --- product discovery --------------------------------------------------------
 
@@ -245,7 +247,7 @@ class ReportBatch:
 
     @cached_property
     def file_weeks(self) -> DataFrame:
-        return conform.stamp_file_week(self.long_conformed)
+        return bounded_broadcast(conform.stamp_file_week(self.long_conformed))
 
     def _long_rows(self, layout: str, products: DataFrame | None) -> DataFrame:
         rows = self._accepted_only(self.long_conformed.where(F.col("layout") == layout))
