@@ -11,7 +11,7 @@ import pyarrow as pa
 from tillflow.config import VendorRule, VendorRules
 from tillflow.operators import routing
 from tillflow.sources import files as landed
-from tillflow.sources.canonical import canonical_records
+from tillflow.sources.canonical import _parse_batches, canonical_records
 from tillflow.sources.mail import parse_mail
 from tillflow.sources.paths import path_metadata
 
@@ -108,6 +108,13 @@ def test_decoded_rows_leave_in_batches_of_bounded_text():
     assert max(batch.nbytes for batch in made) < 2 * landed.OUTPUT_CHUNK_CHARS
 
 
+def test_canonical_records_leave_in_batches_of_bounded_rows():
+    files = pa.record_batch({"path": ["a.csv"], "content": [b"store,sales\n" + b"ACME,1\n" * 50_000]})
+    made = list(_parse_batches([files]))
+    assert [batch.num_rows for batch in made] == [20_000, 20_000, 10_000]
+    assert made[2].column("store")[9_999].as_py() == "ACME" and made[2].column("city").null_count == 10_000
+
+
 def test_path_metadata(spark):
     files = spark.createDataFrame([("landing/rambler/2024-05-08T06-43-02/weekly%20pouch+report_1.XLSX",),
                                    ("landing/metrica/pos_5.csv",), ("landing/pos_9.csv",)], "path string")

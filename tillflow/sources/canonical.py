@@ -9,7 +9,9 @@ surrounding spaces. Parsing yields text; typing happens in Spark.
 
 from __future__ import annotations
 
-import pandas as pd
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,42 +25,37 @@ STAGING_TYPES = (
     ("prod_id", "bigint"), ("sales", "double"), ("eq_units", "double"), ("week_ending", "string"),
 )
 STAGING_COLUMNS = tuple(c for c, _ in STAGING_TYPES)
-_TEXT_SCHEMA = "path string, " + ", ".join(f"{c} string" for c in STAGING_COLUMNS)
+_TEXT_SCHEMA = "file_key string, " + ", ".join(f"{c} string" for c in STAGING_COLUMNS)
+
 
+# Records of one file that are parsed and handed on at once.
+OUTPUT_CHUNK_ROWS = 20000
 
-def _clean(value: str | None) -> str | None:
-    if value is None:
-        return None
-    value = value.strip()
-    return value or None
+
+def _canonical_columns(data: bytes):
+    """Data records of one canonical CSV in chunks: per staging column the list of its texts."""
+    records = text_records(data)
+    positions = {}
+    for i, name in enumerate(next(records, ())):
+        positions.setdefault(name.strip().lower(), i)
+    while chunk := list(islice(records, OUTPUT_CHUNK_ROWS)):
+        yield [[None] * len(chunk) if (i := positions.get(c)) is None
+               else [record[i].strip() or None if i < len(record) else None for record in chunk]
+               for c in STAGING_COLUMNS]
 
 
 def canonical_records(data: bytes) -> list[dict]:
     """Data records of one canonical CSV as staging-column text."""
-    rows = list(text_records(data))
-    if not rows:
-        return []
-    wanted = set(STAGING_COLUMNS)
-    positions = {}
-    for i, name in enumerate(rows[0]):
-        key = name.strip().lower()
-        if key in wanted and key not in positions:
-            positions[key] = i
-    out = []
-    for record in rows[1:]:
-        out.append({c: _clean(record[i]) if (i := positions.get(c)) is not None and i < len(record) else None
-                    for c in STAGING_COLUMNS})
-    return out
+    return [dict(zip(STAGING_COLUMNS, record)) for columns in _canonical_columns(data) for record in zip(*columns)]
 
 
 def _parse_batches(batches):
-    for pdf in batches:
-        rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            for rec in canonical_records(bytes(content)):
-                rec["path"] = path
-                rows.append(rec)
-        yield pd.DataFrame(rows, columns=["path", *STAGING_COLUMNS])
+    names = ["file_key", *STAGING_COLUMNS]
+    for batch in batches:
+        for key, content in zip(*batch.columns):
+            for columns in _canonical_columns(content.as_py()):
+                keys = pa.repeat(pa.scalar(key.as_py(), pa.string()), len(columns[0]))
+                yield pa.RecordBatch.from_arrays([keys, *(pa.array(texts, type=pa.string()) for texts in columns)], names=names)
 
 
 def typed_staging(text_rows: DataFrame) -> DataFrame:
@@ -87,11 +84,10 @@ def parse_canonical_files(files: DataFrame, root: str) -> DataFrame:
     """
     ship_package(files.sparkSession)
     prefix = root.rstrip("/") + "/"
-    text = files.select("path", "content").mapInPandas(_parse_batches, _TEXT_SCHEMA)
     key = F.when(F.col("path").startswith(prefix), F.substring(F.col("path"), len(prefix) + 1, 1 << 30)) \
         .otherwise(F.col("path"))
     plain = F.regexp_replace(F.regexp_replace(key, r"(file=[^/]*)/part-[^/]*$", "$1"), r"(^|/)(vendor|batch|file)=", "$1")
-    return typed_staging(text.withColumn("file_key", plain))
+    return typed_staging(files.select(plain.alias("file_key"), "content").mapInArrow(_parse_batches, _TEXT_SCHEMA))
 
 
 def list_canonical_files(spark: SparkSession, root: str) -> DataFrame:
