@@ -120,7 +120,7 @@ class ReportBatch:
         """Per long-layout file: anchor and configured column positions."""
         files = (self.body.where(F.col("layout").isin(*LONG_LAYOUTS))
                  .select("file_id", "vendor", "header").dropDuplicates(["file_id"]))
-        return conform.file_positions(files, self.rules)
+        return bounded_broadcast(conform.file_positions(files, self.rules))
 
     @cached_property
     def long_rows(self) -> DataFrame:
