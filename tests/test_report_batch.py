@@ -110,3 +110,9 @@ def test_market_rows_match_new_products_not_house_brand(batch):
             for r in batch.market_rows.collect()}
     assert rows == {("EAST", "777000111"): (4, 10.0, 2.5), ("WEST", "777000111"): (4, 0.0, 1.0),
                     ("EAST", "888000222"): (0, 3.0, 1.0)}
+
+
+@pytest.mark.parametrize("stage", ["long_rows", "latest_weeks"])
+def test_what_is_known_per_file_is_broadcast_to_its_rows(batch, capsys, stage):
+    getattr(batch, stage).explain("extended")
+    assert "rightHint=(strategy=broadcast)" in capsys.readouterr().out
